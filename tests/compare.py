@@ -24,6 +24,8 @@ def duck_connection(data_dir: str) -> duckdb.DuckDBPyConnection:
 def _norm(v, digits: int):
     if v is None:
         return None
+    if hasattr(v, "asDict"):
+        v = v.asDict(recursive=False)
     if isinstance(v, float):
         if math.isnan(v):
             return None
