@@ -63,9 +63,9 @@ def current_window_value(df: DataFrame, key: str, time: str, size_seconds: int,
     return latest.select(key, F.col("__latest.window_start").alias("window_start"), F.col("__latest.__total").alias("number_total"))
 
 
-def expire_windows(windowed: DataFrame, newest_time, ttl_seconds: int) -> DataFrame:
-    """Keep windows whose end is later than ``newest_time - ttl``."""
-    return windowed.where(F.col("window_end") > F.lit(newest_time) - F.expr(f"INTERVAL {int(ttl_seconds)} SECONDS"))
+def expire_windows(windowed: DataFrame, newest_time: Column, ttl_seconds: int) -> DataFrame:
+    """Keep windows whose end is later than ``newest_time - ttl`` (``newest_time`` a timestamp Column)."""
+    return windowed.where(F.col("window_end") > newest_time - F.expr(f"INTERVAL {int(ttl_seconds)} SECONDS"))
 
 
 def topk_values(df: DataFrame, keys: Sequence[str], value: str, k: int, rank_alias: str = "rank") -> DataFrame:

@@ -139,15 +139,15 @@ def retain_recent_log(spark: SparkSession, data_dir: str, retention_hours: int =
     deleted, and the one day that straddles the cut-off is filtered by row
     when read.
     """
-    newest = _log(spark, data_dir).agg(F.max("timestamp")).first()[0]
+    newest_us = _log(spark, data_dir).agg(F.unix_micros(F.max("timestamp"))).first()[0]
     target = runner.StreamTarget.fresh(spark, "retained-log")
     archive_stream(_log(spark, data_dir)).write.partitionBy("topic", "day").parquet(target.output)
-    if newest is None:
+    if newest_us is None:
         return read_archive(spark, target.output).select("topic", "partition", "offset", "timestamp")
-    cutoff = newest - dt.timedelta(hours=retention_hours)
-    cutoff_utc = cutoff.astimezone(dt.timezone.utc) if cutoff.tzinfo else cutoff
-    delete_expired_days(spark, target.output, cutoff_utc.date())
-    kept = read_archive(spark, target.output).where(F.col("timestamp") >= F.lit(cutoff))
+    cutoff_us = newest_us - retention_hours * 3_600_000_000
+    cutoff_day = dt.datetime.fromtimestamp(cutoff_us / 1_000_000, tz=dt.timezone.utc).date()
+    delete_expired_days(spark, target.output, cutoff_day)
+    kept = read_archive(spark, target.output).where(F.col("timestamp") >= F.timestamp_micros(F.lit(cutoff_us)))
     return kept.select("topic", "partition", "offset", "timestamp")
 
 

@@ -394,10 +394,10 @@ def recent_hopping_totals(spark: SparkSession, data_dir: str, ttl_seconds: int =
     """Hopping per-uri totals with windows older than ten minutes forgotten."""
     stream = recent_window_totals(stream_table(spark, data_dir, "web_clicks"), ttl_seconds)
     table = runner.materialize(spark, stream, "recent-hopping-totals", "update", keys=["uri", "window_start"])
-    newest = _clicks(spark, data_dir).agg(F.max("record_time")).first()[0]
-    if newest is None:
+    newest_us = _clicks(spark, data_dir).agg(F.unix_micros(F.max("record_time"))).first()[0]
+    if newest_us is None:
         return table.limit(0)
-    return expire_windows(table, newest, ttl_seconds)
+    return expire_windows(table, F.timestamp_micros(F.lit(newest_us)), ttl_seconds)
 
 
 RECENT_HOPPING_SQL = """
