@@ -356,6 +356,16 @@ def weather_display_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return readings.select("partition", "offset", truncated_number_label("temperature").alias("temperature_label"), readable_status("status").alias("status_label"))
 
 
+WEATHER_LABELS_SQL = """
+WITH r AS (SELECT DISTINCT ON (partition, "offset") partition, "offset", decode(value) AS v FROM topic_log WHERE topic = 'transit.weather'),
+o AS (SELECT partition, "offset", TRY_CAST(json_extract(v, '$.temperature') AS FLOAT) AS t, json_extract_string(v, '$.status') AS s
+      FROM r WHERE v IS NOT NULL AND json_valid(v) AND json_type(v) = 'OBJECT')
+SELECT partition, "offset", coalesce(trunc(t)::BIGINT::VARCHAR, '---') AS temperature_label,
+  coalesce(array_to_string(list_transform(string_split(replace(s, '_', ' '), ' '), lambda w: upper(left(w, 1)) || lower(substr(w, 2))), ' '), '---') AS status_label
+FROM o
+"""
+
+
 # --- ridership baseline ---------------------------------------------------------------
 
 # Day types and the seed column each one reads.
