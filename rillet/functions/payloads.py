@@ -90,7 +90,7 @@ def reconciled_fields(text: str | Column, fields: Iterable[str]) -> dict[str, Co
     for name in fields:
         exact_present = F.array_contains(F.map_keys(as_map), F.lit(name))
         matches = F.map_filter(as_map, _key_matcher(name))
-        out[name] = F.when(exact_present, as_map[name]).otherwise(F.element_at(F.map_values(matches), 1))
+        out[name] = F.when(exact_present, as_map[name]).otherwise(F.try_element_at(F.map_values(matches), F.lit(1)))
     return out
 
 
