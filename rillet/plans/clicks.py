@@ -27,6 +27,7 @@ from rillet.operators.windows import assign_window, count_and_total, current_win
 from rillet.sources.tables import read_table, stream_table
 from rillet.sources.topics import keyed_json_records, write_record_folder
 from rillet.streaming import runner
+from rillet.streaming.state import explode_ranked, running_totals_stream, topk_stream
 
 CLICK_TOPIC = "web.clicks"
 PURCHASE_TOPIC = "shop.purchases"
@@ -292,6 +293,18 @@ FROM c
 """
 
 
+def running_click_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running totals emitted by a stream, one updated total per click.
+
+    Within a micro-batch a uri's clicks are ordered by (record_time,
+    partition, offset) and summed onto the total kept in state; clicks of a
+    later batch are added after those already emitted.
+    """
+    clicks_stream = distinct_records(stream_table(spark, data_dir, "web_clicks"))
+    totals = running_totals_stream(clicks_stream, "uri", ["record_time", "partition", "offset"], "number", ["partition", "offset"])
+    return runner.materialize(spark, totals, "running-click-totals", "append")
+
+
 def click_count_so_far(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of click rows received so far, as one running count over the table read as a stream."""
     stream = stream_table(spark, data_dir, "web_clicks").groupBy().agg(F.count(F.lit(1)).alias("row_count"))
@@ -416,8 +429,22 @@ def top_numbers(clicks: DataFrame, k: int = 5, size_seconds: int = 30) -> DataFr
     return top.select("uri", "window_start", F.col("rank").cast("int").alias("rank"), "number")
 
 
-def top_numbers_per_uri(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five largest click numbers per uri in each 30-second window."""
+def top_numbers_per_uri(spark: SparkSession, data_dir: str, k: int = 5, size_seconds: int = 30) -> DataFrame:
+    """Five largest click numbers per uri in each 30-second window, kept by a stream.
+
+    Each (uri, window) keeps at most k numbers in streaming state; every
+    trigger writes the groups whose top-k changed, and the table is read as
+    the newest top-k per group, one row per rank.
+    """
+    clicks_stream = distinct_records(stream_table(spark, data_dir, "web_clicks"))
+    windowed = assign_window(clicks_stream.select("partition", "offset", "uri", "record_time", "number"), "record_time", size_seconds)
+    tops = topk_stream(windowed, ["uri", "window_start"], "number", k)
+    table = runner.materialize(spark, tops, "top-numbers", "update", keys=["uri", "window_start"])
+    return explode_ranked(table, ["uri", "window_start"])
+
+
+def top_numbers_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same top five per uri and window computed in one batch job."""
     return top_numbers(_distinct_clicks(spark, data_dir))
 
 

@@ -1,0 +1,93 @@
+"""Custom streaming state with ``applyInPandasWithState``.
+
+Two operators need state that Spark's built-in aggregates cannot express:
+
+* ``running_totals_stream`` emits one updated total per event (not one per
+  micro-batch). The state per key is a single running total; inside a batch
+  the key's new events are sorted by the given order and summed cumulatively.
+  Events are assumed to arrive in order across batches: a late event is
+  added after the events already emitted.
+* ``topk_stream`` keeps at most k values per group (key and window) in state
+  and emits the group's current top-k whenever it changes; with a watermark,
+  a group's state is removed once the watermark passes its window's end.
+
+Python runs once per group per micro-batch over Arrow batches; the state of a
+group is small (one number, or k numbers) however large the stream grows.
+"""
+
+from __future__ import annotations
+
+import heapq
+from collections.abc import Iterator, Sequence
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+
+def running_totals_stream(events: DataFrame, key: str, order: Sequence[str], value: str, ids: Sequence[str]) -> DataFrame:
+    """One row per event: ``key``, ``ids`` and ``running_total`` (sum of non-null values so far)."""
+    out_schema = f"{key} string, " + ", ".join(f"{c} {events.schema[c].dataType.simpleString()}" for c in ids) + ", running_total bigint"
+    order = list(order)
+    ids = list(ids)
+
+    def fold(group_key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        total = int(state.get[0]) if state.exists else 0
+        pdf = pd.concat(list(batches), ignore_index=True).sort_values(order, kind="stable")
+        values = pdf[value].fillna(0).astype("int64")
+        running = values.cumsum() + total
+        state.update((int(running.iloc[-1]),))
+        out = pdf[ids].copy()
+        out.insert(0, key, group_key[0])
+        out["running_total"] = running.to_numpy()
+        yield out
+
+    selected = events.select(key, *dict.fromkeys([*ids, *order, value]))
+    return selected.groupBy(key).applyInPandasWithState(fold, out_schema, "total long", "append", GroupStateTimeout.NoTimeout)
+
+
+def topk_stream(
+    events: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    k: int,
+    window_end: str | None = None,
+) -> DataFrame:
+    """Current top-k of ``value`` per group as an array (largest first), kept in bounded state.
+
+    ``keys`` identify the group (for example uri and window start). When
+    ``window_end`` names a column and the stream has a watermark, the group's
+    state times out and is removed once the watermark passes that end.
+    """
+    keys = list(keys)
+    key_types = ", ".join(f"{c} {events.schema[c].dataType.simpleString()}" for c in keys)
+    out_schema = f"{key_types}, top array<int>"
+    use_timeout = window_end is not None
+
+    def fold(group_key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            state.remove()
+            return
+        top = list(state.get[0]) if state.exists else []
+        end_ms = None
+        for pdf in batches:
+            numbers = pdf[value].dropna().astype("int64").tolist()
+            top = heapq.nlargest(k, top + numbers)
+            if use_timeout and len(pdf):
+                end_ms = int(pd.Timestamp(pdf[window_end].iloc[0]).value // 1_000_000)
+        state.update((top,))
+        if use_timeout and end_ms is not None:
+            state.setTimeoutTimestamp(end_ms)
+        if top:
+            yield pd.DataFrame([[*group_key, top]], columns=[*keys, "top"])
+
+    timeout = GroupStateTimeout.EventTimeTimeout if use_timeout else GroupStateTimeout.NoTimeout
+    cols = [*keys, value] + ([window_end] if use_timeout and window_end not in keys else [])
+    return events.select(*cols).groupBy(*keys).applyInPandasWithState(fold, out_schema, "top array<int>", "update", timeout)
+
+
+def explode_ranked(tops: DataFrame, keys: Sequence[str], array_col: str = "top") -> DataFrame:
+    """Turn a top-k array into rows with ``rank`` (1-based) and ``number``."""
+    exploded = tops.select(*keys, F.posexplode(array_col).alias("pos", "number"))
+    return exploded.select(*keys, (F.col("pos") + 1).cast("int").alias("rank"), F.col("number").cast("int").alias("number"))
