@@ -438,7 +438,7 @@ def top_numbers_per_uri(spark: SparkSession, data_dir: str, k: int = 5, size_sec
     """
     clicks_stream = distinct_records(stream_table(spark, data_dir, "web_clicks"))
     windowed = assign_window(clicks_stream.select("partition", "offset", "uri", "record_time", "number"), "record_time", size_seconds)
-    tops = topk_stream(windowed, ["uri", "window_start"], "number", k)
+    tops = topk_stream(windowed, "uri", "window_start", "number", k, size_seconds)
     table = runner.materialize(spark, tops, "top-numbers", "update", keys=["uri", "window_start"])
     return explode_ranked(table, ["uri", "window_start"])
 

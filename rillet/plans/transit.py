@@ -253,7 +253,22 @@ def occupancy(arrivals: DataFrame, stops: DataFrame) -> DataFrame:
 
 
 def platform_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which train is at each platform after folding all arrivals."""
+    """Which train is at each platform after folding all arrivals, kept as a queryable table.
+
+    The arrival feed is read as a stream; redelivered arrivals are dropped in
+    state, each arrival becomes a clear and a set step, and the latest step per
+    platform is kept by an update-mode aggregate, so the table can be read
+    while arrivals keep coming.
+    """
+    stops = _stops(spark, data_dir)
+    arrivals = distinct_records(stream_table(spark, data_dir, "train_arrivals"))
+    steps = platform_steps(keep_known_keys(arrivals, stops, "station_id"))
+    table = runner.materialize(spark, fold_platforms(steps), "platform-occupancy", "update", keys=["line", "station_id", "direction"])
+    return keep_known_keys(table, stops, "station_id")
+
+
+def platform_occupancy_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same platform table computed in one batch job."""
     return occupancy(_arrivals(spark, data_dir), _stops(spark, data_dir))
 
 

@@ -7,12 +7,13 @@ Two operators need state that Spark's built-in aggregates cannot express:
   the key's new events are sorted by the given order and summed cumulatively.
   Events are assumed to arrive in order across batches: a late event is
   added after the events already emitted.
-* ``topk_stream`` keeps at most k values per group (key and window) in state
-  and emits the group's current top-k whenever it changes; with a watermark,
-  a group's state is removed once the watermark passes its window's end.
+* ``topk_stream`` keeps at most k values per (key, window) in state and
+  emits a window's current top-k whenever it changes; with a watermark, a
+  window's values leave the state once the watermark passes its end.
 
-Python runs once per group per micro-batch over Arrow batches; the state of a
-group is small (one number, or k numbers) however large the stream grows.
+Python runs once per group per micro-batch over Arrow batches; the state is
+small (one number per key, or k numbers per open window) however large the
+stream grows.
 """
 
 from __future__ import annotations
@@ -49,42 +50,66 @@ def running_totals_stream(events: DataFrame, key: str, order: Sequence[str], val
 
 def topk_stream(
     events: DataFrame,
-    keys: Sequence[str],
+    key: str,
+    window_start: str,
     value: str,
     k: int,
-    window_end: str | None = None,
+    window_seconds: int,
+    salt_buckets: int = 8,
+    watermarked: bool = False,
 ) -> DataFrame:
-    """Current top-k of ``value`` per group as an array (largest first), kept in bounded state.
-
-    ``keys`` identify the group (for example uri and window start). When
-    ``window_end`` names a column and the stream has a watermark, the group's
-    state times out and is removed once the watermark passes that end.
+    """Current top-k of ``value`` per (key, window) as an array (largest first), in bounded state.
+
+    State is grouped by the key and a salt, ``hash(window_start) mod
+    salt_buckets``: a hot key is split over that many groups, while the
+    windows of a quiet key share one group, so Python is called far fewer
+    times than once per window. Each group keeps, for each of its windows, at
+    most k values. Pass ``watermarked=True`` when the stream carries a
+    watermark: windows whose end is behind it are then dropped from state,
+    and values arriving for such a window are ignored as too late.
     """
-    keys = list(keys)
-    key_types = ", ".join(f"{c} {events.schema[c].dataType.simpleString()}" for c in keys)
-    out_schema = f"{key_types}, top array<int>"
-    use_timeout = window_end is not None
+    window_us = int(window_seconds) * 1_000_000
+    out_schema = f"{key} string, {window_start} timestamp, top array<int>"
+    state_schema = "starts array<bigint>, tops array<array<int>>"
 
     def fold(group_key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        top = list(state.get[0]) if state.exists else []
-        end_ms = None
-        for pdf in batches:
-            numbers = pdf[value].dropna().astype("int64").tolist()
-            top = heapq.nlargest(k, top + numbers)
-            if use_timeout and len(pdf):
-                end_ms = int(pd.Timestamp(pdf[window_end].iloc[0]).value // 1_000_000)
-        state.update((top,))
-        if use_timeout and end_ms is not None:
-            state.setTimeoutTimestamp(end_ms)
-        if top:
-            yield pd.DataFrame([[*group_key, top]], columns=[*keys, "top"])
-
-    timeout = GroupStateTimeout.EventTimeTimeout if use_timeout else GroupStateTimeout.NoTimeout
-    cols = [*keys, value] + ([window_end] if use_timeout and window_end not in keys else [])
-    return events.select(*cols).groupBy(*keys).applyInPandasWithState(fold, out_schema, "top array<int>", "update", timeout)
+        kept: dict[int, list[int]] = {}
+        if state.exists:
+            starts, tops = state.get
+            kept = {int(st): list(tp) for st, tp in zip(starts, tops)}
+        watermark_us = None
+        if watermarked and state.getCurrentWatermarkMs() > 0:
+            watermark_us = state.getCurrentWatermarkMs() * 1000
+        changed: set[int] = set()
+        if not state.hasTimedOut:
+            for pdf in batches:
+                part = pdf[[window_start, value]].dropna()
+                if part.empty:
+                    continue
+                starts_us = part[window_start].astype("datetime64[us]").astype("int64")
+                for st, grp in part[value].astype("int64").groupby(starts_us.to_numpy()):
+                    if watermark_us is not None and int(st) + window_us <= watermark_us:
+                        continue
+                    merged = heapq.nlargest(k, kept.get(int(st), []) + grp.tolist())
+                    if merged != kept.get(int(st)):
+                        kept[int(st)] = merged
+                        changed.add(int(st))
+        if watermark_us is not None:
+            kept = {st: tp for st, tp in kept.items() if st + window_us > watermark_us}
+        if not kept:
+            if state.exists:
+                state.remove()
+        else:
+            state.update((list(kept), list(kept.values())))
+            if watermark_us is not None:
+                state.setTimeoutTimestamp(max(kept) // 1000 + window_us // 1000)
+        rows = [(group_key[0], pd.Timestamp(st, unit="us", tz="UTC"), kept[st]) for st in sorted(changed) if st in kept]
+        if rows:
+            yield pd.DataFrame(rows, columns=[key, window_start, "top"])
+
+    salted = events.select(key, window_start, value).withColumn("__salt", F.pmod(F.xxhash64(window_start), F.lit(salt_buckets)))
+    timeout = GroupStateTimeout.EventTimeTimeout if watermarked else GroupStateTimeout.NoTimeout
+    return salted.groupBy(key, "__salt").applyInPandasWithState(fold, out_schema, state_schema, "update", timeout)
 
 
 def explode_ranked(tops: DataFrame, keys: Sequence[str], array_col: str = "top") -> DataFrame:

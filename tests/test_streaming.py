@@ -112,3 +112,51 @@ def test_published_calls_parse_back(spark):
     times = [json.loads(r.value)["call_date_time"] for r in records]
     expected = sorted((c.call_date_time.strftime("%Y-%m-%dT%H:%M:%S") if c.call_date_time else "") for c in calls)
     assert sorted(t[:19] if t else "" for t in times) == expected
+
+
+def test_click_purchase_stream_join_emits_unmatched_after_hour(spark, scratch):
+    clicks_dir, purchases_dir = os.path.join(scratch, "c"), os.path.join(scratch, "p")
+    c_schema = "click_partition int, click_offset bigint, click_time timestamp, user string"
+    p_schema = "purchase_partition int, purchase_offset bigint, purchase_time timestamp, user string"
+    at = lambda h, m=0: dt.datetime(2026, 3, 2, h, m, tzinfo=UTC)
+    # Made-up users: u buys within the hour of the first click only; v arrives later and moves time on.
+    waves = [
+        ([(0, 1, at(10), "u"), (0, 2, at(12), "u")], [(0, 1, at(10, 30), "u")]),
+        ([(0, 3, at(16), "v")], [(0, 2, at(16, 10), "v")]),
+        ([(0, 4, at(20), "v")], [(0, 3, at(20, 5), "v")]),
+    ]
+    target = runner.StreamTarget(os.path.join(scratch, "out"), os.path.join(scratch, "ckpt"))
+    for c_rows, p_rows in waves:
+        spark.createDataFrame(c_rows, c_schema).coalesce(1).write.mode("append").parquet(clicks_dir)
+        spark.createDataFrame(p_rows, p_schema).coalesce(1).write.mode("append").parquet(purchases_dir)
+        c = spark.readStream.schema(c_schema).parquet(clicks_dir)
+        p = spark.readStream.schema(p_schema).parquet(purchases_dir)
+        runner.run_available(clicks.click_purchase_stream_join(c, p, 3600, 3600), target, "append")
+    got = {(r.click_offset, r.purchase_offset) for r in runner.read_result(spark, target, "append", clicks.click_purchase_stream_join(
+        spark.readStream.schema(c_schema).parquet(clicks_dir), spark.readStream.schema(p_schema).parquet(purchases_dir)).schema).collect()}
+    assert (1, 1) in got and (3, 2) in got and (4, 3) in got
+    assert (2, None) in got
+    assert not any(c == 1 and p is None for c, p in got)
+
+
+def test_topk_stream_evicts_closed_windows(spark, scratch):
+    from rillet.streaming.state import explode_ranked, topk_stream
+
+    folder = os.path.join(scratch, "nums")
+    schema = "uri string, window_start timestamp, number int"
+    at = lambda m: dt.datetime(2026, 3, 2, 10, m, tzinfo=UTC)
+    waves = [
+        [("a", at(0), 5), ("a", at(0), 5), ("a", at(0), 3), ("a", at(0), 1), ("a", at(1), None)],
+        [("a", at(30), 7)],
+        [("a", at(40), 2)],
+        [("a", at(0), 9), ("a", at(40), 8)],
+    ]
+    target = runner.StreamTarget(os.path.join(scratch, "out"), os.path.join(scratch, "ckpt"))
+    for rows in waves:
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(folder)
+        s = spark.readStream.schema(schema).parquet(folder).withWatermark("window_start", "5 minutes")
+        tops = topk_stream(s, "uri", "window_start", "number", 3, 60, salt_buckets=2, watermarked=True)
+        runner.run_available(tops, target, "update")
+    table = runner.read_result(spark, target, "update", tops.schema, keys=["uri", "window_start"])
+    got = {(r.window_start.minute, r.rank): r.number for r in explode_ranked(table, ["uri", "window_start"]).collect()}
+    assert got == {(0, 1): 5, (0, 2): 5, (0, 3): 3, (30, 1): 7, (40, 1): 8, (40, 2): 2}
