@@ -28,8 +28,9 @@ SONG_PAGE = "NextSong"
 HOME_PAGE = "Home"
 DOWNGRADE_PAGE = "Submit Downgrade"
 
-# Slice length for per-user ordered computations: one hour of event time.
-USER_SLICE_SECONDS = 3600
+# Slice length for per-user ordered computations: one minute of event time, so a
+# user holding a large share of all events is still cut into small tasks.
+USER_SLICE_SECONDS = 60
 
 # Declared schema of the activity log, in the order the jobs publish it.
 ACTIVITY_SCHEMA = T.StructType(

@@ -362,7 +362,7 @@ FROM w GROUP BY 1, 2, 3
 def uri_sessions(spark: SparkSession, data_dir: str, gap_seconds: int = 300) -> DataFrame:
     """Sessions per uri, a new one starting after a gap of more than five minutes."""
     clicks = _distinct_clicks(spark, data_dir).select("uri", "record_time", "number")
-    return sessions(clicks, ["uri"], "record_time", gap_seconds, "number", time_slice("record_time", URI_SLICE_SECONDS * 10))
+    return sessions(clicks, ["uri"], "record_time", gap_seconds, "number", time_slice("record_time", URI_SLICE_SECONDS))
 
 
 URI_SESSIONS_SQL = """

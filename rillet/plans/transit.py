@@ -40,8 +40,8 @@ DEFAULT_STATUS = "sunny"
 WEATHER_PAYLOAD_SCHEMA = T.StructType([T.StructField("temperature", T.FloatType()), T.StructField("status", T.StringType())])
 ARRIVAL_ORDER = ["timestamp", "partition", "offset"]
 
-# Slice length for per-train ordered computations: one hour of event time.
-TRAIN_SLICE_SECONDS = 3600
+# Slice length for per-train ordered computations: one minute of event time.
+TRAIN_SLICE_SECONDS = 60
 
 
 def _stops(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -391,9 +391,10 @@ def expected_riders(seed: DataFrame, curve: DataFrame) -> DataFrame:
     """Baseline riders per station, day type and hour.
 
     The seed row per station is the latest month (ties to the larger monthly
-    total). The hourly curve has at most one row per hour 0-23, a proven
-    bound, so it is turned into a literal array and exploded onto each
-    station and day type instead of being cross-joined.
+    total). The hourly curve has one row per hour 0-23 (hours are unique, and
+    a repeated hour is refused), a proven bound of 24 rows, so it is turned
+    into a literal array and exploded onto each station and day type instead
+    of being cross-joined.
     """
     month = F.to_date(F.col("month_beginning"), "MM/dd/yyyy")
     latest = seed.groupBy("station_id").agg(
@@ -403,7 +404,9 @@ def expected_riders(seed: DataFrame, curve: DataFrame) -> DataFrame:
         "station_id",
         F.explode(F.array(*[F.struct(F.lit(d).alias("day_type"), F.col("s")[c].alias("avg")) for d, c in DAY_TYPE_COLUMNS])).alias("d"),
     )
-    hours = curve.where((F.col("hour") >= 0) & (F.col("hour") <= 23)).select("hour", "ridership_ratio").limit(24).collect()
+    hours = curve.where((F.col("hour") >= 0) & (F.col("hour") <= 23)).select("hour", "ridership_ratio").collect()
+    if len({h for h, _ in hours}) != len(hours):
+        raise ValueError("ridership curve holds an hour twice")
     curve_array = F.array(*[F.struct(F.lit(int(h)).alias("hour"), F.lit(float(r)).alias("ratio")) for h, r in hours]) if hours else None
     if curve_array is None:
         return days.select("station_id", F.col("d.day_type").alias("day_type"), F.lit(None).cast("int").alias("hour"), F.lit(None).cast("bigint").alias("expected_riders")).limit(0)
