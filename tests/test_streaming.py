@@ -160,3 +160,37 @@ def test_topk_stream_evicts_closed_windows(spark, scratch):
     table = runner.read_result(spark, target, "update", tops.schema, keys=["uri", "window_start"])
     got = {(r.window_start.minute, r.rank): r.number for r in explode_ranked(table, ["uri", "window_start"]).collect()}
     assert got == {(0, 1): 5, (0, 2): 5, (0, 3): 3, (30, 1): 7, (40, 1): 8, (40, 2): 2}
+
+
+def test_call_ingest_restart_lands_each_record_once(spark, scratch):
+    data = os.path.join(data_root(), "odd")
+    log = read_table(spark, data, "topic_log")
+    folder = os.path.join(scratch, "log")
+    accepted, quarantine, ckpt = (os.path.join(scratch, n) for n in ("accepted", "quarantine", "ckpt"))
+    _split_into_files(log.where(F.col("partition") == 0), folder, 2)
+    for _ in range(2):
+        stream = spark.readStream.schema(log.schema).option("maxFilesPerTrigger", 1).parquet(folder)
+        incidents.ingest_calls_stream(stream, accepted, quarantine, ckpt).awaitTermination()
+        _split_into_files(log.where(F.col("partition") != 0), folder, 2) if _ == 0 else None
+    landed = incidents.read_landed(spark, accepted, incidents.ACCEPTED_CALL_SCHEMA)
+    rejected = spark.read.parquet(quarantine)
+    records = distinct_records(incidents.call_log_rows(log))
+    assert landed.count() + rejected.count() == records.count()
+    assert landed.union(rejected.select(landed.columns[:2] + [F.lit(None)] * (len(landed.columns) - 2))).select("partition", "offset").distinct().count() == records.count()
+    assert set(r.reason for r in rejected.select("reason").distinct().collect()) <= {"not_json_object", "missing_crime_id"}
+
+
+def test_archive_restart_keeps_each_record_once(spark, scratch):
+    from rillet.plans import archive
+
+    data = os.path.join(data_root(), "odd")
+    log = read_table(spark, data, "topic_log")
+    folder = os.path.join(scratch, "log")
+    target = runner.StreamTarget(os.path.join(scratch, "archive"), os.path.join(scratch, "ckpt"))
+    _split_into_files(log.where(F.col("topic") != "web.clicks"), folder, 2)
+    archive.run_archive(spark, spark.readStream.schema(log.schema).option("maxFilesPerTrigger", 1).parquet(folder), target)
+    _split_into_files(log, folder, 2)
+    archive.run_archive(spark, spark.readStream.schema(log.schema).option("maxFilesPerTrigger", 1).parquet(folder), target)
+    back = archive.read_archive(spark, target.output)
+    assert back.count() == log.select("topic", "partition", "offset").distinct().count()
+    assert back.select("topic", "partition", "offset").distinct().count() == back.count()
