@@ -71,10 +71,14 @@ FROM station_stops WHERE red OR blue OR green
 """
 
 
-def station_rows(stops: DataFrame) -> DataFrame:
-    """One row per station: name, order and line of its highest coloured stop; batch or stream."""
+def station_rows(stops: DataFrame, keys: tuple[str, ...] = ("station_id",)) -> DataFrame:
+    """One row per station: name, order and line of its highest coloured stop; batch or stream.
+
+    Keyed by ``station_id`` alone, a station on two lines keeps only the line
+    of its highest stop; ``keys=("station_id", "line")`` keeps one row per line.
+    """
     lined = stop_lines(stops)
-    latest = lined.groupBy("station_id").agg(F.max_by(F.struct("station_name", "order", "line"), F.col("stop_id")).alias("s"))
+    latest = lined.groupBy(*keys).agg(F.max_by(F.struct("station_name", "order", "line"), F.col("stop_id")).alias("s"))
     return latest.select("station_id", F.col("s.station_name").alias("station_name"), F.col("s.order").alias("order"), F.col("s.line").alias("line"))
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from rillet.functions import payloads
-from rillet.functions.text import label_from_position, readable_status, slug, truncated_number_label
+from rillet.functions.text import label_from_position, padded_id, readable_status, slug, truncated_number_label
 from rillet.operators.aggregates import count_by, distinct_count_by, rows_at_max, top_by_count
 from rillet.operators.joins import not_in
 from rillet.operators.records import distinct_records
@@ -195,3 +195,15 @@ def test_sliced_sessions_equal_unsliced(spark):
 def test_distinct_records_collapses_copies(spark):
     df = spark.createDataFrame([(0, 1, "x"), (0, 1, "x"), (1, 1, "y")], "partition int, offset bigint, v string")
     assert distinct_records(df).count() == 2
+
+
+def test_train_ids_and_station_keys(spark):
+    ids = spark.createDataFrame([("blue", 7), ("red", 123)], "line string, n int").select(padded_id("line", "n").alias("id"))
+    assert [r.id for r in ids.collect()] == ["BL007", "RL123"]
+    stops = spark.createDataFrame(
+        [(1, 5, "X", 1, True, False, False), (2, 5, "X", 1, False, True, False)],
+        "stop_id int, station_id int, station_name string, order int, red boolean, blue boolean, green boolean",
+    )
+    assert [(r.station_id, r.line) for r in transit.station_rows(stops).collect()] == [(5, "blue")]
+    per_line = sorted((r.station_id, r.line) for r in transit.station_rows(stops, keys=("station_id", "line")).collect())
+    assert per_line == [(5, "blue"), (5, "red")]
