@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from rillet.functions.payloads import decode_object, is_json_object, missing_required_keys, sorted_key_set, utf8_text
 from rillet.functions.text import label_from_position
 from rillet.operators.aggregates import histogram_by
-from rillet.operators.joins import interval_condition
+from rillet.operators.joins import interval_condition, skew_salted_join
 from rillet.operators.records import distinct_records
 from rillet.operators.sequences import running_sum, sessions, time_slice
 from rillet.operators.windows import assign_window, count_and_total, current_window_value, expire_windows, topk_values, windowed_agg
@@ -615,13 +615,14 @@ FROM cu LEFT JOIN pu ON cu.usr = pu.usr AND pu.purchase_time >= cu.click_time AN
 def click_purchase_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every (click, purchase) pair of the same user, at any times.
 
-    A busy user yields the product of their clicks and purchases; adaptive
-    execution splits such a skewed key across tasks.
+    A busy user yields the product of their clicks and purchases; users with
+    very many clicks are salted so their pairs are produced by many tasks
+    instead of one.
     """
     log = read_table(spark, data_dir, "topic_log")
-    clicks = click_users(log).where(F.col("user").isNotNull())
-    purchases = purchase_users(log).where(F.col("user").isNotNull())
-    return clicks.join(purchases, "user", "inner").select("user", "click_partition", "click_offset", "purchase_partition", "purchase_offset")
+    clicks = click_users(log).where(F.col("user").isNotNull()).select("user", "click_partition", "click_offset")
+    purchases = purchase_users(log).where(F.col("user").isNotNull()).select("user", "purchase_partition", "purchase_offset")
+    return skew_salted_join(clicks, purchases, "user").select("user", "click_partition", "click_offset", "purchase_partition", "purchase_offset")
 
 
 CLICK_PURCHASE_PAIRS_SQL = """

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from rillet.functions.udfs import apply_udf, sql_with_functions
-from rillet.operators.joins import join_streams
+from rillet.operators.joins import join_streams, skew_salted_join
 from rillet.plans.activity import UTC_HOUR_FUNCTION_DDL
 from rillet.streaming import runner
 
@@ -45,3 +45,13 @@ def test_unbounded_stream_join_matches_batch(spark, scratch):
     runner.run_available(join_streams(spark.readStream.schema("row_id int, lv string").parquet(left_dir), spark.readStream.schema("row_id int, rv string").parquet(right_dir), "row_id"), target, "append")
     got = sorted(tuple(r) for r in runner.read_result(spark, target, "append", joined.schema).collect())
     assert got == [(1, "a", "z"), (2, "b", "x"), (2, "c", "x")]
+
+
+def test_skew_salted_join_equals_plain_join(spark):
+    # Made-up users: "hot" holds most left rows and several right rows.
+    left = spark.createDataFrame([("hot", i) for i in range(60)] + [("a", 100), ("b", 101), (None, 102)], "user string, lid int")
+    right = spark.createDataFrame([("hot", 1), ("hot", 2), ("hot", 3), ("a", 4), ("c", 5), (None, 6)], "user string, rid int")
+    salted = skew_salted_join(left, right, "user", hot_rows=10, salt_buckets=4)
+    plain = left.join(right, "user", "inner")
+    assert sorted(map(tuple, salted.select("user", "lid", "rid").collect())) == sorted(map(tuple, plain.select("user", "lid", "rid").collect()))
+    assert salted.count() == 60 * 3 + 1
