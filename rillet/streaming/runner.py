@@ -86,6 +86,12 @@ def run_available(stream: DataFrame, target: StreamTarget, mode: str, **kwargs)
     return query
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when the folder or file exists on its file system."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def _epochs(spark: SparkSession, output: str) -> list[int]:
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(output)
@@ -103,10 +109,9 @@ def _epochs(spark: SparkSession, output: str) -> list[int]:
 def read_result(spark: SparkSession, target: StreamTarget, mode: str, schema, keys: Sequence[str] = ()) -> DataFrame:
     """Read a materialized stream result as a batch DataFrame with ``schema``."""
     if mode == "append":
-        try:
-            return spark.read.schema(schema).parquet(target.output).select(*schema.fieldNames())
-        except Exception:
+        if not path_exists(spark, target.output):
             return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).parquet(target.output).select(*schema.fieldNames())
     epochs = _epochs(spark, target.output)
     if not epochs:
         return spark.createDataFrame([], schema)

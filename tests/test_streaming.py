@@ -194,3 +194,21 @@ def test_archive_restart_keeps_each_record_once(spark, scratch):
     back = archive.read_archive(spark, target.output)
     assert back.count() == log.select("topic", "partition", "offset").distinct().count()
     assert back.select("topic", "partition", "offset").distinct().count() == back.count()
+
+
+def test_log_lines_stream_emits_each_line_once(spark, scratch):
+    from rillet.plans import archive
+
+    folder = os.path.join(scratch, "logs")
+    os.makedirs(folder)
+    # Made-up log lines in two rotated files; the second arrives after the first run.
+    with open(os.path.join(folder, "app.log.1"), "w") as f:
+        f.write("first line\nsecond line\n\n")
+    target = runner.StreamTarget(os.path.join(scratch, "out"), os.path.join(scratch, "ckpt"))
+    runner.run_available(archive.stream_log_lines(spark, folder), target, "append")
+    with open(os.path.join(folder, "app.log.2"), "w") as f:
+        f.write("third line\n")
+    stream = archive.stream_log_lines(spark, folder, max_files_per_trigger=1)
+    runner.run_available(stream, target, "append")
+    got = sorted((r.file, r.line) for r in runner.read_result(spark, target, "append", stream.schema).collect())
+    assert got == [("app.log.1", ""), ("app.log.1", "first line"), ("app.log.1", "second line"), ("app.log.2", "third line")]
