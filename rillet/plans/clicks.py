@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from rillet.functions.payloads import decode_object, is_json_object, missing_required_keys, sorted_key_set, utf8_text
 from rillet.functions.text import label_from_position
 from rillet.operators.aggregates import histogram_by
-from rillet.operators.joins import interval_condition, skew_salted_join
+from rillet.operators.joins import interval_condition, join_streams, skew_salted_join
 from rillet.operators.records import distinct_records
 from rillet.operators.sequences import running_sum, sessions, time_slice
 from rillet.operators.windows import assign_window, count_and_total, current_window_value, expire_windows, topk_values, windowed_agg
@@ -378,6 +378,32 @@ FROM s GROUP BY uri, sid
 """
 
 
+def session_totals(clicks: DataFrame, gap_seconds: int = 300) -> DataFrame:
+    """Gap sessions per uri with Spark's session windows; batch or stream (complete mode).
+
+    A session window closes one gap after its last event, so clicks exactly
+    one gap apart share a session; the reported bounds are the first and last
+    click time.
+    """
+    sw = F.session_window("record_time", f"{int(gap_seconds)} seconds")
+    out = clicks.groupBy("uri", sw.alias("__sw")).agg(
+        F.min("record_time").alias("session_start"),
+        F.max("record_time").alias("session_end"),
+        *count_and_total("number"),
+    )
+    return out.select("uri", "session_start", "session_end", "click_count", "number_total")
+
+
+def uri_sessions_stream(spark: SparkSession, data_dir: str, gap_seconds: int = 300) -> DataFrame:
+    """Sessions per uri maintained by a stream with session windows (complete mode).
+
+    Spark merges a uri's sessions inside the micro-batch's task for that uri;
+    the batch form ``uri_sessions`` splits a hot uri into time slices instead.
+    """
+    clicks = distinct_records(stream_table(spark, data_dir, "web_clicks")).select("uri", "record_time", "number")
+    return runner.materialize(spark, session_totals(clicks, gap_seconds), "uri-sessions", "complete")
+
+
 def current_window_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each uri's number total in the newest 10-second window holding its latest click."""
     return current_window_value(_distinct_clicks(spark, data_dir), "uri", "record_time", 10, "number")
@@ -625,6 +651,19 @@ def click_purchase_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return skew_salted_join(clicks, purchases, "user").select("user", "click_partition", "click_offset", "purchase_partition", "purchase_offset")
 
 
+def click_purchase_pairs_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The click/purchase pairs produced by an unbounded stream-stream join.
+
+    Both topics are read as streams from the first record; every click is
+    kept in state to meet later purchases and every purchase to meet later
+    clicks, so the state grows with both streams by definition.
+    """
+    clicks = click_users(stream_table(spark, data_dir, "topic_log")).where(F.col("user").isNotNull()).select("user", "click_partition", "click_offset")
+    purchases = purchase_users(stream_table(spark, data_dir, "topic_log")).where(F.col("user").isNotNull()).select("user", "purchase_partition", "purchase_offset")
+    pairs = join_streams(clicks, purchases, "user").select("user", "click_partition", "click_offset", "purchase_partition", "purchase_offset")
+    return runner.materialize(spark, pairs, "click-purchase-pairs", "append")
+
+
 CLICK_PURCHASE_PAIRS_SQL = """
 WITH c AS (SELECT DISTINCT ON (partition, "offset") partition, "offset", decode(value) AS v FROM topic_log WHERE topic = 'web.clicks'),
 cu AS (SELECT partition AS click_partition, "offset" AS click_offset,
