@@ -94,11 +94,6 @@ def reconciled_fields(text: str | Column, fields: Iterable[str]) -> dict[str, Co
     return out
 
 
-def coalesced_alias(struct_col: Column, aliases: Mapping[str, Iterable[str]]) -> dict[str, Column]:
-    """Read fields renamed over time as one: the first non-null spelling wins."""
-    return {name: F.coalesce(*[struct_col[a] for a in spellings]) for name, spellings in aliases.items()}
-
-
 def missing_required_keys(text: str | Column, required: Iterable[str], one_of: Mapping[str, Iterable[str]] | None = None) -> Column:
     """Sorted list (joined by ',') of required keys absent from a JSON object.
 
