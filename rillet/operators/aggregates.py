@@ -12,8 +12,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rillet.operators.joins import sized_broadcast
-
 
 def count_by(df: DataFrame, keys: Sequence[str], column: str | None = None, alias: str = "count") -> DataFrame:
     """Rows per group (null keys form their own group); with ``column``, its non-null values."""
@@ -87,11 +85,12 @@ def mean_group_size(df: DataFrame, keys: Sequence[str], having: Column | None =
 def rows_at_max(counts: DataFrame, measure: str) -> DataFrame:
     """Rows of ``counts`` whose ``measure`` equals its maximum (ties all kept).
 
-    The maximum is a one-row aggregate joined back by equality, so the join
-    is an equi-join against a single broadcast row.
+    The maximum is a global aggregate, which always has exactly one row, so
+    broadcasting it is safe by construction; the join back is an equi-join on
+    the measure, and both sides reuse the same aggregation exchange.
     """
     top = counts.agg(F.max(measure).alias("__max"))
-    return counts.join(sized_broadcast(top, 1), F.col(measure) == F.col("__max"), "inner").drop("__max")
+    return counts.join(F.broadcast(top), F.col(measure) == F.col("__max"), "inner").drop("__max")
 
 
 def top_by_count(df: DataFrame, key: str, n: int = 1, alias: str = "count") -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from rillet.functions.timefmt import millis_to_timestamp, utc_hour_of_millis, utc_month_of_millis, utc_weekday_of_millis
 from rillet.operators.aggregates import count_by, profile_columns, rows_at_max, top_by_count
-from rillet.operators.joins import not_in, sized_broadcast, unmatched_values
+from rillet.operators.joins import not_in, unmatched_values
 from rillet.operators.sequences import count_at_or_after, millis_slice
 from rillet.sources.tables import read_table
 
@@ -264,10 +264,18 @@ SELECT count(DISTINCT userId)::BIGINT AS users FROM user_activity WHERE gender =
 
 
 def busiest_user_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every row of the user with the most rows (ties to the smallest userId)."""
+    """Every row of the user with the most rows (ties to the smallest userId).
+
+    The busiest user is one aggregate over the userId column; their rows are
+    then read with ``userId = <that user>`` pushed into the Parquet scan, so
+    row groups of other users are skipped.
+    """
     rows = _user_rows(_activity(spark, data_dir))
-    busiest = top_by_count(rows, "userId", 1, alias="rows").select("userId")
-    return rows.join(sized_broadcast(busiest, 1), "userId", "left_semi").select("userId", "firstName", "page", "song", "ts")
+    busiest = top_by_count(rows, "userId", 1, alias="rows").first()
+    history = rows.select("userId", "firstName", "page", "song", "ts")
+    if busiest is None:
+        return history.limit(0)
+    return history.where(F.col("userId") == F.lit(busiest["userId"]))
 
 
 BUSIEST_USER_SQL = """

@@ -16,7 +16,12 @@ from pyspark.sql import SparkSession
 
 
 def build_session(app_name: str = "rillet", master: str | None = None, shuffle_partitions: int | None = None) -> SparkSession:
-    """A session configured the way the jobs expect: UTC, AQE on, Arrow on."""
+    """A session configured the way the jobs expect: UTC, AQE on, Arrow on.
+
+    Streaming state uses the RocksDB store, which keeps large state (such as
+    every record identity seen by a deduplicating stream) on local disk per
+    task and checkpoints it to shared storage, instead of in executor memory.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -27,6 +32,7 @@ def build_session(app_name: str = "rillet", master: str | None = None, shuffle_p
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config("spark.sql.streaming.stateStore.providerClass", "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     )
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))

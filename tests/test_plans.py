@@ -61,3 +61,24 @@ def test_results_do_not_depend_on_shuffle_width(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert results[0] == results[1]
+
+
+def test_answers_do_not_depend_on_session_time_zone(spark):
+    data = os.path.join(data_root(), "odd")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    queries = [
+        lambda: activity.hourly_song_plays(spark, data),
+        lambda: activity.hourly_plays_by_level_sql(spark, data),
+        lambda: activity.activity_time_parts(spark, data).select("ts", "hour", "weekday", "month"),
+        lambda: transit.expected_ridership(spark, data),
+        lambda: clicks.click_windows(spark, data).selectExpr("offset", "unix_micros(window_start) AS w"),
+        lambda: incidents.decode_call_payloads(spark, data).selectExpr("offset", "unix_micros(call_date_time) AS t"),
+    ]
+    results = []
+    try:
+        for zone in ("UTC", "America/Los_Angeles"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            results.append([spark_rows(q()) for q in queries])
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert results[0] == results[1]
