@@ -1,0 +1 @@
+"""Column expressions: JSON payloads, text, zone-independent time, user functions."""

@@ -1,0 +1 @@
+"""DataFrame operators: records, joins, aggregates, windows, keyed tables, ordered sequences, schemas."""

@@ -43,14 +43,6 @@ def windowed_agg(
     return out.select(*keys, F.col("__w.start").alias("window_start"), F.col("__w.end").alias("window_end"), *[c for c in out.columns if c not in ("__w", *keys)])
 
 
-def count_and_total(value: str) -> list[Column]:
-    """``click_count`` and ``number_total`` (sum of non-null values, 0 if none)."""
-    return [
-        F.count(F.lit(1)).alias("click_count"),
-        F.coalesce(F.sum(F.col(value).cast("bigint")), F.lit(0).cast("bigint")).alias("number_total"),
-    ]
-
-
 def current_window_value(df: DataFrame, key: str, time: str, size_seconds: int, value: str) -> DataFrame:
     """Each key's total of ``value`` in the newest tumbling window holding its latest event.
 

@@ -1,0 +1 @@
+"""Jobs per domain; each query is a function of (spark, data_dir) returning a DataFrame."""

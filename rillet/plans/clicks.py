@@ -13,7 +13,7 @@ large share of all clicks, is spread over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,7 +23,7 @@ from rillet.operators.aggregates import histogram_by
 from rillet.operators.joins import interval_condition, join_streams, skew_salted_join
 from rillet.operators.records import distinct_records
 from rillet.operators.sequences import running_sum, sessions, time_slice
-from rillet.operators.windows import assign_window, count_and_total, current_window_value, expire_windows, topk_values, windowed_agg
+from rillet.operators.windows import assign_window, current_window_value, expire_windows, topk_values, windowed_agg
 from rillet.sources.tables import read_table, stream_table
 from rillet.sources.topics import keyed_json_records, write_record_folder
 from rillet.streaming import runner
@@ -51,6 +51,14 @@ PURCHASE_PAYLOAD_SCHEMA = T.StructType(
 )
 
 
+def count_and_total(value: str) -> list[Column]:
+    """``click_count`` and ``number_total`` (sum of non-null values, 0 if none)."""
+    return [
+        F.count(F.lit(1)).alias("click_count"),
+        F.coalesce(F.sum(F.col(value).cast("bigint")), F.lit(0).cast("bigint")).alias("number_total"),
+    ]
+
+
 def _clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "web_clicks")
 

@@ -1,0 +1 @@
+"""Readers and writers: named Parquet tables, topic records, JDBC tables."""

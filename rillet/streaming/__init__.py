@@ -1,0 +1 @@
+"""Structured Streaming: materializing streams into tables, and custom per-group state."""
