@@ -51,7 +51,7 @@ def test_skew_salted_join_equals_plain_join(spark):
     # Made-up users: "hot" holds most left rows and several right rows.
     left = spark.createDataFrame([("hot", i) for i in range(60)] + [("a", 100), ("b", 101), (None, 102)], "user string, lid int")
     right = spark.createDataFrame([("hot", 1), ("hot", 2), ("hot", 3), ("a", 4), ("c", 5), (None, 6)], "user string, rid int")
-    salted = skew_salted_join(left, right, "user", hot_rows=10, salt_buckets=4)
+    salted = skew_salted_join(left, right, "user", pairs_per_task=40)
     plain = left.join(right, "user", "inner")
     assert sorted(map(tuple, salted.select("user", "lid", "rid").collect())) == sorted(map(tuple, plain.select("user", "lid", "rid").collect()))
     assert salted.count() == 60 * 3 + 1
