@@ -43,7 +43,7 @@ def windowed_agg(
     return out.select(*keys, F.col("__w.start").alias("window_start"), F.col("__w.end").alias("window_end"), *[c for c in out.columns if c not in ("__w", *keys)])
 
 
-def current_window_value(df: DataFrame, key: str, time: str, size_seconds: int, value: str) -> DataFrame:
+def current_window_value(df: DataFrame, key: str, time: str, size_seconds: int, value: str, alias: str = "total") -> DataFrame:
     """Each key's total of ``value`` in the newest tumbling window holding its latest event.
 
     The newest window holding the latest event is the window with the largest
@@ -52,7 +52,7 @@ def current_window_value(df: DataFrame, key: str, time: str, size_seconds: int,
     """
     per_window = windowed_agg(df, time, size_seconds, [key], [F.coalesce(F.sum(F.col(value).cast("bigint")), F.lit(0).cast("bigint")).alias("__total")])
     latest = per_window.groupBy(key).agg(F.max_by(F.struct("window_start", "__total"), F.col("window_start")).alias("__latest"))
-    return latest.select(key, F.col("__latest.window_start").alias("window_start"), F.col("__latest.__total").alias("number_total"))
+    return latest.select(key, F.col("__latest.window_start").alias("window_start"), F.col("__latest.__total").alias(alias))
 
 
 def expire_windows(windowed: DataFrame, newest_time: Column, ttl_seconds: int) -> DataFrame:

@@ -414,7 +414,7 @@ def uri_sessions_stream(spark: SparkSession, data_dir: str, gap_seconds: int = 3
 
 def current_window_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each uri's number total in the newest 10-second window holding its latest click."""
-    return current_window_value(_distinct_clicks(spark, data_dir), "uri", "record_time", 10, "number")
+    return current_window_value(_distinct_clicks(spark, data_dir), "uri", "record_time", 10, "number", alias="number_total")
 
 
 CURRENT_WINDOW_SQL = """
