@@ -212,3 +212,21 @@ def test_log_lines_stream_emits_each_line_once(spark, scratch):
     runner.run_available(stream, target, "append")
     got = sorted((r.file, r.line) for r in runner.read_result(spark, target, "append", stream.schema).collect())
     assert got == [("app.log.1", ""), ("app.log.1", "first line"), ("app.log.1", "second line"), ("app.log.2", "third line")]
+
+
+def test_interval_trigger_keeps_running_until_stopped(spark, scratch):
+    src = read_table(spark, os.path.join(data_root(), "sf0.001"), "web_clicks")
+    folder = os.path.join(scratch, "in")
+    _split_into_files(src, folder, 2)
+    target = runner.StreamTarget(os.path.join(scratch, "out"), os.path.join(scratch, "ckpt"))
+    stream = clicks.threshold_clicks(spark.readStream.schema(src.schema).parquet(folder))
+    query = runner.start(stream, target, "append", trigger="processing_time", interval="1 second", query_name="threshold_clicks_test")
+    try:
+        query.processAllAvailable()
+        _split_into_files(src.where(F.col("offset") < 0), folder, 1)
+        query.processAllAvailable()
+        assert query.isActive
+    finally:
+        query.stop()
+    got = runner.read_result(spark, target, "append", stream.schema)
+    assert spark_rows(got) == spark_rows(clicks.threshold_clicks(src))
