@@ -11,6 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Files taken per micro-batch when the caller sets no cap, so that a first run
+# over a large folder proceeds in bounded batches instead of one huge one.
+DEFAULT_FILES_PER_TRIGGER = 1000
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -28,7 +32,7 @@ def _is_directory(spark: SparkSession, path: str) -> bool:
     return fs.getFileStatus(hpath).isDirectory()
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
     """Streaming read of one named table with its declared (batch) schema.
 
     A folder table is streamed as a folder. A single-file table is streamed
@@ -37,9 +41,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_tr
     """
     path = table_path(data_dir, name)
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
     if _is_directory(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir.rstrip("/"))
