@@ -33,8 +33,13 @@ def payload_keys(text: str | Column) -> Column:
 
 
 def is_json_object(text: str | Column) -> Column:
-    """True when the text is a complete JSON object; false otherwise (never null)."""
-    return F.coalesce(payload_keys(text).isNotNull(), F.lit(False))
+    """True when the text is a complete JSON object; false otherwise (never null).
+
+    The parser lists the keys of a leading object even when other text follows
+    it, so the text must also end with the object's closing brace.
+    """
+    t = _col(text)
+    return F.coalesce(payload_keys(t).isNotNull() & t.rlike(r"\}\s*$"), F.lit(False))
 
 
 def decode_object(text: str | Column, schema: T.StructType) -> Column:

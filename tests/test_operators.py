@@ -207,3 +207,10 @@ def test_train_ids_and_station_keys(spark):
     assert [(r.station_id, r.line) for r in transit.station_rows(stops).collect()] == [(5, "blue")]
     per_line = sorted((r.station_id, r.line) for r in transit.station_rows(stops, keys=("station_id", "line")).collect())
     assert per_line == [(5, "blue"), (5, "red")]
+
+
+def test_json_object_test_rejects_trailing_text(spark):
+    # Made-up payloads around the edges of "JSON text of an object".
+    rows = [('{"a": 1}',), ('  {"a": 1}\n',), ('{"a": 1} trailing',), ('{"a": 1',), ('[1]',), ('"{}"',), ("{}",), (None,)]
+    got = [r.ok for r in spark.createDataFrame(rows, "t string").select(payloads.is_json_object("t").alias("ok")).collect()]
+    assert got == [True, True, False, False, False, False, True, False]
