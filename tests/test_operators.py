@@ -214,3 +214,19 @@ def test_json_object_test_rejects_trailing_text(spark):
     rows = [('{"a": 1}',), ('  {"a": 1}\n',), ('{"a": 1} trailing',), ('{"a": 1',), ('[1]',), ('"{}"',), ("{}",), (None,)]
     got = [r.ok for r in spark.createDataFrame(rows, "t string").select(payloads.is_json_object("t").alias("ok")).collect()]
     assert got == [True, True, False, False, False, False, True, False]
+
+
+def test_time_helpers_use_utc_rules(spark):
+    from rillet.functions.timefmt import parse_iso_utc, utc_hour_of_millis, utc_weekday_of_millis
+
+    df = spark.createDataFrame([("2026-03-02T23:30:00.000", "2026-03-02T23:30:00+02:00", "junk", 1772494200000)], "a string, b string, c string, ms bigint")
+    r = df.select(
+        F.unix_micros(parse_iso_utc("a")).alias("a"),
+        F.unix_micros(parse_iso_utc("b")).alias("b"),
+        parse_iso_utc("c").alias("c"),
+        utc_hour_of_millis("ms").alias("h"),
+        utc_weekday_of_millis("ms").alias("wd"),
+    ).collect()[0]
+    assert r.a - r.b == 2 * 3600 * 1_000_000
+    assert r.c is None
+    assert (r.h, r.wd) == (23, 0)
