@@ -21,6 +21,7 @@ from __future__ import annotations
 import heapq
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -83,17 +84,23 @@ def topk_stream(
         changed: set[int] = set()
         if not state.hasTimedOut:
             for pdf in batches:
-                part = pdf[[window_start, value]].dropna()
-                if part.empty:
+                numbers = pdf[value].to_numpy(dtype="float64", na_value=np.nan)
+                present = ~np.isnan(numbers)
+                if not present.any():
                     continue
-                starts_us = part[window_start].astype("datetime64[us]").astype("int64")
-                for st, grp in part[value].astype("int64").groupby(starts_us.to_numpy()):
-                    if watermark_us is not None and int(st) + window_us <= watermark_us:
+                starts_us = pdf[window_start].to_numpy(dtype="datetime64[us]")[present].astype("int64")
+                numbers = numbers[present].astype("int64")
+                order = np.lexsort((-numbers, starts_us))
+                starts_us, numbers = starts_us[order], numbers[order]
+                bounds = np.flatnonzero(np.diff(starts_us)) + 1
+                for lo, hi in zip(np.concatenate(([0], bounds)), np.concatenate((bounds, [len(starts_us)]))):
+                    st = int(starts_us[lo])
+                    if watermark_us is not None and st + window_us <= watermark_us:
                         continue
-                    merged = heapq.nlargest(k, kept.get(int(st), []) + grp.tolist())
-                    if merged != kept.get(int(st)):
-                        kept[int(st)] = merged
-                        changed.add(int(st))
+                    merged = heapq.nlargest(k, kept.get(st, []) + numbers[lo : min(hi, lo + k)].tolist())
+                    if merged != kept.get(st):
+                        kept[st] = merged
+                        changed.add(st)
         if watermark_us is not None:
             kept = {st: tp for st, tp in kept.items() if st + window_us > watermark_us}
         if not kept:
