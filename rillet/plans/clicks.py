@@ -650,12 +650,17 @@ def click_purchase_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every (click, purchase) pair of the same user, at any times.
 
     A busy user yields the product of their clicks and purchases; users with
-    very many clicks are salted so their pairs are produced by many tasks
-    instead of one.
+    very many pairs are salted so their pairs are produced by many tasks
+    instead of one. Both sides are decoded once and written as compact tables
+    in the shared folder, so the per-user counting passes and the join read
+    three narrow columns instead of decoding every payload again.
     """
     log = read_table(spark, data_dir, "topic_log")
-    clicks = click_users(log).where(F.col("user").isNotNull()).select("user", "click_partition", "click_offset")
-    purchases = purchase_users(log).where(F.col("user").isNotNull()).select("user", "purchase_partition", "purchase_offset")
+    base = runner.StreamTarget.fresh(spark, "click-purchase-pairs").output
+    click_users(log).where(F.col("user").isNotNull()).select("user", "click_partition", "click_offset").write.parquet(f"{base}/clicks")
+    purchase_users(log).where(F.col("user").isNotNull()).select("user", "purchase_partition", "purchase_offset").write.parquet(f"{base}/purchases")
+    clicks = spark.read.parquet(f"{base}/clicks")
+    purchases = spark.read.parquet(f"{base}/purchases")
     return skew_salted_join(clicks, purchases, "user").select("user", "click_partition", "click_offset", "purchase_partition", "purchase_offset")
 
 
