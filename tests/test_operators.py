@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import pytest
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -160,34 +162,38 @@ def _random_events(spark, n=400, keys=3, seed=7):
     return spark.createDataFrame(rows, "k string, ms bigint, p int, o bigint, v int, flag boolean")
 
 
-def test_sliced_running_sum_equals_window(spark):
-    df = _random_events(spark)
+@pytest.mark.parametrize("slice_seconds,seed", [(600, 7), (1, 11), (100_000, 13)])
+def test_sliced_running_sum_equals_window(spark, slice_seconds, seed):
+    df = _random_events(spark, seed=seed)
     order = [F.col("ms"), F.col("p"), F.col("o")]
-    got = running_sum(df, ["k"], order, "v", millis_slice("ms", 600), "rs").select("o", "rs")
+    got = running_sum(df, ["k"], order, "v", millis_slice("ms", slice_seconds), "rs").select("o", "rs")
     w = Window.partitionBy("k").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     want = df.select("o", F.sum(F.coalesce("v", F.lit(0))).over(w).alias("rs"))
     assert sorted(got.collect()) == sorted(want.collect())
 
 
-def test_sliced_count_at_or_after_equals_window(spark):
-    df = _random_events(spark)
-    got = count_at_or_after(df, ["k"], [F.desc("ms")], F.col("flag"), millis_slice("ms", 600), "c").select("o", "c")
+@pytest.mark.parametrize("slice_seconds,seed", [(600, 7), (1, 11), (100_000, 13)])
+def test_sliced_count_at_or_after_equals_window(spark, slice_seconds, seed):
+    df = _random_events(spark, seed=seed)
+    got = count_at_or_after(df, ["k"], [F.desc("ms")], F.col("flag"), millis_slice("ms", slice_seconds), "c").select("o", "c")
     w = Window.partitionBy("k").orderBy(F.desc("ms")).rangeBetween(Window.unboundedPreceding, 0)
     want = df.select("o", F.sum(F.col("flag").cast("bigint")).over(w).alias("c"))
     assert sorted(got.collect()) == sorted(want.collect())
 
 
-def test_sliced_lag_equals_window(spark):
-    df = _random_events(spark)
-    got = previous_in_order(df, ["k"], ["ms", "p", "o"], ["o"], millis_slice("ms", 600)).select("o", "prev_o")
+@pytest.mark.parametrize("slice_seconds,seed", [(600, 7), (1, 11), (100_000, 13)])
+def test_sliced_lag_equals_window(spark, slice_seconds, seed):
+    df = _random_events(spark, seed=seed)
+    got = previous_in_order(df, ["k"], ["ms", "p", "o"], ["o"], millis_slice("ms", slice_seconds)).select("o", "prev_o")
     w = Window.partitionBy("k").orderBy("ms", "p", "o")
     want = df.select("o", F.lag("o").over(w).alias("prev_o"))
     assert sorted(got.collect()) == sorted(want.collect())
 
 
-def test_sliced_sessions_equal_unsliced(spark):
-    df = _random_events(spark).withColumn("ts", F.timestamp_millis("ms"))
-    a = sessions(df, ["k"], "ts", 120, "v", time_slice("ts", 60)).collect()
+@pytest.mark.parametrize("slice_seconds,seed", [(60, 7), (1, 11), (7200, 13)])
+def test_sliced_sessions_equal_unsliced(spark, slice_seconds, seed):
+    df = _random_events(spark, seed=seed).withColumn("ts", F.timestamp_millis("ms"))
+    a = sessions(df, ["k"], "ts", 120, "v", time_slice("ts", slice_seconds)).collect()
     b = sessions(df, ["k"], "ts", 120, "v", F.lit(0)).collect()
     assert sorted(a) == sorted(b)
 
