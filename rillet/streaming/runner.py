@@ -23,12 +23,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from rillet.operators.tables import latest_by_key
 from rillet.session import scratch_path
 
 EPOCH = "epoch"
+SNAPSHOTS = "snapshots"
+SNAPSHOT = "snapshot"
 
 
 @dataclass(frozen=True)
@@ -92,7 +95,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
-def _epochs(spark: SparkSession, output: str) -> list[int]:
+def _numbered_folders(spark: SparkSession, output: str, prefix: str) -> list[int]:
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(output)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -101,11 +104,19 @@ def _epochs(spark: SparkSession, output: str) -> list[int]:
     found = []
     for status in fs.listStatus(path):
         name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(f"{EPOCH}="):
+        if status.isDirectory() and name.startswith(f"{prefix}="):
             found.append(int(name.split("=", 1)[1]))
     return sorted(found)
 
 
+def _epochs(spark: SparkSession, output: str) -> list[int]:
+    return _numbered_folders(spark, output, EPOCH)
+
+
+def _snapshots(spark: SparkSession, output: str) -> list[int]:
+    return _numbered_folders(spark, f"{output}/{SNAPSHOTS}", SNAPSHOT)
+
+
 def read_result(spark: SparkSession, target: StreamTarget, mode: str, schema, keys: Sequence[str] = ()) -> DataFrame:
     """Read a materialized stream result as a batch DataFrame with ``schema``."""
     if mode == "append":
@@ -117,12 +128,45 @@ def read_result(spark: SparkSession, target: StreamTarget, mode: str, schema, ke
         return spark.createDataFrame([], schema)
     if mode == "complete":
         return spark.read.schema(schema).parquet(f"{target.output}/{EPOCH}={epochs[-1]}")
-    all_epochs = spark.read.parquet(target.output)
     values = [f.name for f in schema.fields if f.name not in keys]
-    table = latest_by_key(all_epochs, keys, [EPOCH], values)
+    snapshots = _snapshots(spark, target.output)
+    has_changes = not snapshots or epochs[-1] > snapshots[-1]
+    parts = []
+    if snapshots:
+        base = spark.read.schema(schema).parquet(f"{target.output}/{SNAPSHOTS}/{SNAPSHOT}={snapshots[-1]}").withColumn(EPOCH, F.lit(snapshots[-1]).cast("long"))
+        parts.append(base.select(*schema.fieldNames(), EPOCH))
+    if has_changes:
+        parts.append(_with_epoch_column(spark, target.output, epochs, snapshots, schema).select(*schema.fieldNames(), F.col(EPOCH).cast("long").alias(EPOCH)))
+    merged = parts[0]
+    for p in parts[1:]:
+        merged = merged.unionByName(p)
+    table = latest_by_key(merged, keys, [EPOCH], values)
     return table.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def _with_epoch_column(spark: SparkSession, output: str, epochs: list[int], snapshots: list[int], schema) -> DataFrame:
+    """Epoch folders after the newest snapshot, read with their epoch number as a column."""
+    after = [e for e in epochs if not snapshots or e > snapshots[-1]]
+    with_epoch = T.StructType(schema.fields + [T.StructField(EPOCH, T.LongType())])
+    return spark.read.schema(with_epoch).option("basePath", output).parquet(*[f"{output}/{EPOCH}={e}" for e in after])
+
+
+def snapshot_result(spark: SparkSession, target: StreamTarget, schema, keys: Sequence[str]) -> int | None:
+    """Rewrite the current table of an update-mode result as one snapshot folder.
+
+    Readers then merge the newest snapshot with the epochs after it instead of
+    every epoch since the start, so reading cost stays proportional to the
+    table plus recent changes. Returns the epoch the snapshot covers. Older
+    folders are left in place; removing them is a storage housekeeping step.
+    """
+    epochs = _epochs(spark, target.output)
+    if not epochs:
+        return None
+    table = read_result(spark, target, "update", schema, keys)
+    table.write.mode("overwrite").parquet(f"{target.output}/{SNAPSHOTS}/{SNAPSHOT}={epochs[-1]}")
+    return epochs[-1]
+
+
 def materialize(spark: SparkSession, stream: DataFrame, label: str, mode: str, keys: Sequence[str] = (), **kwargs) -> DataFrame:
     """Run ``stream`` over what is available in a fresh target and return its result table."""
     target = StreamTarget.fresh(spark, label)

@@ -230,3 +230,24 @@ def test_interval_trigger_keeps_running_until_stopped(spark, scratch):
         query.stop()
     got = runner.read_result(spark, target, "append", stream.schema)
     assert spark_rows(got) == spark_rows(clicks.threshold_clicks(src))
+
+
+def test_update_result_snapshot_keeps_answers(spark, scratch):
+    src = read_table(spark, os.path.join(data_root(), "odd"), "web_clicks")
+    folder = os.path.join(scratch, "in")
+    _split_into_files(src.where(F.col("partition") == 0), folder, 2)
+    target = runner.StreamTarget(os.path.join(scratch, "out"), os.path.join(scratch, "ckpt"))
+
+    def run():
+        stream = clicks.uri_totals(distinct_records(spark.readStream.schema(src.schema).option("maxFilesPerTrigger", 1).parquet(folder)))
+        runner.run_available(stream, target, "update")
+        return stream.schema
+
+    schema = run()
+    first = spark_rows(runner.read_result(spark, target, "update", schema, keys=["uri"]))
+    assert runner.snapshot_result(spark, target, schema, ["uri"]) is not None
+    assert spark_rows(runner.read_result(spark, target, "update", schema, keys=["uri"])) == first
+    _split_into_files(src.where(F.col("partition") != 0), folder, 2)
+    run()
+    got = runner.read_result(spark, target, "update", schema, keys=["uri"])
+    assert spark_rows(got) == spark_rows(clicks.uri_totals(distinct_records(src)))
