@@ -18,7 +18,8 @@ the source caps batch size) and stops; ``processing_time`` runs on an interval.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,6 +48,32 @@ class StreamTarget:
         return cls(output=f"{base}/output", checkpoint=f"{base}/checkpoint")
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """Start streams inside this block with ``partitions`` shuffle (and state) partitions.
+
+    A stateful stream fixes its number of state partitions when it first
+    starts and keeps it in the checkpoint; adaptive execution does not resize
+    it later. One partition per core of the cluster keeps every core busy
+    without the overhead of many tiny state stores. The session setting is
+    restored on leaving the block (a started query keeps its own copy).
+    """
+    if not partitions:
+        yield
+        return
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(int(partitions)))
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def cluster_cores(spark: SparkSession) -> int:
+    """Cores available to the application (Spark's default parallelism)."""
+    return spark.sparkContext.defaultParallelism
+
+
 def start(
     stream: DataFrame,
     target: StreamTarget,
@@ -55,8 +82,21 @@ def start(
     interval: str = "10 seconds",
     query_name: str | None = None,
     partition_by: Sequence[str] = (),
+    partitions: int | None = -1,
 ) -> StreamingQuery:
-    """Start the stream towards ``target``; returns the running query."""
+    """Start the stream towards ``target``; returns the running query.
+
+    ``partitions`` sets the state partitions of a new stream: -1 (default)
+    means one per core of the cluster, None keeps the session's setting.
+    """
+    spark = stream.sparkSession
+    if partitions == -1:
+        partitions = cluster_cores(spark)
+    with state_partitions(spark, partitions):
+        return _start(stream, target, mode, trigger, interval, query_name, partition_by)
+
+
+def _start(stream, target, mode, trigger, interval, query_name, partition_by) -> StreamingQuery:
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", target.checkpoint)
     if query_name:
         writer = writer.queryName(query_name)
