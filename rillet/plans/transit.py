@@ -400,7 +400,8 @@ def expected_riders(seed: DataFrame, curve: DataFrame) -> DataFrame:
     into a literal array and exploded onto each station and day type instead
     of being cross-joined.
     """
-    month = F.to_date(F.col("month_beginning"), "MM/dd/yyyy")
+    # Month text as MM/DD/YYYY (one-digit fields accepted); unparsable text sorts first instead of failing.
+    month = F.try_to_timestamp(F.col("month_beginning"), F.lit("M/d/yyyy")).cast("date")
     latest = seed.groupBy("station_id").agg(
         F.max_by(F.struct(*[c for _, c in DAY_TYPE_COLUMNS]), F.struct(month, F.col("monthtotal"))).alias("s")
     )

@@ -236,3 +236,13 @@ def test_time_helpers_use_utc_rules(spark):
     assert r.a - r.b == 2 * 3600 * 1_000_000
     assert r.c is None
     assert (r.h, r.wd) == (23, 0)
+
+
+def test_ridership_seed_month_parsing_is_lenient(spark):
+    seed = spark.createDataFrame(
+        [(1, "1/5/2026", 10.4, 2.5, 3.5, 5), (1, "02/01/2026", 20.5, 2.5, 3.5, 5), (2, "junk", 7.0, 1.0, 1.0, 1)],
+        "station_id int, month_beginning string, avg_weekday_rides double, avg_saturday_rides double, avg_sunday_holiday_rides double, monthtotal int",
+    )
+    curve = spark.createDataFrame([(0, 0.5), (24, 9.0)], "hour int, ridership_ratio double")
+    got = {(r.station_id, r.day_type): r.expected_riders for r in transit.expected_riders(seed, curve).collect()}
+    assert got == {(1, "weekday"): 10, (1, "saturday"): 1, (1, "sunday"): 2, (2, "weekday"): 3, (2, "saturday"): 0, (2, "sunday"): 0}
