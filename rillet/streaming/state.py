@@ -25,14 +25,26 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 
 def running_totals_stream(events: DataFrame, key: str, order: Sequence[str], value: str, ids: Sequence[str]) -> DataFrame:
-    """One row per event: ``key``, ``ids`` and ``running_total`` (sum of non-null values so far)."""
+    """One row per event: ``key``, ``ids`` and ``running_total`` (sum of non-null values so far).
+
+    Timestamp order columns are handed to Python as epoch microseconds, so the
+    order never depends on the session time zone or its daylight-saving gaps.
+    """
     out_schema = f"{key} string, " + ", ".join(f"{c} {events.schema[c].dataType.simpleString()}" for c in ids) + ", running_total bigint"
-    order = list(order)
     ids = list(ids)
+    sort_cols = []
+    for i, c in enumerate(order):
+        if isinstance(events.schema[c].dataType, T.TimestampType):
+            events = events.withColumn(f"__order{i}", F.unix_micros(c))
+            sort_cols.append(f"__order{i}")
+        else:
+            sort_cols.append(c)
+    order = sort_cols
 
     def fold(group_key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         total = int(state.get[0]) if state.exists else 0
@@ -61,8 +73,8 @@ def topk_stream(
 ) -> DataFrame:
     """Current top-k of ``value`` per (key, window) as an array (largest first), in bounded state.
 
-    State is grouped by the key and a salt, ``hash(window_start) mod
-    salt_buckets``: a hot key is split over that many groups, while the
+    State is grouped by the key and a salt, the window's index modulo
+    ``salt_buckets``: a hot key is split over that many groups, while the
     windows of a quiet key share one group, so Python is called far fewer
     times than once per window. Each group keeps, for each of its windows, at
     most k values. Pass ``watermarked=True`` when the stream carries a
@@ -70,7 +82,7 @@ def topk_stream(
     and values arriving for such a window are ignored as too late.
     """
     window_us = int(window_seconds) * 1_000_000
-    out_schema = f"{key} string, {window_start} timestamp, top array<int>"
+    out_schema = f"{key} string, __start_us bigint, top array<int>"
     state_schema = "starts array<bigint>, tops array<array<int>>"
 
     def fold(group_key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -88,7 +100,7 @@ def topk_stream(
                 present = ~np.isnan(numbers)
                 if not present.any():
                     continue
-                starts_us = pdf[window_start].to_numpy(dtype="datetime64[us]")[present].astype("int64")
+                starts_us = pdf["__start_us"].to_numpy(dtype="int64")[present]
                 numbers = numbers[present].astype("int64")
                 order = np.lexsort((-numbers, starts_us))
                 starts_us, numbers = starts_us[order], numbers[order]
@@ -110,13 +122,16 @@ def topk_stream(
             state.update((list(kept), list(kept.values())))
             if watermark_us is not None:
                 state.setTimeoutTimestamp(max(kept) // 1000 + window_us // 1000)
-        rows = [(group_key[0], pd.Timestamp(st, unit="us", tz="UTC"), kept[st]) for st in sorted(changed) if st in kept]
+        rows = [(group_key[0], st, kept[st]) for st in sorted(changed) if st in kept]
         if rows:
-            yield pd.DataFrame(rows, columns=[key, window_start, "top"])
+            yield pd.DataFrame(rows, columns=[key, "__start_us", "top"])
 
-    salted = events.select(key, window_start, value).withColumn("__salt", F.pmod(F.xxhash64(window_start), F.lit(salt_buckets)))
+    # Window starts travel to Python as epoch microseconds, independent of the session time zone.
+    window_index = F.floor(F.unix_micros(window_start) / F.lit(window_us))
+    salted = events.select(key, window_start, F.unix_micros(window_start).alias("__start_us"), value).withColumn("__salt", F.pmod(window_index, F.lit(salt_buckets)))
     timeout = GroupStateTimeout.EventTimeTimeout if watermarked else GroupStateTimeout.NoTimeout
-    return salted.groupBy(key, "__salt").applyInPandasWithState(fold, out_schema, state_schema, "update", timeout)
+    tops = salted.groupBy(key, "__salt").applyInPandasWithState(fold, out_schema, state_schema, "update", timeout)
+    return tops.select(key, F.timestamp_micros("__start_us").alias(window_start), "top")
 
 
 def explode_ranked(tops: DataFrame, keys: Sequence[str], array_col: str = "top") -> DataFrame:

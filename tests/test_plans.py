@@ -73,6 +73,8 @@ def test_answers_do_not_depend_on_session_time_zone(spark):
         lambda: transit.expected_ridership(spark, data),
         lambda: clicks.click_windows(spark, data).selectExpr("offset", "unix_micros(window_start) AS w"),
         lambda: incidents.decode_call_payloads(spark, data).selectExpr("offset", "unix_micros(call_date_time) AS t"),
+        lambda: clicks.top_numbers_per_uri(spark, data).selectExpr("uri", "unix_micros(window_start) AS w", "rank", "number"),
+        lambda: clicks.running_click_totals_stream(spark, data),
     ]
     results = []
     try:
