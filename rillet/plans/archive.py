@@ -213,7 +213,7 @@ SELECT topic, partition, "offset", key, value FROM topic_log WHERE regexp_matche
 
 
 def stream_log_lines(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """One record per line of the text files arriving in ``folder``, with the file it came from.
+    """One record per line of the text files arriving in ``folder``, with the path of the file it came from.
 
     Spark's file source picks up each completed (rotated) file once; a file
     that is still being appended to is not tailed.
@@ -222,4 +222,4 @@ def stream_log_lines(spark: SparkSession, folder: str, max_files_per_trigger: in
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     lines = reader.load(folder)
-    return lines.select(F.col("_metadata.file_name").alias("file"), F.col("value").alias("line"))
+    return lines.select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("line"))

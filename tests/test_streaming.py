@@ -210,7 +210,7 @@ def test_log_lines_stream_emits_each_line_once(spark, scratch):
         f.write("third line\n")
     stream = archive.stream_log_lines(spark, folder, max_files_per_trigger=1)
     runner.run_available(stream, target, "append")
-    got = sorted((r.file, r.line) for r in runner.read_result(spark, target, "append", stream.schema).collect())
+    got = sorted((os.path.basename(r.file), r.line) for r in runner.read_result(spark, target, "append", stream.schema).collect())
     assert got == [("app.log.1", ""), ("app.log.1", "first line"), ("app.log.1", "second line"), ("app.log.2", "third line")]
 
 
