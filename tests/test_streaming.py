@@ -251,3 +251,18 @@ def test_update_result_snapshot_keeps_answers(spark, scratch):
     run()
     got = runner.read_result(spark, target, "update", schema, keys=["uri"])
     assert spark_rows(got) == spark_rows(clicks.uri_totals(distinct_records(src)))
+
+
+def test_keyed_records_share_one_file_per_key_and_round_trip(spark, scratch):
+    from rillet.sources.topics import keyed_json_records, write_record_folder
+
+    clicks_df = read_table(spark, os.path.join(data_root(), "odd"), "web_clicks")
+    records = keyed_json_records(clicks_df, "uri", ["email", "timestamp", "uri", "number"])
+    path = os.path.join(scratch, "records")
+    write_record_folder(records, path, key_partitioned=True)
+    landed = spark.read.parquet(path).withColumn("file", F.input_file_name())
+    files_per_key = landed.groupBy("key").agg(F.countDistinct("file").alias("n"))
+    assert files_per_key.where(F.col("n") > 1).count() == 0
+    assert landed.count() == clicks_df.count()
+    parsed = landed.select(F.from_json(F.col("value").cast("string"), "email string, timestamp string, uri string, number int").alias("v")).select("v.*")
+    assert spark_rows(parsed) == spark_rows(clicks_df.select("email", "timestamp", "uri", "number"))
