@@ -172,10 +172,9 @@ FROM a WINDOW w AS (PARTITION BY train_id ORDER BY "timestamp", partition, "offs
 """
 
 
-def arrivals_by_station_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each arrival routed to a destination named from its station, written one folder per destination."""
-    arrivals = read_table(spark, data_dir, "train_arrivals")
-    routed = arrivals.select(
+def route_arrivals(arrivals: DataFrame) -> DataFrame:
+    """Each arrival with its destination topic, named from its station."""
+    return arrivals.select(
         F.concat(F.lit(ARRIVALS_TOPIC_PREFIX), F.col("station_id").cast("string")).alias("topic"),
         "partition",
         "offset",
@@ -183,8 +182,17 @@ def arrivals_by_station_topic(spark: SparkSession, data_dir: str) -> DataFrame:
         "train_id",
         "direction",
     )
-    path = runner.StreamTarget.fresh(spark, "arrivals-by-station").output
+
+
+def write_routed(routed: DataFrame, path: str) -> None:
+    """Write routed rows into one folder per destination topic."""
     routed.write.mode("errorifexists").partitionBy("topic").parquet(path)
+
+
+def arrivals_by_station_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each arrival routed to a destination named from its station, written one folder per destination."""
+    routed = route_arrivals(read_table(spark, data_dir, "train_arrivals"))
+    write_routed(routed, runner.StreamTarget.fresh(spark, "arrivals-by-station").output)
     return routed
 
 

@@ -266,3 +266,33 @@ def test_keyed_records_share_one_file_per_key_and_round_trip(spark, scratch):
     assert landed.count() == clicks_df.count()
     parsed = landed.select(F.from_json(F.col("value").cast("string"), "email string, timestamp string, uri string, number int").alias("v")).select("v.*")
     assert spark_rows(parsed) == spark_rows(clicks_df.select("email", "timestamp", "uri", "number"))
+
+
+def test_routed_arrivals_land_in_their_station_folder(spark, scratch):
+    from rillet.plans import transit
+
+    arrivals = read_table(spark, os.path.join(data_root(), "odd"), "train_arrivals")
+    path = os.path.join(scratch, "routed")
+    transit.write_routed(transit.route_arrivals(arrivals), path)
+    folders = sorted(n for n in os.listdir(path) if n.startswith("topic="))
+    assert len(folders) == arrivals.select("station_id").distinct().count()
+    for name in folders[:5]:
+        station = int(name.rsplit(".", 1)[-1])
+        rows = spark.read.parquet(os.path.join(path, name))
+        assert rows.where(F.col("station_id") != station).count() == 0
+
+
+def test_retention_removes_whole_expired_days(spark, scratch):
+    import datetime as dt2
+
+    from rillet.plans import archive
+
+    # Made-up records on three days.
+    rows = [(b"k", b"v", "t", 0, i, dt.datetime(2026, 3, d, 12, tzinfo=UTC), 0) for i, d in enumerate([1, 1, 2, 3])]
+    log = spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int")
+    path = os.path.join(scratch, "archive")
+    archive.archive_stream(log).write.partitionBy("topic", "day").parquet(path)
+    deleted = archive.delete_expired_days(spark, path, dt2.date(2026, 3, 2))
+    assert [os.path.basename(p) for p in deleted] == ["day=2026-03-01"]
+    kept = archive.read_archive(spark, path)
+    assert sorted(r.offset for r in kept.collect()) == [2, 3]
