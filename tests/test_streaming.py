@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 from compare import spark_rows
 from conftest import data_root
 from rillet.operators.records import distinct_records
-from rillet.plans import clicks, incidents
+from rillet.plans import archive, clicks, incidents, transit
 from rillet.sources.tables import read_table
+from rillet.sources.topics import keyed_json_records, write_record_folder
 from rillet.streaming import runner
+from rillet.streaming.state import explode_ranked, topk_stream
 
 UTC = dt.timezone.utc
 
@@ -140,8 +142,6 @@ def test_click_purchase_stream_join_emits_unmatched_after_hour(spark, scratch):
 
 
 def test_topk_stream_evicts_closed_windows(spark, scratch):
-    from rillet.streaming.state import explode_ranked, topk_stream
-
     folder = os.path.join(scratch, "nums")
     schema = "uri string, window_start timestamp, number int"
     at = lambda m: dt.datetime(2026, 3, 2, 10, m, tzinfo=UTC)
@@ -181,8 +181,6 @@ def test_call_ingest_restart_lands_each_record_once(spark, scratch):
 
 
 def test_archive_restart_keeps_each_record_once(spark, scratch):
-    from rillet.plans import archive
-
     data = os.path.join(data_root(), "odd")
     log = read_table(spark, data, "topic_log")
     folder = os.path.join(scratch, "log")
@@ -197,8 +195,6 @@ def test_archive_restart_keeps_each_record_once(spark, scratch):
 
 
 def test_log_lines_stream_emits_each_line_once(spark, scratch):
-    from rillet.plans import archive
-
     folder = os.path.join(scratch, "logs")
     os.makedirs(folder)
     # Made-up log lines in two rotated files; the second arrives after the first run.
@@ -254,8 +250,6 @@ def test_update_result_snapshot_keeps_answers(spark, scratch):
 
 
 def test_keyed_records_share_one_file_per_key_and_round_trip(spark, scratch):
-    from rillet.sources.topics import keyed_json_records, write_record_folder
-
     clicks_df = read_table(spark, os.path.join(data_root(), "odd"), "web_clicks")
     records = keyed_json_records(clicks_df, "uri", ["email", "timestamp", "uri", "number"])
     path = os.path.join(scratch, "records")
@@ -269,8 +263,6 @@ def test_keyed_records_share_one_file_per_key_and_round_trip(spark, scratch):
 
 
 def test_routed_arrivals_land_in_their_station_folder(spark, scratch):
-    from rillet.plans import transit
-
     arrivals = read_table(spark, os.path.join(data_root(), "odd"), "train_arrivals")
     path = os.path.join(scratch, "routed")
     transit.write_routed(transit.route_arrivals(arrivals), path)
@@ -283,16 +275,12 @@ def test_routed_arrivals_land_in_their_station_folder(spark, scratch):
 
 
 def test_retention_removes_whole_expired_days(spark, scratch):
-    import datetime as dt2
-
-    from rillet.plans import archive
-
     # Made-up records on three days.
     rows = [(b"k", b"v", "t", 0, i, dt.datetime(2026, 3, d, 12, tzinfo=UTC), 0) for i, d in enumerate([1, 1, 2, 3])]
     log = spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int")
     path = os.path.join(scratch, "archive")
     archive.archive_stream(log).write.partitionBy("topic", "day").parquet(path)
-    deleted = archive.delete_expired_days(spark, path, dt2.date(2026, 3, 2))
+    deleted = archive.delete_expired_days(spark, path, dt.date(2026, 3, 2))
     assert [os.path.basename(p) for p in deleted] == ["day=2026-03-01"]
     kept = archive.read_archive(spark, path)
     assert sorted(r.offset for r in kept.collect()) == [2, 3]
