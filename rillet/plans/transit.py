@@ -218,6 +218,33 @@ FROM a LEFT JOIN n USING (station_id) GROUP BY 1, 2, 3
 """
 
 
+def status_counts(arrivals: DataFrame) -> DataFrame:
+    """Arrivals per train status in hourly tumbling windows of arrival time; batch or stream."""
+    timed = arrivals.withColumn("arrived_at", F.timestamp_millis("timestamp"))
+    w = F.window("arrived_at", "1 hour")
+    out = timed.groupBy(w.alias("w"), "train_status").agg(F.count(F.lit(1)).alias("arrivals"))
+    return out.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "train_status", "arrivals")
+
+
+def hourly_train_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arrivals per train status and hour, kept by a stream over the arrival feed (update mode).
+
+    Redelivered arrivals are dropped in state; late arrivals still count in
+    their own hour, as no watermark is set.
+    """
+    arrivals = distinct_records(stream_table(spark, data_dir, "train_arrivals"))
+    return runner.materialize(spark, status_counts(arrivals), "train-status-hours", "update", keys=["window_start", "train_status"])
+
+
+TRAIN_STATUS_HOURS_SQL = """
+WITH a AS (SELECT DISTINCT ON (partition, "offset") * FROM train_arrivals)
+SELECT time_bucket(INTERVAL 1 HOUR, epoch_ms("timestamp")) AS window_start,
+       time_bucket(INTERVAL 1 HOUR, epoch_ms("timestamp")) + INTERVAL 1 HOUR AS window_end,
+       train_status, count(*)::BIGINT AS arrivals
+FROM a GROUP BY 1, 2, 3
+"""
+
+
 # --- platform occupancy ------------------------------------------------------------
 
 
