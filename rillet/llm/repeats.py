@@ -156,8 +156,11 @@ def _strings_of_crowded(length: int):
 def _marks_of_crowded(passages: DataFrame, length: int) -> DataFrame:
     strings = passages.mapInArrow(_strings_of_crowded(length), "anchor bigint, passage bigint, copied boolean, begin bigint, string bigint")
     repeated = strings.groupBy("anchor", "string").agg(F.sum(F.when(F.col("copied"), 2).otherwise(1)).alias("n")).filter("n > 1")
-    found = strings.join(repeated, ["anchor", "string"])
-    return found.select("anchor", "passage", "begin", (F.col("begin") + length).alias("end"))
+    # Written first, so that both sides of the join are dealt anew and Spark can split a string that very many passages hold.
+    found = strings.join(stored(repeated.select("anchor", "string"), "repeated-strings"), ["anchor", "string"])
+    # Strings that start at consecutive bytes make one mark.
+    runs = found.selectExpr("anchor", "passage", "begin", "begin - row_number() OVER (PARTITION BY anchor, passage ORDER BY begin) AS run")
+    return runs.groupBy("anchor", "passage", "run").agg(F.min("begin").alias("begin"), (F.max("begin") + length).alias("end")).drop("run")
 
 
 def _join_marks(whole_letters: bool):
