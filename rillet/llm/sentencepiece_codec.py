@@ -3,8 +3,8 @@
 The encoding of a text ends with one definite token, and so does that of each of its prefixes. An automaton reports all
 vocabulary pieces that end at each letter; the right one is the only piece that is compatible with the last token before
 it, meaning that their two texts joined are encoded as just these two. The prefix table of last tokens gives the ids
-backwards. No piece holds a space after another letter, so a text falls into words that are encoded one by one, and
-a word that returns is looked up.
+backwards. Where no piece of the vocabulary can reach over the joint between two letters, as between a word and the next
+space, a text falls into parts that are encoded one by one, and a part that returns is looked up.
 """
 
 from __future__ import annotations
@@ -28,10 +28,16 @@ from rillet.sources.tables import read_table
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
 #: Words and piece pairs remembered by a task; beyond that it starts afresh.
-MEMORY = 1_000_000
+MEMORY = 400_000
 
-#: Bytes of text whose distinct words are looked up at once.
-WORD_CHUNK_BYTES = 1 << 23
+
+
+def _short_strings(data: np.ndarray, size: int) -> np.ndarray:
+    """A 22-bit hash of the ``size`` bytes at each place."""
+    value = np.zeros(max(len(data) - size + 1, 0), np.uint32)
+    for k in range(size):
+        value = value << np.uint32(8) | data[k : k + len(value)]
+    return (value * np.uint32(0x9E3779B1)) >> np.uint32(10)
 
 
 class PieceCodec:
@@ -45,8 +51,14 @@ class PieceCodec:
         self.begin, self.end = library.bos_id(), library.eos_id()
         special = [library.is_control(i) or library.is_unknown(i) or library.is_byte(i) for i in range(size)]
         self.pieces = {library.id_to_piece(i): i for i in range(size) if not special[i]}
-        if any(SPACE in piece.lstrip(SPACE) or "\n" in piece for piece in self.pieces):
-            raise ValueError("a piece holds a line break, or a space after another letter, so texts can't be cut into words")
+        # Strings of up to four bytes that stand in pieces, by a hash: pieces of two and three bytes whole, and all parts
+        # of four bytes of longer ones. If none of them lies over a joint, no piece does.
+        self.reaches = np.zeros((5, 1 << 22), bool)
+        for piece in self.pieces:
+            letters = np.frombuffer(piece.replace(SPACE, " ").encode(), np.uint8)
+            width = min(len(letters), 4)
+            if width > 1:
+                self.reaches[width, _short_strings(letters, width)] = True
         self.score = {piece: library.get_score(i) for piece, i in self.pieces.items()}
         self.texts = {i: piece for piece, i in self.pieces.items()}
         self.bytes = {int(library.id_to_piece(i)[3:5], 16): i for i in range(size) if library.is_byte(i)}
@@ -107,8 +119,17 @@ class PieceCodec:
                     return False
                 b = split_b[0]
 
+    def _joints(self, data: np.ndarray) -> np.ndarray:
+        """The bytes before which no piece can reach."""
+        joined = np.zeros(len(data) + 4, bool)  # place i: the joint before byte i
+        for size in (2, 3, 4):
+            found = np.flatnonzero(self.reaches[size, _short_strings(data, size)])
+            for k in range(1, size):
+                joined[found + k] = True
+        return ~joined[: len(data)] & ((data & 0xC0) != 0x80)
+
     def encode_word(self, word: str) -> list[int]:
-        """Ids of a text without inner spaces, from its table of last tokens; -1 stands for a letter that no piece has."""
+        """Ids of a short text, from its table of last tokens; -1 stands for a letter that no piece has."""
         last, length = [-1] * (len(word) + 1), [1] * (len(word) + 1)
         compatible, test = self.compatible, self._compatible
         if len(compatible) > MEMORY:
@@ -144,11 +165,7 @@ class PieceCodec:
         filled = texts.offsets[:-1][np.diff(texts.offsets) > 0]
         data = np.insert(texts.data, filled, 32)
         offsets = texts.offsets + np.searchsorted(filled, texts.offsets)
-        cuts = (data == 32) & np.concatenate(([True], data[:-1] != 32))[: len(data)]
-        # A line break is in no piece and stands alone.
-        breaks = data == 10
-        cuts |= breaks | np.concatenate(([False], breaks[:-1]))[: len(data)]
-        # A text's own leading spaces follow the added one.
+        cuts = self._joints(data)
         cuts[offsets[:-1][np.diff(offsets) > 0]] = True
         starts = np.flatnonzero(cuts)
         bounds = np.append(starts, len(data)).astype(np.int64)
@@ -229,7 +246,7 @@ def encode_texts(docs: DataFrame, model: bytes) -> DataFrame:
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(model)
-        for texts in text_chunks(batches, max_bytes=WORD_CHUNK_BYTES):
+        for texts in text_chunks(batches):
             yield pa.RecordBatch.from_arrays([*texts.rows.columns, pa.array(codec.encode(texts), pa.binary())], names=[*texts.rows.schema.names, "token_ids"])
 
     return docs.mapInArrow(encode, _extended(docs, "token_ids", "binary"))
