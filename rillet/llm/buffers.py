@@ -48,6 +48,7 @@ def text_chunks(batches: Iterable[pa.RecordBatch], column: str = "text", max_byt
             stop = max(start + 1, int(np.searchsorted(ends, before + max_bytes, "right")))
             yield Texts(batch.slice(start, stop - start), column)
             start = stop
+        pa.default_memory_pool().release_unused()  # a worker may wait long for its next task
 
 
 def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -62,7 +63,7 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return starts, ends, np.searchsorted(starts, offsets)
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     def series(base: int) -> np.ndarray:
         out = np.full(n, base, np.uint64)
@@ -83,7 +84,7 @@ class SpanHasher:
     """64-bit hashes of spans of a buffer; equal bytes have equal hashes wherever they stand."""
 
     def __init__(self, data: np.ndarray):
-        size = max(CHUNK_BYTES, 1 << int(len(data)).bit_length())
+        size = (len(data) // CHUNK_BYTES + 1) * CHUNK_BYTES
         powers, self.inverse = _powers(size + 1)
         self.sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers[: len(data)], out=self.sums[1:])

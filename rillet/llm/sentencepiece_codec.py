@@ -192,6 +192,10 @@ class PieceCodec:
         begin, end = np.array([self.begin], "<u4").tobytes(), np.array([self.end], "<u4").tobytes()
         return [begin + ids[a:b] + end for a, b in zip(at.tolist(), at[1:].tolist())]
 
+    def forget(self) -> None:
+        """Drop the remembered parts and pairs, which a waiting worker should not hold."""
+        self.words, self.older_words, self.compatible = {}, {}, {}
+
     def decode(self, packed: bytes) -> str:
         """The text of packed ids; byte pieces that don't form a letter become replacement characters."""
         packed_ids = np.frombuffer(packed, "<u4")
@@ -248,6 +252,7 @@ def encode_texts(docs: DataFrame, model: bytes) -> DataFrame:
         codec = _codec(model)
         for texts in text_chunks(batches):
             yield pa.RecordBatch.from_arrays([*texts.rows.columns, pa.array(codec.encode(texts), pa.binary())], names=[*texts.rows.schema.names, "token_ids"])
+        codec.forget()
 
     return docs.mapInArrow(encode, _extended(docs, "token_ids", "binary"))
 
