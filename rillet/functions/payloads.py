@@ -4,9 +4,9 @@ All decoding uses Spark's own JSON parser (``from_json``, ``json_object_keys``,
 ``get_json_object``), so payloads are parsed inside whole-stage code generation
 on the executors; no per-row Python is involved.
 
-A value counts as a *JSON object* when ``json_object_keys`` can list its keys:
-that is null for null input, invalid or cut-short JSON, and for any JSON that
-is not an object (a string, a number, an array, ``null``).
+A value counts as a *JSON object* when it is one complete object and nothing else:
+null input, invalid or cut-short JSON, several values in a row and any JSON that
+is not an object (a string, a number, an array, ``null``) do not count.
 """
 
 from __future__ import annotations
@@ -27,19 +27,22 @@ def utf8_text(c: str | Column) -> Column:
     return _col(c).cast("string")
 
 
-def payload_keys(text: str | Column) -> Column:
-    """Top-level keys of a JSON object in document order, or null for non-objects."""
-    return F.json_object_keys(_col(text))
-
-
 def is_json_object(text: str | Column) -> Column:
-    """True when the text is a complete JSON object; false otherwise (never null).
+    """True when the text is exactly one JSON object; false otherwise (never null).
 
-    The parser lists the keys of a leading object even when other text follows
-    it, so the text must also end with the object's closing brace.
+    Spark's parser stops at the end of the first value. Here the text is parsed as the value of a field with another field
+    behind it, which is only read if nothing but that one value stands before it.
     """
     t = _col(text)
-    return F.coalesce(payload_keys(t).isNotNull() & t.rlike(r"\}\s*$"), F.lit(False))
+    framed = F.concat(F.lit('{"value":'), t, F.lit(',"nothing follows the value":true}'))
+    parsed = F.from_json(framed, "value string, `nothing follows the value` boolean", {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    return F.coalesce(t.rlike(r"^\s*\{") & parsed["nothing follows the value"], F.lit(False))
+
+
+def payload_keys(text: str | Column) -> Column:
+    """Distinct top-level keys of a JSON object in document order, or null for non-objects."""
+    t = _col(text)
+    return F.when(is_json_object(t), F.array_distinct(F.json_object_keys(t)))
 
 
 def decode_object(text: str | Column, schema: T.StructType) -> Column:
@@ -126,3 +129,9 @@ def to_json_keep_nulls(struct_col: Column, time_zone: str = "UTC") -> Column:
         struct_col,
         {"ignoreNullFields": "false", "timeZone": time_zone, "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"},
     )
+
+
+def is_json_string_field(text: str | Column, name: str) -> Column:
+    """True when the field of a JSON object is a string, not a number, a boolean or an object written as one."""
+    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(_col(text)), f"$.{name}", "variant"))
+    return F.coalesce(kind == "STRING", F.lit(False))

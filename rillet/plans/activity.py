@@ -14,7 +14,7 @@ never lands in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -365,17 +365,36 @@ SELECT DISTINCT page FROM user_activity
 # --- file formats -------------------------------------------------------------
 
 CSV_NULL_MARKER = "\\N"
+#: Keeps outer spaces, and doubles quotes inside values.
+CSV_FORMAT = {"header": True, "nullValue": CSV_NULL_MARKER, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "quote": '"', "escape": '"'}
+
+
+def _each_text(df: DataFrame, change) -> DataFrame:
+    return df.select(*[change(F.col(f"`{f.name}`")).alias(f.name) if isinstance(f.dataType, T.StringType) else F.col(f"`{f.name}`") for f in df.schema])
+
+
+def _escape_text(value: Column) -> Column:
+    """Backslashes doubled and line breaks as ``\\n`` and ``\\r``, so that a row is one line and no value reads as the null marker."""
+    value = F.replace(value, F.lit("\\"), F.lit("\\\\"))
+    return F.replace(F.replace(value, F.lit("\n"), F.lit("\\n")), F.lit("\r"), F.lit("\\r"))
+
+
+def _unescape_text(value: Column) -> Column:
+    """The inverse: pairs of backslashes are set apart first, as the letter behind one may be an ``n`` of the text."""
+    parts = F.split(value, r"\\\\", -1)
+    plain = F.transform(parts, lambda part: F.replace(F.replace(part, F.lit("\\n"), F.lit("\n")), F.lit("\\r"), F.lit("\r")))
+    return F.when(value.isNotNull(), F.array_join(plain, "\\"))
 
 
 def json_lines_to_csv(spark: SparkSession, json_path: str, csv_path: str, schema: T.StructType = ACTIVITY_SCHEMA) -> DataFrame:
     """Read JSON lines with a declared schema, write CSV with a header, read it back.
 
-    Nulls are written as an explicit marker so that an empty string survives
-    the round trip as '' and is never confused with null.
+    Every value survives the round trip: nulls are written as a marker, so an empty string stays one, and backslashes
+    and line breaks are escaped, so files can be split between tasks at any line.
     """
     rows = spark.read.schema(schema).json(json_path)
-    rows.write.mode("errorifexists").option("header", True).option("nullValue", CSV_NULL_MARKER).csv(csv_path)
-    return spark.read.schema(schema).option("header", True).option("nullValue", CSV_NULL_MARKER).csv(csv_path)
+    _each_text(rows, _escape_text).write.mode("errorifexists").options(**CSV_FORMAT).csv(csv_path)
+    return _each_text(spark.read.schema(schema).options(**CSV_FORMAT).csv(csv_path), _unescape_text)
 
 
 ACTIVITY_ROWS_SQL = """

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rillet.functions.timefmt import utc_date_of_timestamp
-from rillet.operators.joins import sized_broadcast
 from rillet.operators.records import TOPIC_IDENTITY, distinct_records
 from rillet.operators.tables import compact_log
 from rillet.sources.tables import read_table, stream_table
@@ -161,13 +160,12 @@ def replay_from(log: DataFrame, start_offsets: DataFrame) -> DataFrame:
     """Records at or after the start offset of their (topic, partition).
 
     ``start_offsets`` has one row per partition (topic, partition,
-    start_offset), so it is broadcast after a size check; the offset filter
-    then runs next to the scan.
+    start_offset), which Spark broadcasts, so the offset filter runs next to the scan and only
+    replayed records are shuffled to drop copies.
     """
-    starts = sized_broadcast(start_offsets.select("topic", "partition", "start_offset"))
-    records = distinct_records(log, TOPIC_IDENTITY)
-    replayed = records.join(starts, ["topic", "partition"], "inner").where(F.col("offset") >= F.col("start_offset"))
-    return replayed.select("topic", "partition", "offset", "key", "value")
+    starts = start_offsets.select("topic", "partition", "start_offset")
+    replayed = log.join(starts, ["topic", "partition"], "inner").where(F.col("offset") >= F.col("start_offset"))
+    return distinct_records(replayed, TOPIC_IDENTITY).select("topic", "partition", "offset", "key", "value")
 
 
 def topic_partition_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from rillet.functions.payloads import decode_object, is_json_object, utf8_text
 from rillet.functions.text import first_true_label, readable_status, slug, truncated_number_label
-from rillet.operators.joins import keep_known_keys, sized_broadcast
+from rillet.operators.joins import keep_known_keys
 from rillet.operators.records import distinct_records
 from rillet.operators.sequences import millis_slice, previous_in_order
 from rillet.sources.tables import read_table, stream_table
@@ -206,7 +206,7 @@ def arrivals_per_station_line(spark: SparkSession, data_dir: str) -> DataFrame:
     arrivals = _arrivals(spark, data_dir)
     counts = arrivals.groupBy("station_id", "line").agg(F.count(F.lit(1)).alias("arrivals"), F.count_distinct("train_id").alias("trains"))
     names = _stops(spark, data_dir).groupBy("station_id").agg(F.max_by("station_name", "stop_id").alias("station_name"))
-    joined = counts.join(sized_broadcast(names), "station_id", "left")
+    joined = counts.join(names, "station_id", "left")
     return joined.select("station_id", "line", "station_name", "arrivals", "trains")
 
 
@@ -294,13 +294,13 @@ def occupancy(arrivals: DataFrame, stops: DataFrame) -> DataFrame:
 def platform_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which train is at each platform after folding all arrivals, kept as a queryable table.
 
-    The arrival feed is read as a stream; redelivered arrivals are dropped in
-    state, each arrival becomes a clear and a set step, and the latest step per
+    The arrival feed is read as a stream; each arrival becomes a clear and a set step (a redelivered
+    one repeats its steps, which changes nothing), and the latest step per
     platform is kept by an update-mode aggregate, so the table can be read
     while arrivals keep coming.
     """
     stops = _stops(spark, data_dir)
-    arrivals = distinct_records(stream_table(spark, data_dir, "train_arrivals"))
+    arrivals = stream_table(spark, data_dir, "train_arrivals")
     steps = platform_steps(keep_known_keys(arrivals, stops, "station_id"))
     table = runner.materialize(spark, fold_platforms(steps), "platform-occupancy", "update", keys=["line", "station_id", "direction"])
     return keep_known_keys(table, stops, "station_id")

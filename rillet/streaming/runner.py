@@ -33,6 +33,8 @@ from rillet.session import scratch_path
 EPOCH = "epoch"
 SNAPSHOTS = "snapshots"
 SNAPSHOT = "snapshot"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 @dataclass(frozen=True)
@@ -61,12 +63,22 @@ def state_partitions(spark: SparkSession, partitions: int | None) -> Iterator[No
     if not partitions:
         yield
         return
-    before = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(int(partitions)))
+    with session_setting(spark, "spark.sql.shuffle.partitions", str(int(partitions))):
+        yield
+
+
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """A session setting that holds inside the block only."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set("spark.sql.shuffle.partitions", before)
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
 
 
 def cluster_cores(spark: SparkSession) -> int:
@@ -92,7 +104,8 @@ def start(
     spark = stream.sparkSession
     if partitions == -1:
         partitions = cluster_cores(spark)
-    with state_partitions(spark, partitions):
+    # State lives on disk, whatever session the caller has built.
+    with state_partitions(spark, partitions), session_setting(spark, STATE_STORE, ROCKSDB):
         return _start(stream, target, mode, trigger, interval, query_name, partition_by)
 
 

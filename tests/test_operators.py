@@ -9,6 +9,7 @@ import pytest
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rillet.functions import payloads
 from rillet.functions.text import label_from_position, padded_id, readable_status, slug, truncated_number_label
@@ -20,6 +21,7 @@ from rillet.operators.sequences import count_at_or_after, millis_slice, previous
 from rillet.operators.tables import compact_log, filter_table, latest_by_key
 from rillet.operators.windows import assign_window, topk_values, windowed_agg
 from rillet.plans import clicks, transit
+from rillet.plans.activity import json_lines_to_csv
 
 UTC = dt.timezone.utc
 
@@ -245,3 +247,33 @@ def test_ridership_seed_month_parsing_is_lenient(spark):
     curve = spark.createDataFrame([(0, 0.5), (24, 9.0)], "hour int, ridership_ratio double")
     got = {(r.station_id, r.day_type): r.expected_riders for r in transit.expected_riders(seed, curve).collect()}
     assert got == {(1, "weekday"): 10, (1, "saturday"): 1, (1, "sunday"): 2, (2, "weekday"): 3, (2, "saturday"): 0, (2, "sunday"): 0}
+
+
+def test_only_one_whole_json_object_counts(spark):
+    # Made-up payloads: broken in ways that lenient parsers accept.
+    texts = ["{'a':1}", '{"a":1}x}', '{"a":1} {"b":2}', '{"a":1}xyz', '{"a":{"b":[1]}} ', '{"a":1,"a":2}', "{}", "[1]", '{"a":1']
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string").orderBy("i")
+    assert [r[0] for r in rows.select(payloads.is_json_object("t")).collect()] == [False, False, False, False, True, True, True, False, False]
+    assert rows.select(payloads.payload_keys("t")).collect()[5][0] == ["a"]
+    ids = spark.createDataFrame([('{"crime_id":"7"}',), ('{"crime_id":7}',), ('{"crime_id":null}',), ("{}",)], "t string")
+    assert [r[0] for r in ids.select(payloads.is_json_string_field("t", "crime_id")).collect()] == [True, False, False, False]
+
+
+def test_only_full_iso_dates_are_times(spark):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        rows = spark.createDataFrame([("23:57",), ("2018-12-31",), ("2018-12-31 10:00",), ("2018",)], "t string")
+        got = [r[0] for r in rows.select(F.unix_seconds(parse_iso_utc("t"))).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == [None, 1546214400, 1546250400, None]
+
+
+def test_csv_round_trip_keeps_every_value(spark, scratch):
+    # Made-up texts that CSV files often lose.
+    texts = ["  ", " lead", "trail ", "\\N", "\\", "\\\\n", "a\nb", "a\r\nb\n", 'q"uo"te', '"', "", None, "a,b", "\\n"]
+    schema = T.StructType([T.StructField("i", T.IntegerType()), T.StructField("t", T.StringType())])
+    spark.createDataFrame(list(enumerate(texts)), schema).write.json(f"{scratch}/json")
+    got = json_lines_to_csv(spark, f"{scratch}/json", f"{scratch}/csv", schema)
+    assert [r.t for r in got.orderBy("i").collect()] == texts

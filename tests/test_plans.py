@@ -7,7 +7,7 @@ import os
 import pytest
 
 from compare import spark_rows
-from conftest import data_root
+from compare import data_root
 from rillet.plans import activity, archive, clicks, incidents, pages, transit
 
 BATCH_QUERIES = [

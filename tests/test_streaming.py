@@ -10,7 +10,7 @@ import os
 from pyspark.sql import functions as F
 
 from compare import spark_rows
-from conftest import data_root
+from compare import data_root
 from rillet.operators.records import distinct_records
 from rillet.plans import archive, clicks, incidents, transit
 from rillet.sources.tables import read_table
@@ -72,18 +72,22 @@ def test_late_calls_behind_watermark_are_dropped(spark, scratch):
     late call arrives two batches after the call that moved the watermark.
     """
     folder = os.path.join(scratch, "calls")
-    schema = "crime_id string, disposition string, call_date_time timestamp"
+    schema = "partition int, offset bigint, crime_id string, disposition string, call_date_time timestamp"
     files = [
-        [("1", "A", dt.datetime(2026, 3, 2, 10, 0, tzinfo=UTC)), ("2", "A", dt.datetime(2026, 3, 2, 12, 0, tzinfo=UTC))],
-        [("3", "A", dt.datetime(2026, 3, 2, 11, 30, tzinfo=UTC))],
-        [("4", "A", dt.datetime(2026, 3, 2, 9, 30, tzinfo=UTC)), ("5", "A", dt.datetime(2026, 3, 2, 11, 45, tzinfo=UTC))],
+        [(0, 1, "1", "A", dt.datetime(2026, 3, 2, 10, 0, tzinfo=UTC)), (0, 2, "2", "A", dt.datetime(2026, 3, 2, 12, 0, tzinfo=UTC))],
+        [(0, 3, "3", "A", dt.datetime(2026, 3, 2, 11, 30, tzinfo=UTC))],
+        [(0, 4, "4", "A", dt.datetime(2026, 3, 2, 9, 30, tzinfo=UTC)), (0, 5, "5", "A", dt.datetime(2026, 3, 2, 11, 45, tzinfo=UTC)), (0, 6, "6", "A", dt.datetime(2026, 3, 2, 10, 50, tzinfo=UTC))],
+        # Its hour is still open, but the call itself is more than an hour behind 12:31.
+        [(0, 7, "7", "A", dt.datetime(2026, 3, 2, 12, 31, tzinfo=UTC))],
+        [(0, 8, "8", "A", dt.datetime(2026, 3, 2, 12, 10, tzinfo=UTC))],
+        [(0, 9, "9", "A", dt.datetime(2026, 3, 2, 11, 5, tzinfo=UTC))],
     ]
     for rows in files:
         spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(folder)
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(folder)
     table = runner.materialize(spark, incidents.late_call_counts(stream, 3600), "late-calls", "update", keys=["window_start"])
     counts = {r.window_start.hour: r.call_count for r in table.collect()}
-    assert counts == {10: 1, 11: 2, 12: 1}
+    assert counts == {10: 1, 11: 2, 12: 3}
 
 
 def test_sample_size_within_bounds(spark):

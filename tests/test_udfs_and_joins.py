@@ -55,3 +55,11 @@ def test_skew_salted_join_equals_plain_join(spark):
     plain = left.join(right, "user", "inner")
     assert sorted(map(tuple, salted.select("user", "lid", "rid").collect())) == sorted(map(tuple, plain.select("user", "lid", "rid").collect()))
     assert salted.count() == 60 * 3 + 1
+
+
+def test_salted_join_copies_rows_only_across_the_other_side(spark):
+    for lefts, rights in ((1, 300), (300, 1), (60, 50)):
+        left = spark.range(lefts).selectExpr("'hot' AS user", "id AS lid")
+        right = spark.range(rights).selectExpr("'hot' AS user", "id AS rid")
+        joined = skew_salted_join(left, right, "user", pairs_per_task=100)
+        assert joined.count() == joined.distinct().count() == lefts * rights
