@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from rillet.llm.buffers import text_chunks
 from rillet.llm.shape import CLASSES, Shape
+from rillet.llm.stored import stored
 from rillet.sources.tables import read_table
 
 MIN_WORDS = 50
@@ -54,7 +55,9 @@ def _histograms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def language_references(docs: DataFrame) -> dict[str, tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """For each language: shares of the character classes, hash buckets of its common words, and their shares (the rest last)."""
-    counts = docs.select(F.col("lang").cast("string"), "text").mapInArrow(_histograms, "lang string, bin bigint, n bigint").groupBy("lang", "bin").agg(F.sum("n").alias("n"))
+    histograms = docs.select(F.col("lang").cast("string"), "text").mapInArrow(_histograms, "lang string, bin bigint, n bigint")
+    # Written, as it is read several times and should take one pass over the texts.
+    counts = stored(histograms.groupBy("lang", "bin").agg(F.sum("n").alias("n")), "language-histograms")
     counts = counts.unionByName(counts.groupBy("bin").agg(F.sum("n").alias("n")).withColumn("lang", F.lit("\0all")))
     size = counts.groupBy("lang").agg(F.sum(F.when(F.col("bin") >= 0, F.col("n"))).alias("words"))
     least = MIN_LANGUAGE_SHARE * (size.filter(F.col("lang") == "\0all").agg(F.max("words")).first()[0] or 1)
