@@ -5,8 +5,8 @@ topic, partition, offset, timestamp. A record is one distinct (topic,
 partition, offset); redelivered copies are collapsed first.
 
 ``archive_topics`` keeps such an archive up to date from a stream, partitioned
-by topic and UTC day, exactly once across restarts. Retention then deletes
-whole day folders rather than rewriting rows.
+by topic and UTC day, exactly once across restarts. Retention reads only the
+day folders that it keeps and names the expired ones, which no job here deletes.
 """
 
 from __future__ import annotations
@@ -110,44 +110,33 @@ FROM topic_log
 """
 
 
-def delete_expired_days(spark: SparkSession, archive_path: str, oldest_kept_day: dt.date) -> list[str]:
-    """Delete day folders older than ``oldest_kept_day`` in an archive this job wrote.
-
-    Whole ``day=...`` folders go at once, as retention works by partition, not
-    by row. Returns the deleted paths.
-    """
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(archive_path)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    deleted = []
-    for topic_dir in fs.listStatus(root):
-        if not topic_dir.isDirectory() or not topic_dir.getPath().getName().startswith("topic="):
-            continue
-        for day_dir in fs.listStatus(topic_dir.getPath()):
-            name = day_dir.getPath().getName()
-            if day_dir.isDirectory() and name.startswith("day=") and dt.date.fromisoformat(name[4:]) < oldest_kept_day:
-                fs.delete(day_dir.getPath(), True)
-                deleted.append(day_dir.getPath().toString())
-    return deleted
+def expired_days(spark: SparkSession, archive_path: str, oldest_kept_day: dt.date) -> list[str]:
+    """The day folders of an archive that lie before ``oldest_kept_day``, for whoever cleans up the storage."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{archive_path}/topic=*/day=*")
+    days = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    paths = [status.getPath() for status in days]
+    return [path.toString() for path in paths if path.getName() < f"day={oldest_kept_day.isoformat()}"]
 
 
-def retain_recent_log(spark: SparkSession, data_dir: str, retention_hours: int = 168) -> DataFrame:
+def recent_records(records: DataFrame, retention_hours: int = 168) -> DataFrame:
     """Records no older than the retention period before the newest record.
 
-    The log is archived by day; day folders entirely before the cut-off are
-    deleted, and the one day that straddles the cut-off is filtered by row
-    when read.
+    If the records have the ``day`` of an archive, whole expired days are not read at all.
     """
-    newest_us = _log(spark, data_dir).agg(F.unix_micros(F.max("timestamp"))).first()[0]
-    target = runner.StreamTarget.fresh(spark, "retained-log")
-    archive_stream(_log(spark, data_dir)).write.partitionBy("topic", "day").parquet(target.output)
+    newest_us = records.agg(F.unix_micros(F.max("timestamp"))).first()[0]
     if newest_us is None:
-        return read_archive(spark, target.output).select("topic", "partition", "offset", "timestamp")
+        return records
     cutoff_us = newest_us - retention_hours * 3_600_000_000
-    cutoff_day = dt.datetime.fromtimestamp(cutoff_us / 1_000_000, tz=dt.timezone.utc).date()
-    delete_expired_days(spark, target.output, cutoff_day)
-    kept = read_archive(spark, target.output).where(F.col("timestamp") >= F.timestamp_micros(F.lit(cutoff_us)))
-    return kept.select("topic", "partition", "offset", "timestamp")
+    kept = records.where(F.col("timestamp") >= F.timestamp_micros(F.lit(cutoff_us)))
+    if "day" in records.columns:
+        kept = kept.where(F.col("day") >= F.lit(dt.datetime.fromtimestamp(cutoff_us / 1_000_000, tz=dt.timezone.utc).date()))
+    return kept
+
+
+def retain_recent_log(spark: SparkSession, data_dir: str, retention_hours: int = 168) -> DataFrame:
+    """The log's records that are still within the retention period; expired rows go before copies are looked for."""
+    identity = _log(spark, data_dir).select("topic", "partition", "offset", "timestamp")
+    return distinct_records(recent_records(identity, retention_hours), TOPIC_IDENTITY)
 
 
 RETAINED_LOG_SQL = """

@@ -6,18 +6,22 @@ Three ways to materialize, by output mode:
   ``_spark_metadata`` in the output make every row appear exactly once, also
   after a stop and restart.
 * ``complete`` - each micro-batch (epoch) writes the whole result table into
-  its own ``epoch=N`` folder with ``foreachBatch``. A retried epoch overwrites
-  its own folder, so retries are idempotent; readers take the newest epoch.
+  its own ``epoch=N`` folder with ``foreachBatch``; readers take the newest epoch.
 * ``update``   - each epoch writes only the keys it changed into ``epoch=N``;
   readers take, per key, the row of the newest epoch. This is how a keyed
   aggregate stays queryable while the stream runs.
 
+Epochs are written once: every attempt gets a folder of its own, readers see only
+finished attempts, and a retry of a finished epoch writes nothing. So no file is
+ever overwritten, and a reader never meets half an epoch.
+
 ``trigger='available_now'`` processes what is there (in several batches when
 the source caps batch size) and stops; ``processing_time`` runs on an interval.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -33,6 +37,7 @@ from rillet.session import scratch_path
 EPOCH = "epoch"
 SNAPSHOTS = "snapshots"
 SNAPSHOT = "snapshot"
+ATTEMPT = "attempt"
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -121,7 +126,7 @@ def _start(stream, target, mode, trigger, interval, query_name, partition_by) ->
         output = target.output
 
         def write_epoch(batch: DataFrame, epoch_id: int) -> None:
-            batch.write.mode("overwrite").parquet(f"{output}/{EPOCH}={epoch_id}")
+            write_once(batch, output, EPOCH, epoch_id)
 
         writer = writer.foreachBatch(write_epoch)
     if trigger == "available_now":
@@ -148,26 +153,24 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
-def _numbered_folders(spark: SparkSession, output: str, prefix: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(output)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    found = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(f"{prefix}="):
-            found.append(int(name.split("=", 1)[1]))
-    return sorted(found)
-
+def finished_writes(spark: SparkSession, output: str, prefix: str = EPOCH) -> dict[int, str]:
+    """Number and folder of every finished ``prefix=N`` below ``output``, in order of number.
 
-def _epochs(spark: SparkSession, output: str) -> list[int]:
-    return _numbered_folders(spark, output, EPOCH)
+    Spark marks a finished write with a ``_SUCCESS`` file, so one listing finds them all.
+    """
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{output}/{prefix}=*/{ATTEMPT}=*/_SUCCESS")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    folders = {}
+    for status in found:
+        attempt = status.getPath().getParent()
+        folders.setdefault(int(attempt.getParent().getName().split("=", 1)[1]), attempt.toString())
+    return dict(sorted(folders.items()))
 
 
-def _snapshots(spark: SparkSession, output: str) -> list[int]:
-    return _numbered_folders(spark, f"{output}/{SNAPSHOTS}", SNAPSHOT)
+def write_once(df: DataFrame, output: str, prefix: str, number: int) -> None:
+    """Write ``df`` as ``prefix=number`` below ``output``, unless an earlier attempt finished that."""
+    if number not in finished_writes(df.sparkSession, output, prefix):
+        df.write.parquet(f"{output}/{prefix}={number}/{ATTEMPT}={uuid.uuid4().hex}")
 
 
 def read_result(spark: SparkSession, target: StreamTarget, mode: str, schema, keys: Sequence[str] = ()) -> DataFrame:
@@ -176,20 +179,22 @@ def read_result(spark: SparkSession, target: StreamTarget, mode: str, schema, ke
         if not path_exists(spark, target.output):
             return spark.createDataFrame([], schema)
         return spark.read.schema(schema).parquet(target.output).select(*schema.fieldNames())
-    epochs = _epochs(spark, target.output)
+    epochs = finished_writes(spark, target.output)
     if not epochs:
         return spark.createDataFrame([], schema)
+    newest = max(epochs)
     if mode == "complete":
-        return spark.read.schema(schema).parquet(f"{target.output}/{EPOCH}={epochs[-1]}")
+        return spark.read.schema(schema).parquet(epochs[newest])
     values = [f.name for f in schema.fields if f.name not in keys]
-    snapshots = _snapshots(spark, target.output)
-    has_changes = not snapshots or epochs[-1] > snapshots[-1]
+    snapshots = finished_writes(spark, f"{target.output}/{SNAPSHOTS}", SNAPSHOT)
+    covered = max(snapshots, default=-1)
     parts = []
     if snapshots:
-        base = spark.read.schema(schema).parquet(f"{target.output}/{SNAPSHOTS}/{SNAPSHOT}={snapshots[-1]}").withColumn(EPOCH, F.lit(snapshots[-1]).cast("long"))
-        parts.append(base.select(*schema.fieldNames(), EPOCH))
-    if has_changes:
-        parts.append(_with_epoch_column(spark, target.output, epochs, snapshots, schema).select(*schema.fieldNames(), F.col(EPOCH).cast("long").alias(EPOCH)))
+        parts.append(spark.read.schema(schema).parquet(snapshots[covered]).withColumn(EPOCH, F.lit(covered).cast("long")))
+    if newest > covered:
+        with_epoch = T.StructType(schema.fields + [T.StructField(EPOCH, T.LongType())])
+        changes = spark.read.schema(with_epoch).option("basePath", target.output).parquet(*[path for epoch, path in epochs.items() if epoch > covered])
+        parts.append(changes.select(*schema.fieldNames(), EPOCH))
     merged = parts[0]
     for p in parts[1:]:
         merged = merged.unionByName(p)
@@ -197,13 +202,6 @@ def read_result(spark: SparkSession, target: StreamTarget, mode: str, schema, ke
     return table.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def _with_epoch_column(spark: SparkSession, output: str, epochs: list[int], snapshots: list[int], schema) -> DataFrame:
-    """Epoch folders after the newest snapshot, read with their epoch number as a column."""
-    after = [e for e in epochs if not snapshots or e > snapshots[-1]]
-    with_epoch = T.StructType(schema.fields + [T.StructField(EPOCH, T.LongType())])
-    return spark.read.schema(with_epoch).option("basePath", output).parquet(*[f"{output}/{EPOCH}={e}" for e in after])
-
-
 def snapshot_result(spark: SparkSession, target: StreamTarget, schema, keys: Sequence[str]) -> int | None:
     """Rewrite the current table of an update-mode result as one snapshot folder.
 
@@ -212,12 +210,10 @@ def snapshot_result(spark: SparkSession, target: StreamTarget, schema, keys: Seq
     table plus recent changes. Returns the epoch the snapshot covers. Older
     folders are left in place; removing them is a storage housekeeping step.
     """
-    epochs = _epochs(spark, target.output)
-    if not epochs:
-        return None
-    table = read_result(spark, target, "update", schema, keys)
-    table.write.mode("overwrite").parquet(f"{target.output}/{SNAPSHOTS}/{SNAPSHOT}={epochs[-1]}")
-    return epochs[-1]
+    newest = max(finished_writes(spark, target.output), default=None)
+    if newest is not None:
+        write_once(read_result(spark, target, "update", schema, keys), f"{target.output}/{SNAPSHOTS}", SNAPSHOT, newest)
+    return newest
 
 
 def materialize(spark: SparkSession, stream: DataFrame, label: str, mode: str, keys: Sequence[str] = (), **kwargs) -> DataFrame:

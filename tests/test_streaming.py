@@ -278,13 +278,22 @@ def test_routed_arrivals_land_in_their_station_folder(spark, scratch):
         assert rows.where(F.col("station_id") != station).count() == 0
 
 
-def test_retention_removes_whole_expired_days(spark, scratch):
+def test_retention_leaves_out_whole_expired_days(spark, scratch):
     # Made-up records on three days.
     rows = [(b"k", b"v", "t", 0, i, dt.datetime(2026, 3, d, 12, tzinfo=UTC), 0) for i, d in enumerate([1, 1, 2, 3])]
     log = spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int")
     path = os.path.join(scratch, "archive")
     archive.archive_stream(log).write.partitionBy("topic", "day").parquet(path)
-    deleted = archive.delete_expired_days(spark, path, dt.date(2026, 3, 2))
-    assert [os.path.basename(p) for p in deleted] == ["day=2026-03-01"]
-    kept = archive.read_archive(spark, path)
+    assert [os.path.basename(p) for p in archive.expired_days(spark, path, dt.date(2026, 3, 2))] == ["day=2026-03-01"]
+    kept = archive.recent_records(archive.read_archive(spark, path), 24)
     assert sorted(r.offset for r in kept.collect()) == [2, 3]
+    assert "day#" in kept._jdf.queryExecution().executedPlan().toString().split("PartitionFilters: [")[1].split("]")[0]
+    assert len(spark.read.parquet(path).select("day").distinct().collect()) == 3
+
+
+def test_epochs_are_written_once_and_read_when_finished(spark, scratch):
+    for rows in (3, 5):  # the second stands for a retry
+        runner.write_once(spark.range(rows), scratch, "epoch", 0)
+    spark.range(7).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{scratch}/epoch=1/attempt=a")
+    written = runner.finished_writes(spark, scratch)
+    assert list(written) == [0] and spark.read.parquet(written[0]).count() == 3
