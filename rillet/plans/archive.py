@@ -5,8 +5,8 @@ topic, partition, offset, timestamp. A record is one distinct (topic,
 partition, offset); redelivered copies are collapsed first.
 
 ``archive_topics`` keeps such an archive up to date from a stream, partitioned
-by topic and UTC day, exactly once across restarts. Retention reads only the
-day folders that it keeps and names the expired ones, which no job here deletes.
+by topic and UTC day, exactly once across restarts. Retention works by whole day
+folders; jobs delete only those of tables that they wrote themselves.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from rillet.functions.timefmt import utc_date_of_timestamp
 from rillet.operators.records import TOPIC_IDENTITY, distinct_records
 from rillet.operators.tables import compact_log
+from rillet.session import scratch_path
 from rillet.sources.tables import read_table, stream_table
 from rillet.streaming import runner
 
@@ -97,9 +98,9 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(ARCHIVE_SCHEMA).parquet(path).select(*ARCHIVE_SCHEMA.fieldNames())
 
 
-def archive_topics(spark: SparkSession, data_dir: str, files_per_trigger: int = 1) -> DataFrame:
+def archive_topics(spark: SparkSession, data_dir: str, files_per_trigger: int = 1, target: runner.StreamTarget | None = None) -> DataFrame:
     """Archive all topics from their first record into day- and topic-partitioned Parquet."""
-    target = runner.StreamTarget.fresh(spark, "topic-archive")
+    target = target or runner.StreamTarget.fresh(spark, "topic-archive")
     run_archive(spark, stream_table(spark, data_dir, "topic_log", max_files_per_trigger=files_per_trigger), target)
     return read_archive(spark, target.output)
 
@@ -134,9 +135,22 @@ def recent_records(records: DataFrame, retention_hours: int = 168) -> DataFrame:
 
 
 def retain_recent_log(spark: SparkSession, data_dir: str, retention_hours: int = 168) -> DataFrame:
-    """The log's records that are still within the retention period; expired rows go before copies are looked for."""
-    identity = _log(spark, data_dir).select("topic", "partition", "offset", "timestamp")
-    return distinct_records(recent_records(identity, retention_hours), TOPIC_IDENTITY)
+    """Where the records stand that are still within the retention period.
+
+    The records' identities, not their payloads, are laid out by topic and day in a table of this job's own. Its expired
+    day folders are deleted whole, and the day that straddles the cut-off is filtered by row when read.
+    """
+    table = scratch_path(spark, "retained-log")
+    identity = _log(spark, data_dir).select("topic", "partition", "offset", "timestamp", utc_date_of_timestamp("timestamp").alias("day"))
+    identity.write.partitionBy("topic", "day").parquet(table)
+    schema = T.StructType([field for field in ARCHIVE_SCHEMA if field.name in identity.columns])
+    kept = recent_records(spark.read.schema(schema).parquet(table), retention_hours)
+    oldest = kept.agg(F.min("day")).first()[0]
+    if oldest is not None:
+        hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+        for folder in map(hadoop.Path, expired_days(spark, table, oldest)):
+            folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+    return distinct_records(kept, TOPIC_IDENTITY).select("topic", "partition", "offset", "timestamp")
 
 
 RETAINED_LOG_SQL = """

@@ -97,14 +97,14 @@ def threshold_clicks(clicks: DataFrame, minimum: int = 100) -> DataFrame:
     return clicks.where(F.col("number") >= minimum).select(*CLICK_COLUMNS)
 
 
-def clicks_over_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+def clicks_over_threshold(spark: SparkSession, data_dir: str, target: runner.StreamTarget | None = None) -> DataFrame:
     """The derived stream of clicks with number >= 100, kept in a Parquet folder.
 
     Runs the click table as a stream into an append-mode Parquet sink with a
     checkpoint, so a later run picks up only new files and never repeats rows.
     """
     stream = threshold_clicks(stream_table(spark, data_dir, "web_clicks"))
-    return runner.materialize(spark, stream, "clicks-over-threshold", "append")
+    return runner.materialize(spark, stream, "clicks-over-threshold", "append", target=target)
 
 
 CLICKS_OVER_THRESHOLD_SQL = """
@@ -250,14 +250,14 @@ def uri_totals(clicks: DataFrame) -> DataFrame:
     )
 
 
-def uri_number_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def uri_number_totals(spark: SparkSession, data_dir: str, target: runner.StreamTarget | None = None) -> DataFrame:
     """Per-uri totals kept as a keyed table by a stream in update mode.
 
     Redelivered clicks are dropped in streaming state; each trigger writes the
     uris it changed, and the table is read as the newest row per uri.
     """
     clicks = distinct_records(stream_table(spark, data_dir, "web_clicks"))
-    return runner.materialize(spark, uri_totals(clicks), "uri-number-totals", "update", keys=["uri"])
+    return runner.materialize(spark, uri_totals(clicks), "uri-number-totals", "update", keys=["uri"], target=target)
 
 
 URI_TOTALS_SQL = """
@@ -301,7 +301,7 @@ FROM c
 """
 
 
-def running_click_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def running_click_totals_stream(spark: SparkSession, data_dir: str, target: runner.StreamTarget | None = None) -> DataFrame:
     """Running totals emitted by a stream, one updated total per click.
 
     Within a micro-batch a uri's clicks are ordered by (record_time,
@@ -310,13 +310,13 @@ def running_click_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame
     """
     clicks_stream = distinct_records(stream_table(spark, data_dir, "web_clicks"))
     totals = running_totals_stream(clicks_stream, "uri", ["record_time", "partition", "offset"], "number", ["partition", "offset"])
-    return runner.materialize(spark, totals, "running-click-totals", "append")
+    return runner.materialize(spark, totals, "running-click-totals", "append", target=target)
 
 
-def click_count_so_far(spark: SparkSession, data_dir: str) -> DataFrame:
+def click_count_so_far(spark: SparkSession, data_dir: str, target: runner.StreamTarget | None = None) -> DataFrame:
     """Number of click rows received so far, as one running count over the table read as a stream."""
     stream = stream_table(spark, data_dir, "web_clicks").groupBy().agg(F.count(F.lit(1)).alias("row_count"))
-    return runner.materialize(spark, stream, "click-count", "complete")
+    return runner.materialize(spark, stream, "click-count", "complete", target=target)
 
 
 CLICK_COUNT_SQL = """
@@ -332,14 +332,14 @@ def uri_window_totals(clicks: DataFrame, size_seconds: int, step_seconds: int |
     return windowed_agg(clicks, "record_time", size_seconds, ["uri"], count_and_total("number"), step_seconds)
 
 
-def tumbling_uri_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def tumbling_uri_totals(spark: SparkSession, data_dir: str, target: runner.StreamTarget | None = None) -> DataFrame:
     """Per-uri click counts and number totals in 10-second tumbling windows, as a stream.
 
     No watermark is set, so late clicks still count in their own window; the
     keyed result is maintained in update mode.
     """
     clicks = distinct_records(stream_table(spark, data_dir, "web_clicks"))
-    return runner.materialize(spark, uri_window_totals(clicks, 10), "tumbling-uri-totals", "update", keys=["uri", "window_start"])
+    return runner.materialize(spark, uri_window_totals(clicks, 10), "tumbling-uri-totals", "update", keys=["uri", "window_start"], target=target)
 
 
 TUMBLING_TOTALS_SQL = """
@@ -351,10 +351,10 @@ FROM c GROUP BY 1, 2, 3
 """
 
 
-def hopping_uri_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def hopping_uri_totals(spark: SparkSession, data_dir: str, target: runner.StreamTarget | None = None) -> DataFrame:
     """Per-uri totals over 60-second windows starting every 10 seconds, as a stream."""
     clicks = distinct_records(stream_table(spark, data_dir, "web_clicks"))
-    return runner.materialize(spark, uri_window_totals(clicks, 60, 10), "hopping-uri-totals", "update", keys=["uri", "window_start"])
+    return runner.materialize(spark, uri_window_totals(clicks, 60, 10), "hopping-uri-totals", "update", keys=["uri", "window_start"], target=target)
 
 
 HOPPING_TOTALS_SQL = """
@@ -402,14 +402,14 @@ def session_totals(clicks: DataFrame, gap_seconds: int = 300) -> DataFrame:
     return out.select("uri", "session_start", "session_end", "click_count", "number_total")
 
 
-def uri_sessions_stream(spark: SparkSession, data_dir: str, gap_seconds: int = 300) -> DataFrame:
+def uri_sessions_stream(spark: SparkSession, data_dir: str, gap_seconds: int = 300, target: runner.StreamTarget | None = None) -> DataFrame:
     """Sessions per uri maintained by a stream with session windows (complete mode).
 
     Spark merges a uri's sessions inside the micro-batch's task for that uri;
     the batch form ``uri_sessions`` splits a hot uri into time slices instead.
     """
     clicks = distinct_records(stream_table(spark, data_dir, "web_clicks")).select("uri", "record_time", "number")
-    return runner.materialize(spark, session_totals(clicks, gap_seconds), "uri-sessions", "complete")
+    return runner.materialize(spark, session_totals(clicks, gap_seconds), "uri-sessions", "complete", target=target)
 
 
 def current_window_total(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -437,10 +437,10 @@ def recent_window_totals(clicks: DataFrame, ttl_seconds: int = 600, size_seconds
     return uri_window_totals(distinct_records(bounded, within_watermark=True), size_seconds, step_seconds)
 
 
-def recent_hopping_totals(spark: SparkSession, data_dir: str, ttl_seconds: int = 600) -> DataFrame:
+def recent_hopping_totals(spark: SparkSession, data_dir: str, ttl_seconds: int = 600, target: runner.StreamTarget | None = None) -> DataFrame:
     """Hopping per-uri totals with windows older than ten minutes forgotten."""
     stream = recent_window_totals(stream_table(spark, data_dir, "web_clicks"), ttl_seconds)
-    table = runner.materialize(spark, stream, "recent-hopping-totals", "update", keys=["uri", "window_start"])
+    table = runner.materialize(spark, stream, "recent-hopping-totals", "update", keys=["uri", "window_start"], target=target)
     newest_us = _clicks(spark, data_dir).agg(F.unix_micros(F.max("record_time"))).first()[0]
     if newest_us is None:
         return table.limit(0)
@@ -463,7 +463,7 @@ def top_numbers(clicks: DataFrame, k: int = 5, size_seconds: int = 30) -> DataFr
     return top.select("uri", "window_start", F.col("rank").cast("int").alias("rank"), "number")
 
 
-def top_numbers_per_uri(spark: SparkSession, data_dir: str, k: int = 5, size_seconds: int = 30) -> DataFrame:
+def top_numbers_per_uri(spark: SparkSession, data_dir: str, k: int = 5, size_seconds: int = 30, target: runner.StreamTarget | None = None) -> DataFrame:
     """Five largest click numbers per uri in each 30-second window, kept by a stream.
 
     Each (uri, window) keeps at most k numbers in streaming state; every
@@ -473,7 +473,7 @@ def top_numbers_per_uri(spark: SparkSession, data_dir: str, k: int = 5, size_sec
     clicks_stream = distinct_records(stream_table(spark, data_dir, "web_clicks"))
     windowed = assign_window(clicks_stream.select("partition", "offset", "uri", "record_time", "number"), "record_time", size_seconds)
     tops = topk_stream(windowed, "uri", "window_start", "number", k, size_seconds)
-    table = runner.materialize(spark, tops, "top-numbers", "update", keys=["uri", "window_start"])
+    table = runner.materialize(spark, tops, "top-numbers", "update", keys=["uri", "window_start"], target=target)
     return explode_ranked(table, ["uri", "window_start"])
 
 
@@ -664,7 +664,7 @@ def click_purchase_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return skew_salted_join(clicks, purchases, "user").select("user", "click_partition", "click_offset", "purchase_partition", "purchase_offset")
 
 
-def click_purchase_pairs_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def click_purchase_pairs_stream(spark: SparkSession, data_dir: str, target: runner.StreamTarget | None = None) -> DataFrame:
     """The click/purchase pairs produced by an unbounded stream-stream join.
 
     Both topics are read as streams from the first record; every click is
@@ -674,7 +674,7 @@ def click_purchase_pairs_stream(spark: SparkSession, data_dir: str) -> DataFrame
     clicks = click_users(stream_table(spark, data_dir, "topic_log")).where(F.col("user").isNotNull()).select("user", "click_partition", "click_offset")
     purchases = purchase_users(stream_table(spark, data_dir, "topic_log")).where(F.col("user").isNotNull()).select("user", "purchase_partition", "purchase_offset")
     pairs = join_streams(clicks, purchases, "user").select("user", "click_partition", "click_offset", "purchase_partition", "purchase_offset")
-    return runner.materialize(spark, pairs, "click-purchase-pairs", "append")
+    return runner.materialize(spark, pairs, "click-purchase-pairs", "append", target=target)
 
 
 CLICK_PURCHASE_PAIRS_SQL = """

@@ -27,10 +27,10 @@ def latest_pages(changes: DataFrame) -> DataFrame:
     return latest_by_key(changes, ["uri"], ["changed_at", "change_seq"], ["description", "created", "changed_at"])
 
 
-def page_table_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+def page_table_latest(spark: SparkSession, data_dir: str, target: runner.StreamTarget | None = None) -> DataFrame:
     """The current page table, kept by a stream in update mode and read with deletes applied."""
     stream = latest_pages(stream_table(spark, data_dir, "page_changes"))
-    table = runner.materialize(spark, stream, "page-table", "update", keys=["uri"])
+    table = runner.materialize(spark, stream, "page-table", "update", keys=["uri"], target=target)
     return live_rows(table, F.col("description").isNull())
 
 

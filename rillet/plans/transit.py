@@ -82,10 +82,10 @@ def station_rows(stops: DataFrame, keys: tuple[str, ...] = ("station_id",)) -> D
     return latest.select("station_id", F.col("s.station_name").alias("station_name"), F.col("s.order").alias("order"), F.col("s.line").alias("line"))
 
 
-def station_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+def station_dimension(spark: SparkSession, data_dir: str, target: runner.StreamTarget | None = None) -> DataFrame:
     """The station table, built by a stream over stop rows and kept as a keyed table."""
     stations = station_rows(stream_table(spark, data_dir, "station_stops"))
-    return runner.materialize(spark, stations, "station-dimension", "update", keys=["station_id"])
+    return runner.materialize(spark, stations, "station-dimension", "update", keys=["station_id"], target=target)
 
 
 STATION_DIMENSION_SQL = """
@@ -226,14 +226,14 @@ def status_counts(arrivals: DataFrame) -> DataFrame:
     return out.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "train_status", "arrivals")
 
 
-def hourly_train_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_train_status_counts(spark: SparkSession, data_dir: str, target: runner.StreamTarget | None = None) -> DataFrame:
     """Arrivals per train status and hour, kept by a stream over the arrival feed (update mode).
 
     Redelivered arrivals are dropped in state; late arrivals still count in
     their own hour, as no watermark is set.
     """
     arrivals = distinct_records(stream_table(spark, data_dir, "train_arrivals"))
-    return runner.materialize(spark, status_counts(arrivals), "train-status-hours", "update", keys=["window_start", "train_status"])
+    return runner.materialize(spark, status_counts(arrivals), "train-status-hours", "update", keys=["window_start", "train_status"], target=target)
 
 
 TRAIN_STATUS_HOURS_SQL = """
@@ -291,7 +291,7 @@ def occupancy(arrivals: DataFrame, stops: DataFrame) -> DataFrame:
     return keep_known_keys(platforms, stops, "station_id")
 
 
-def platform_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+def platform_occupancy(spark: SparkSession, data_dir: str, target: runner.StreamTarget | None = None) -> DataFrame:
     """Which train is at each platform after folding all arrivals, kept as a queryable table.
 
     The arrival feed is read as a stream; each arrival becomes a clear and a set step (a redelivered
@@ -302,7 +302,7 @@ def platform_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     stops = _stops(spark, data_dir)
     arrivals = stream_table(spark, data_dir, "train_arrivals")
     steps = platform_steps(keep_known_keys(arrivals, stops, "station_id"))
-    table = runner.materialize(spark, fold_platforms(steps), "platform-occupancy", "update", keys=["line", "station_id", "direction"])
+    table = runner.materialize(spark, fold_platforms(steps), "platform-occupancy", "update", keys=["line", "station_id", "direction"], target=target)
     return keep_known_keys(table, stops, "station_id")
 
 
@@ -334,10 +334,10 @@ def rider_counts(turnstile: DataFrame) -> DataFrame:
     return turnstile.groupBy("station_id").agg(F.sum(riders).alias("riders"))
 
 
-def station_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+def station_entries(spark: SparkSession, data_dir: str, target: runner.StreamTarget | None = None) -> DataFrame:
     """Riders per station kept as a keyed table by a stream in update mode."""
     feed = distinct_records(stream_table(spark, data_dir, "turnstile_entries"))
-    return runner.materialize(spark, rider_counts(feed), "station-entries", "update", keys=["station_id"])
+    return runner.materialize(spark, rider_counts(feed), "station-entries", "update", keys=["station_id"], target=target)
 
 
 STATION_ENTRIES_SQL = """

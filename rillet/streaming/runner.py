@@ -216,8 +216,11 @@ def snapshot_result(spark: SparkSession, target: StreamTarget, schema, keys: Seq
     return newest
 
 
-def materialize(spark: SparkSession, stream: DataFrame, label: str, mode: str, keys: Sequence[str] = (), **kwargs) -> DataFrame:
-    """Run ``stream`` over what is available in a fresh target and return its result table."""
-    target = StreamTarget.fresh(spark, label)
+def materialize(spark: SparkSession, stream: DataFrame, label: str, mode: str, keys: Sequence[str] = (), target: StreamTarget | None = None, **kwargs) -> DataFrame:
+    """Run ``stream`` over what is available and return its result table.
+
+    With a ``target`` that an earlier call used, only what is new since then is processed; without one, all of it is.
+    """
+    target = target or StreamTarget.fresh(spark, label)
     run_available(stream, target, mode, **kwargs)
     return read_result(spark, target, mode, stream.schema, keys)

@@ -9,8 +9,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from compare import spark_rows
-from compare import data_root
+from compare import data_root, spark_rows
 from rillet.operators.records import distinct_records
 from rillet.plans import archive, clicks, incidents, transit
 from rillet.sources.tables import read_table
@@ -42,6 +41,19 @@ def test_append_stream_restart_loses_and_repeats_nothing(spark, scratch):
     assert spark_rows(got) == spark_rows(clicks.threshold_clicks(src))
 
 
+def test_jobs_go_on_where_they_stopped(spark, scratch):
+    data = os.path.join(data_root(), "odd")
+    src = read_table(spark, data, "web_clicks")
+    folder = os.path.join(scratch, "web_clicks.parquet")
+    jobs = {"totals": clicks.uri_number_totals, "threshold": clicks.clicks_over_threshold, "sessions": clicks.uri_sessions_stream}
+    targets = {name: runner.StreamTarget(f"{scratch}/{name}/out", f"{scratch}/{name}/checkpoint") for name in jobs}
+    for part in (F.col("partition") == 0, F.col("partition") != 0, F.lit(False)):
+        _split_into_files(src.where(part), folder, 1)
+        results = {name: job(spark, scratch, target=targets[name]) for name, job in jobs.items()}
+    for name, job in jobs.items():
+        assert spark_rows(results[name]) == spark_rows(job(spark, data))
+
+
 def test_complete_stream_restart_equals_batch(spark, scratch):
     data = os.path.join(data_root(), "sf0.001")
     log = read_table(spark, data, "topic_log")
