@@ -150,6 +150,8 @@ def retain_recent_log(spark: SparkSession, data_dir: str, retention_hours: int =
         hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
         for folder in map(hadoop.Path, expired_days(spark, table, oldest)):
             folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+        # Listed anew: days before the oldest kept record are gone now.
+        kept = recent_records(spark.read.schema(schema).parquet(table), retention_hours)
     return distinct_records(kept, TOPIC_IDENTITY).select("topic", "partition", "offset", "timestamp")
 
 
