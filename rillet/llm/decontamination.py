@@ -120,11 +120,10 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, error_share: float = ER
         wanted = [(row["item_id"], normalise(row["text"])) for row in part]
 
         def search(batches: Iterable[pa.RecordBatch], wanted=wanted) -> Iterator[pa.RecordBatch]:
-            finder, rows, size = ItemFinder(wanted, error_share), [], 0
+            finder, rows = ItemFinder(wanted, error_share), []
             for batch in batches:
                 for doc_id, text in zip(batch.column("doc_id"), batch.column("text")):
                     rows += [(doc_id.as_py(), *match) for match in finder.find(normalise(text.as_py()))]
-                    size += 1
                     if len(rows) > CHUNK_BYTES >> 6:
                         yield _match_rows(rows)
                         rows = []
