@@ -135,6 +135,18 @@ def test_quality_counts_equal_plain_counts(docs):
         assert not (row.base_failed and row.kept)
 
 
+def test_small_languages_have_their_own_reference(spark):
+    # Made-up prose: much English, a little in Greek letters, and too little in Cyrillic letters for a reference.
+    greek, cyrillic = str.maketrans("abcdefghijklmnopqrstuvwxyz", "αβψδεφγηιξκλμνοπζρστθωχυςά"), str.maketrans("abcdefghijklmnopqrstuvwxyz", "абцдефгхийклмнопярстувшыжз")
+    plain = lambda seed, words: re.sub("[0-9]", "", prose(seed, words))
+    rows = [(k, "en", plain(k, 50_000)) for k in range(40)]
+    rows += [(100 + k, "el", plain(k, 150).translate(greek)) for k in range(10)] + [(200, "ru", plain(1, 150).translate(cyrillic)), (201, "el", plain(2, 150))]
+    found = {r.doc_id: r for r in quality_verdicts(spark.createDataFrame(rows, "doc_id bigint, lang string, text string")).collect()}
+    assert all(found[100 + k].class_distance < 0.32 and found[100 + k].word_distance < 0.45 for k in range(10))
+    assert found[200].class_distance is None and found[200].word_distance is None
+    assert found[201].class_distance > 0.32 and not found[201].kept
+
+
 def test_backoff_scores_equal_plain_counts(docs):
     rows = docs.collect()
     words = [WORD.findall(r.text or "") for r in rows]
