@@ -6,7 +6,7 @@ again by the next. All but the last return the columns of ``documents``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.llm.decontamination import benchmark_matches
@@ -18,16 +18,23 @@ from rillet.llm.stored import stored
 from rillet.sources.tables import read_table
 
 
+def row_key(docs: DataFrame) -> Column:
+    """A hash of all columns, nulls marked: only equal rows share it, whereas ids may be null or given twice."""
+    return F.xxhash64(*(part for name in docs.columns for part in (F.col(name).isNull(), F.col(name))))
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents that the quality classifier rejects."""
-    judged = quality_posteriors(docs, read_table(spark, data_dir, "labels"), F.col("source"), F.col("lang"))
-    return docs.join(judged.filter("NOT kept").select("doc_id"), "doc_id", "left_anti")
+    judged = quality_posteriors(docs, read_table(spark, data_dir, "labels"), F.col("source"), F.col("lang"), row_key(docs))
+    return docs.join(judged.filter("NOT kept").select(F.col("doc_id").alias("rejected")), row_key(docs) == F.col("rejected"), "left_anti")
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near-duplicates."""
-    first = near_duplicates(docs).filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id")
-    return docs.join(first.withColumnRenamed("doc_id", "first_id"), F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi").dropDuplicates(["doc_id"])
+    """Keeps one document of each group of near-duplicates: the one with the smallest row key."""
+    keyed = docs.withColumn("row_key", row_key(docs))
+    found = near_duplicates(keyed.select(F.col("row_key").alias("doc_id"), "text"))
+    first = found.filter(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias("row_key"))
+    return keyed.join(first, "row_key", "left_semi").dropDuplicates(["row_key"]).select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -40,8 +47,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents that hold a benchmark item."""
-    leaks = benchmark_matches(docs, read_table(spark, data_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id"), "doc_id", "left_anti")
+    leaks = benchmark_matches(docs.select(row_key(docs).alias("doc_id"), "text"), read_table(spark, data_dir, "benchmark"))
+    return docs.join(leaks.select(F.col("doc_id").alias("leaking")), row_key(docs) == F.col("leaking"), "left_anti")
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

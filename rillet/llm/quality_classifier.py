@@ -102,12 +102,13 @@ def _log_odds(p: Column) -> Column:
     return F.log(p / (1 - p))
 
 
-def quality_posteriors(docs: DataFrame, labels: DataFrame, host: Column, path: Column) -> DataFrame:
+def quality_posteriors(docs: DataFrame, labels: DataFrame, host: Column, path: Column, key: Column | None = None) -> DataFrame:
     """``doc_id``, ``text_score``, ``site_rate``, ``score`` (0 to 1) and ``kept`` (score of one half or more) of every row.
 
     Null hosts and paths are sites of their own. Null texts count as empty. Repeated rows are judged alike and an
     empty table gives an empty result. ``labels`` has ``doc_id`` and ``quality`` (1: good); rows without a label count nowhere
-    but in the rates. Other columns are left out.
+    but in the rates. Other columns are left out. ``key`` names the rows of the result in place of ``doc_id``, for tables
+    whose ids are not unique.
     """
     model = fit_classifier(docs, labels)
 
@@ -116,8 +117,8 @@ def quality_posteriors(docs: DataFrame, labels: DataFrame, host: Column, path: C
             rows = texts.rows
             yield pa.RecordBatch.from_arrays([*(rows.column(x) for x in ("doc_id", "host", "path")), pa.array(model.predict(text_features(texts)))], names=["doc_id", "host", "path", "text_score"])
 
-    placed = docs.select("doc_id", F.coalesce(host.cast("string"), F.lit("")).alias("host"), F.coalesce(path.cast("string"), F.lit("")).alias("path"), "text")
-    judged = stored(placed.mapInArrow(judge, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, host string, path string, text_score double"), "text-scores")
+    placed = docs.select((F.col("doc_id") if key is None else key).alias("doc_id"), F.coalesce(host.cast("string"), F.lit("")).alias("host"), F.coalesce(path.cast("string"), F.lit("")).alias("path"), "text")
+    judged = stored(placed.mapInArrow(judge, f"doc_id {placed.schema['doc_id'].dataType.simpleString()}, host string, path string, text_score double"), "text-scores")
 
     paths = judged.groupBy("host", "path").agg(F.count("*").alias("n"), F.sum("text_score").alias("good"))
     hosts = paths.groupBy("host").agg(F.sum("n").alias("n"), F.sum("good").alias("good"))

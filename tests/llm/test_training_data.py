@@ -245,3 +245,23 @@ def test_pipeline_stages_take_odd_rows(spark, docs, labels, scratch):
             result = stage(spark, table, scratch)
             assert result.count() <= table.count()
             assert name == corpus_pipeline.STAGES[-1][0] or result.columns == docs.columns
+
+
+def test_pipeline_stages_tell_rows_with_null_or_shared_ids_apart(spark, scratch):
+    # Made-up documents: good ones, and poor ones full of symbols, some without an id and some with the id of another.
+    poor, item = " %% ##" * 40, prose(999, 20)
+    rows = [(k, prose(k, 60) + (poor if k % 4 == 0 else "")) for k in range(600)]
+    odd = [(None, prose(1001, 60)), (None, prose(1002, 60)), (None, prose(1003, 60) + poor), (1, prose(1004, 60)), (1, prose(1005, 60) + poor)]
+    docs = spark.createDataFrame([(i, t, "en", "host", len(t)) for i, t in rows + odd], "doc_id bigint, text string, lang string, source string, n_chars bigint")
+    spark.range(600).selectExpr("id AS doc_id", "int(id % 4 <> 0) AS quality").write.parquet(f"{scratch}/labels.parquet")
+    spark.createDataFrame([(1, item)], "item_id bigint, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    texts = lambda table: sorted(r.text for r in table.filter("doc_id IS NULL OR doc_id = 1").collect())
+    good = corpus_pipeline.keep_good_quality(spark, docs, scratch)
+    assert texts(good) == sorted([rows[1][1], odd[0][1], odd[1][1], odd[3][1]])
+
+    different = [(None, prose(1, 90)), (None, prose(2, 90)), (None, prose(3, 90) + item), (7, prose(4, 90)), (7, prose(5, 90)), (7, prose(6, 90) + item)]
+    docs = spark.createDataFrame([(i, t, "en", "host", len(t)) for i, t in [*different, different[0], (8, different[4][1])]], docs.schema)
+    single = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, scratch)
+    assert sorted(r.text for r in single.collect()) == sorted(t for _, t in different)
+    clean = corpus_pipeline.drop_benchmark_leaks(spark, single, scratch)
+    assert sorted(r.text for r in clean.collect()) == sorted(different[k][1] for k in (0, 1, 3, 4))
