@@ -4,6 +4,7 @@ The relations are n-grams by block (each block of documents lists every n-gram o
 (the sum over blocks, partitioned by hash) and the documents. Counts are joined back to the blocks' exploded n-grams and
 summed for each document. As a block sends an n-gram once however often it holds it, a very common n-gram has no
 more rows than there are blocks. A row carries the n-grams of one block in one hash range, packed, instead of one n-gram.
+Sorted hashes travel as their gaps, and all numbers by byte planes, which compress well without loss.
 """
 
 from __future__ import annotations
@@ -18,7 +19,8 @@ from pyspark.sql import functions as F
 from rillet.llm.buffers import SpanHasher, Texts, mix, text_chunks, word_spans
 from rillet.sources.tables import read_table
 
-ORDER = 2
+#: Words in the longest n-gram.
+ORDER = 3
 BACKOFF = 0.4
 #: Bytes of text in a block, on average; a block is held in a task's memory.
 BLOCK_BYTES = 8 << 20
@@ -48,6 +50,17 @@ def _bucket(grams: np.ndarray, buckets: int) -> np.ndarray:
     return ((grams >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
 
 
+def _pack(numbers: np.ndarray) -> bytes:
+    """64-bit numbers, compressed plane by plane (all lowest bytes first), after the length of the planes."""
+    planes = numbers.astype(np.uint64).view(np.uint8).reshape(-1, 8).T.tobytes()
+    return len(planes).to_bytes(8, "little") + pa.compress(planes, codec="zstd", asbytes=True)
+
+
+def _unpack(data: bytes) -> np.ndarray:
+    planes = pa.decompress(data[8:], decompressed_size=int.from_bytes(data[:8], "little"), codec="zstd", asbytes=True)
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
+
+
 def _count_block(order: int, buckets: int):
     def count(block: pa.Table) -> pa.Table:
         texts = Texts(block.combine_chunks().to_batches()[0])
@@ -59,8 +72,8 @@ def _count_block(order: int, buckets: int):
             {
                 "bucket": pa.array(bucket[cuts].astype(np.int64)),
                 "block": pa.array([block["block"][0].as_py()] * len(cuts), pa.int64()),
-                "grams": pa.array([grams[a:b].tobytes() for a, b in zip(cuts, stops)], pa.binary()),
-                "counts": pa.array([counts[a:b].astype(np.int64).tobytes() for a, b in zip(cuts, stops)], pa.binary()),
+                "grams": pa.array([_pack(np.concatenate((grams[a : a + 1], np.diff(grams[a:b])))) for a, b in zip(cuts, stops)], pa.binary()),
+                "counts": pa.array([_pack(counts[a:b]) for a, b in zip(cuts, stops)], pa.binary()),
             }
         )
 
@@ -69,12 +82,12 @@ def _count_block(order: int, buckets: int):
 
 def _sum_counts(part: pa.Table) -> pa.Table:
     """The n-grams of one hash range: every block gets back the corpus counts of its own n-grams, in their order."""
-    grams = [np.frombuffer(x, np.uint64) for x in part["grams"].to_pylist()]
-    counts = np.concatenate([np.frombuffer(x, np.int64) for x in part["counts"].to_pylist()])
+    grams = [np.cumsum(_unpack(x), dtype=np.uint64) for x in part["grams"].to_pylist()]
+    counts = np.concatenate([_unpack(x) for x in part["counts"].to_pylist()])
     _, place = np.unique(np.concatenate(grams), return_inverse=True)
     totals = np.bincount(place, weights=counts).astype(np.int64)[place]
     parts = np.split(totals, np.cumsum([len(x) for x in grams])[:-1])
-    return pa.table({"bucket": part["bucket"], "block": part["block"], "totals": pa.array([x.tobytes() for x in parts], pa.binary())})
+    return pa.table({"bucket": part["bucket"], "block": part["block"], "totals": pa.array([_pack(x) for x in parts], pa.binary())})
 
 
 def _score_block(order: int, words_in_corpus: int):
@@ -84,7 +97,7 @@ def _score_block(order: int, words_in_corpus: int):
         _, place = np.unique(np.concatenate(by_order), return_inverse=True)
         totals = counts.sort_by("bucket")["totals"].to_pylist()
         # Every occurrence is scored by the others: it is left out of its own counts.
-        others = (np.frombuffer(b"".join(totals), np.int64) - 1)[place].reshape(order, -1).astype(float)
+        others = (np.concatenate([np.zeros(0, np.int64), *(_unpack(x).astype(np.int64) for x in totals)]) - 1)[place].reshape(order, -1).astype(float)
         score = np.log10(np.maximum(others[0], BACKOFF) / max(words_in_corpus - 1, 1))
         for n in range(1, order):
             context = np.concatenate(([0.0], others[n - 1][:-1]))

@@ -147,20 +147,29 @@ def test_small_languages_have_their_own_reference(spark):
     assert found[201].class_distance > 0.32 and not found[201].kept
 
 
-def test_backoff_scores_equal_plain_counts(docs):
+@pytest.mark.parametrize("order", [2, 3, 4])
+def test_backoff_scores_equal_plain_counts(docs, order):
     rows = docs.collect()
     words = [WORD.findall(r.text or "") for r in rows]
-    single, double = Counter(w for ws in words for w in ws), Counter(p for ws in words for p in zip(ws, ws[1:]))
+    seen = Counter(tuple(ws[k : k + n]) for ws in words for n in range(1, order + 1) for k in range(len(ws) - n + 1))
     want = []
     for row, ws in zip(rows, words):
         total = 0.0
-        for k, w in enumerate(ws):
-            if k and double[ws[k - 1], w] > 1:
-                total += math.log10((double[ws[k - 1], w] - 1) / max(single[ws[k - 1]] - 1, 1))
-            else:
-                total += math.log10(max(single[w] - 1, 0.4) / (sum(single.values()) - 1) * (0.4 if k else 1))
+        for k in range(len(ws)):
+            score = math.log10(max(seen[ws[k],] - 1, 0.4) / (sum(map(len, words)) - 1))
+            for n in range(2, min(order, k + 1) + 1):
+                gram = tuple(ws[k + 1 - n : k + 1])
+                score = math.log10((seen[gram] - 1) / (seen[gram[:-1]] - 1)) if seen[gram] > 1 else score + math.log10(0.4)
+            total += score
         want.append((row.doc_id, len(ws), round(total, 4)))
-    assert sorted((r.doc_id, r.n_words, round(r.log10_score, 4)) for r in backoff_scores(docs).collect()) == sorted(want)
+    assert sorted((r.doc_id, r.n_words, round(r.log10_score, 4)) for r in backoff_scores(docs, order).collect()) == sorted(want)
+
+
+def test_fluency_looks_beyond_word_pairs(spark):
+    # Made-up texts: every pair of the last one is common, but no three words in a row are.
+    texts = ["a b c"] * 20 + ["x b y"] * 20 + ["a b y"]
+    scores = {r.doc_id: r.log10_score for r in backoff_scores(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect()}
+    assert scores[40] < scores[20] - 0.3
 
 
 def edit_distance(item: str, text: str) -> int:
