@@ -38,7 +38,9 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     entries count once.
     """
     known = entries.filter(F.col("target").isNotNull() & F.col("listed_at").isNotNull() & F.col("action").isin("add", "remove"))
-    latest = known.groupBy(F.lower("target").alias("target"), "listed_at").agg(F.max("action").alias("action"), F.min("category").alias("category"))
+    # Hosts have no case, but paths do.
+    target = F.concat(F.lower(F.regexp_extract("target", "^[^/]*", 0)), F.regexp_replace("target", "^[^/]*", ""))
+    latest = known.groupBy(target.alias("target"), "listed_at").agg(F.max("action").alias("action"), F.min("category").alias("category"))
     ordered = latest.selectExpr("*", "lead(listed_at) OVER (PARTITION BY target ORDER BY listed_at) AS valid_to")
     return ordered.filter("action = 'add'").select("target", "category", F.col("listed_at").alias("valid_from"), "valid_to")
 

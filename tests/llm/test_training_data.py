@@ -210,12 +210,12 @@ def test_shards_are_gapless_and_keep_copies_together(docs):
 
 def test_list_entries_hold_from_their_time_to_the_next(spark):
     day = lambda month: datetime(2025, month, 1)
-    entries = [("Spam.example", "spam", "add", day(2)), ("spam.example", "spam", "remove", day(4)), ("a.org/x", "path", "add", day(1)), ("a.org", "old", "remove", day(1)), (None, "n", "add", day(1)), ("b.org", "c", "add", None)]
-    urls = [("http://www.spam.example/p?q", 1), ("http://www.spam.example/p", 2), ("http://www.spam.example/p", 4), ("https://u@a.org:80/x/y#z", 3), ("http://a.org/xy", 3), ("http://notspam.example/", 3), (None, 3), ("", 3)]
+    entries = [("Spam.example", "spam", "add", day(2)), ("spam.example", "spam", "remove", day(4)), ("a.org/x", "path", "add", day(1)), ("a.org", "old", "remove", day(1)), (None, "n", "add", day(1)), ("b.org", "c", "add", None), ("C.org/Casino", "path", "add", day(1))]
+    urls = [("http://www.spam.example/p?q", 1), ("http://www.spam.example/p", 2), ("http://www.spam.example/p", 4), ("https://u@a.org:80/x/y#z", 3), ("http://a.org/xy", 3), ("http://notspam.example/", 3), (None, 3), ("", 3), ("http://c.org/Casino/x", 3), ("http://c.org/casino/x", 3)]
     captures = spark.createDataFrame([(i, u, day(m), "clash") for i, (u, m) in enumerate(urls)] + [(99, "http://a.org/x", None, "clash")], "capture_id bigint, url string, fetched_at timestamp, blocked string")
     found = filter_captures(captures, spark.createDataFrame(entries, "target string, category string, action string, listed_at timestamp"))
-    assert {r.capture_id for r in found.collect() if r.blocked} == {1, 3}
-    assert found.count() == 9
+    assert {r.capture_id for r in found.collect() if r.blocked} == {1, 3, 8}
+    assert found.count() == 11
 
 
 def test_classifiers_learn_what_marks_a_class(spark):
