@@ -147,6 +147,14 @@ def test_small_languages_have_their_own_reference(spark):
     assert found[201].class_distance > 0.32 and not found[201].kept
 
 
+def test_null_languages_are_compared_with_all_together(spark):
+    # Made-up texts: those without a language are in capitals, unlike the rest.
+    rows = [(k, "en", prose(k, 500)) for k in range(20)] + [(100 + k, None, prose(k, 500).upper()) for k in range(5)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, lang string, text string")
+    assert quality_verdicts(docs).filter("doc_id >= 100 AND class_distance > 0.3").count() == 5
+    assert quality_verdicts(docs.withColumn("text", F.lit(" "))).filter("NOT kept AND class_distance IS NULL").count() == 25
+
+
 @pytest.mark.parametrize("order", [2, 3, 4])
 def test_backoff_scores_equal_plain_counts(docs, order):
     rows = docs.collect()
