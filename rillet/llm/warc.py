@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.llm.stored import stored
+from rillet.llm.stored import stored, stored_meanwhile
 from rillet.session import scratch_path
 from rillet.sources.tables import read_table
 
@@ -60,11 +60,22 @@ def write_archives(pages: DataFrame, path: str, revisit_bytes: int = 0) -> None:
     out of the records, and repeated rows are captures of their own. Each task writes one compressed archive.
     """
     payload = F.coalesce("html", F.lit(""))
-    numbered = stored(pages.select("page_id", "url", payload.alias("html"), base32_sha1(payload.cast("binary")).alias("digest"), F.monotonically_increasing_id().alias("row")), "captures")
+    # Written first, so that each row keeps its number.
+    numbered = pages.select("page_id", "url", payload.alias("html"), base32_sha1(payload.cast("binary")).alias("digest"), F.monotonically_increasing_id().alias("row"))
+    with stored_meanwhile(numbered, "captures") as rows:
+        _with_origins(rows, revisit_bytes).select(_transaction().alias("value")).write.option("lineSep", RECORD_END).option("compression", "gzip").text(path)
+
+
+def _with_origins(numbered: DataFrame, revisit_bytes: int) -> DataFrame:
+    """Numbered rows with the number of the ``first`` row that has their payload, if several rows have it."""
     order = F.struct(F.col("page_id").isNull(), "page_id", "row")
     shared = numbered.filter(F.octet_length("html") >= revisit_bytes).groupBy("digest").agg(F.min_by("row", order).alias("first"), F.count("*").alias("copies")).filter("copies > 1")
-    rows = numbered.join(shared.select("digest", "first"), "digest", "left")
+    # Written first, so that Spark knows its size when it plans the join: with few copies, no page is shuffled.
+    return numbered.join(stored(shared.select("digest", "first"), "copies"), "digest", "left")
+
 
+def _transaction() -> Column:
+    """The records of one row: request, response or revisit, and metadata."""
     run = uuid.uuid4().hex
 
     def record_id(kind: str, row: str = "row") -> Column:
@@ -77,7 +88,7 @@ def write_archives(pages: DataFrame, path: str, revisit_bytes: int = 0) -> None:
     common = {"WARC_Date": datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ"), "WARC_Target_URI": uri}
     asked = F.concat(F.lit("GET "), F.coalesce(F.nullif(F.regexp_extract(uri, "^[^:/]*://[^/]*(/[^#]*)", 1), F.lit("")), F.lit("/")), F.lit(" HTTP/1.1\r\nHost: "), F.coalesce(F.regexp_extract(uri, "^[^:/]*://([^/?#]*)", 1), F.lit("")), F.lit(RECORD_END))
     answered = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "), F.octet_length("html").cast("string"), F.lit(RECORD_END), F.when(revisit, "").otherwise(F.col("html")))
-    records = F.concat_ws(
+    return F.concat_ws(
         RECORD_END,
         _record("request", record_id("request"), "application/http; msgtype=request", asked, WARC_Concurrent_To=capture, **common),
         _record(
@@ -86,7 +97,6 @@ def write_archives(pages: DataFrame, path: str, revisit_bytes: int = 0) -> None:
         ),
         _record("metadata", record_id("metadata"), "application/warc-fields", F.coalesce(F.concat(F.lit("page_id: "), F.col("page_id").cast("string"), F.lit(BREAK)), F.lit("")), WARC_Concurrent_To=capture, **common),
     )
-    rows.select(records.alias("value")).write.option("lineSep", RECORD_END).option("compression", "gzip").text(path)
 
 
 class _Stream:
@@ -166,26 +176,28 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     metadata that no capture in the archives goes with are kept in rows of their own, with null capture columns.
     """
     is_capture = F.col("record_type").isin(*CAPTURE_TYPES)
-    captures = records.filter(is_capture)
-    others = records.filter(F.col("record_type").isin("request", "metadata"))
-    named = others.select(F.col("record_id").alias("member"), F.explode("concurrent_to").alias("capture"))
-    named = named.join(captures.select(F.col("record_id").alias("capture")), "capture", "left_semi").select("member", "capture")
-    naming = captures.select(F.explode("concurrent_to").alias("member"), F.col("record_id").alias("capture"))
-    links = named.unionByName(naming).distinct()
     member = F.struct("record_id", "target_uri", "head", F.col("payload").cast("string").alias("content"))
+    # Without the captures' payloads, which are read from the archives when they are joined.
+    known = records.filter(is_capture | F.col("record_type").isin("request", "metadata"))
+    headers = stored(known.select("record_id", "record_type", "concurrent_to", F.when(~is_capture, member).alias("member")), "headers")
+    captures, others = headers.filter(is_capture), headers.filter(~is_capture)
+    named = others.select(F.col("record_id").alias("other"), F.explode("concurrent_to").alias("capture"))
+    named = named.join(captures.select(F.col("record_id").alias("capture")), "capture", "left_semi").select("other", "capture")
+    naming = captures.select(F.explode("concurrent_to").alias("other"), F.col("record_id").alias("capture"))
+    links = named.unionByName(naming).distinct()
     grouped = (
-        others.join(links, F.col("record_id") == F.col("member"), "left")
+        others.join(links, F.col("record_id") == F.col("other"), "left")
         .groupBy(F.coalesce("capture", "record_id").alias("capture"))
-        .agg(F.collect_set(F.when(F.col("record_type") == "request", member)).alias("requests"), F.collect_set(F.when(F.col("record_type") == "metadata", member)).alias("metadata"))
+        .agg(F.collect_set(F.when(F.col("record_type") == "request", F.col("member"))).alias("requests"), F.collect_set(F.when(F.col("record_type") == "metadata", F.col("member"))).alias("metadata"))
     )
-    return captures.drop("concurrent_to").join(grouped, F.col("record_id") == F.col("capture"), "full").drop("capture")
+    return records.filter(is_capture).drop("concurrent_to").join(grouped, F.col("record_id") == F.col("capture"), "full").drop("capture")
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page written to web archives and read back: size and digest of its payload, and the page it revisits."""
     path = scratch_path(spark, "archives")
     write_archives(read_table(spark, data_dir, "pages"), path)
-    captures = assemble_captures(stored(read_records(spark, path), "records"))
+    captures = assemble_captures(read_records(spark, path))
     page_id = F.regexp_extract(F.col("metadata")[0]["content"], "page_id: (-?[0-9]+)", 1).try_cast("bigint")
     facts = captures.select(page_id.alias("page_id"), "record_id", "record_type", F.col("refers_to").alias("origin"), F.octet_length("payload").cast("bigint").alias("payload_bytes"), base32_sha1(F.col("payload")).alias("payload_digest"))
     facts = stored(facts, "captures")
