@@ -9,7 +9,7 @@ The package is organised by layer:
 * ``rillet.plans``     - the jobs of each domain (incidents, clicks, activity,
   transit, topic archives, purchases, metro) as functions of
   ``(spark, data_dir)`` returning DataFrames.
-* ``rillet.streaming`` - Structured Streaming runners and custom state.
+* ``rillet.streaming`` - Structured Streaming runners and tables of partial results.
 
 Every operator returns a lazy DataFrame; nothing is collected inside an operator.
 """

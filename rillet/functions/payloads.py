@@ -27,16 +27,27 @@ def utf8_text(c: str | Column) -> Column:
     return _col(c).cast("string")
 
 
-def is_json_object(text: str | Column) -> Column:
-    """True when the text is exactly one JSON object; false otherwise (never null).
+_END_FIELD = "nothing follows the value"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
-    Spark's parser stops at the end of the first value. Here the text is parsed as the value of a field with another field
-    behind it, which is only read if nothing but that one value stands before it.
+def _framed(text: Column) -> Column:
+    """The text as the value of a field, with another field behind it.
+
+    Spark's parser stops at the end of the first value. The last field is only read, and the frame only has two fields, if
+    nothing but one value stands before it.
     """
+    return F.concat(F.lit('{"value":'), text, F.lit(f',"{_END_FIELD}":true}}'))
+
+
+def _is_whole_object(text: Column, parsed: Column) -> Column:
+    return F.coalesce(text.rlike(r"^\s*\{") & parsed[_END_FIELD] & (F.size(F.json_object_keys(_framed(text))) == 2), F.lit(False))
+
+
+def is_json_object(text: str | Column) -> Column:
+    """True when the text is exactly one JSON object; false otherwise (never null)."""
     t = _col(text)
-    framed = F.concat(F.lit('{"value":'), t, F.lit(',"nothing follows the value":true}'))
-    parsed = F.from_json(framed, "value string, `nothing follows the value` boolean", {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
-    return F.coalesce(t.rlike(r"^\s*\{") & parsed["nothing follows the value"], F.lit(False))
+    return _is_whole_object(t, F.from_json(_framed(t), f"value string, `{_END_FIELD}` boolean", _STRICT))
 
 
 def payload_keys(text: str | Column) -> Column:
@@ -52,7 +63,9 @@ def decode_object(text: str | Column, schema: T.StructType) -> Column:
     object gives a null struct, so every field reads null.
     """
     t = _col(text)
-    return F.when(is_json_object(t), F.from_json(t, schema))
+    frame = T.StructType([T.StructField("value", schema), T.StructField(_END_FIELD, T.BooleanType())])
+    parsed = F.from_json(_framed(t), frame, _STRICT)
+    return F.when(_is_whole_object(t, parsed), parsed["value"])
 
 
 def unwrap_json_string(text: str | Column) -> Column:
@@ -133,5 +146,5 @@ def to_json_keep_nulls(struct_col: Column, time_zone: str = "UTC") -> Column:
 
 def is_json_string_field(text: str | Column, name: str) -> Column:
     """True when the field of a JSON object is a string, not a number, a boolean or an object written as one."""
-    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(_col(text)), f"$.{name}", "variant"))
-    return F.coalesce(kind == "STRING", F.lit(False))
+    field = F.from_json(_col(text), T.StructType([T.StructField(name, T.VariantType())]))[name]
+    return F.coalesce(F.schema_of_variant(field) == "STRING", F.lit(False))

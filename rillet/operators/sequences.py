@@ -1,4 +1,4 @@
-"""Order-dependent operators per key: running sums, at-or-after counts, lag, sessions.
+"""Order-dependent operators per key: running sums, at-or-after counts, lag, as-of joins, runs, gaps, sessions.
 
 A plain ``Window.partitionBy(key)`` sends every row of a key to one task, so a
 key holding a third of the data would become one enormous task. Every operator
@@ -18,7 +18,7 @@ and the cross-slice step only sees one row per slice.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -38,10 +38,13 @@ def millis_slice(ms: str | Column, slice_seconds: int) -> Column:
     return F.floor(c / F.lit(int(slice_seconds) * 1000))
 
 
-def running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[Column], value: str, slice_expr: Column, alias: str = "running_total") -> DataFrame:
+def running_sum(
+    df: DataFrame, keys: Sequence[str], order: Sequence[Column], value: str, slice_expr: Column, alias: str = "running_total", opening: DataFrame | None = None
+) -> DataFrame:
     """Sum of non-null ``value`` over the key's rows up to and including each row.
 
-    ``order`` must be a total order within a key and ``slice_expr`` monotone in it.
+    ``order`` must be a total order within a key and ``slice_expr`` monotone in it. ``opening`` may hold a sum to start from
+    for some keys (columns ``keys`` and ``opening``); it is joined to the slices, of which a key has few.
     """
     keys = list(keys)
     v = F.coalesce(F.col(value).cast("bigint"), F.lit(0).cast("bigint"))
@@ -51,6 +54,9 @@ def running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[Column], val
     slices = d.groupBy(*keys, SLICE).agg(F.sum(v).alias("__slice_total"))
     before_w = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     slices = slices.select(*keys, SLICE, F.coalesce(F.sum("__slice_total").over(before_w), F.lit(0).cast("bigint")).alias("__before"))
+    if opening is not None:
+        slices = slices.join(opening.select(*keys, "opening"), keys, "left")
+        slices = slices.select(*keys, SLICE, (F.col("__before") + F.coalesce("opening", F.lit(0))).alias("__before"))
     out = d.join(slices, [*keys, SLICE], "left")
     return out.withColumn(alias, F.col("__local") + F.col("__before")).drop(SLICE, "__local", "__before")
 
@@ -102,6 +108,72 @@ def previous_in_order(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     return out.drop(SLICE, "__prev", "__prev_slice")
 
 
+def with_latest(
+    events: DataFrame, facts: DataFrame, keys: Sequence[str], time: str, columns: Sequence[str], slice_of: Callable[[Column], Column], order: Sequence[str] = (), alias: str = "latest"
+) -> DataFrame:
+    """As-of join: add ``alias``, a struct of the key's last fact at or before each event, or null when there is none.
+
+    Both frames have the ``keys`` (none at all joins the two feeds as wholes) and a ``time`` of the same type. Facts of the
+    same time follow ``order``. The struct holds ``time``, ``order`` and ``columns``. Null keys match nothing.
+    """
+    keys = list(keys)
+    fields = list(dict.fromkeys([time, *order, *columns]))
+    facts = facts.dropna(subset=keys) if keys else facts
+    told = facts.select(*keys, F.col(time), F.lit(0).alias("__kind"), F.struct(*fields).alias("__fact"))
+    asked = events.select(*keys, F.col(time), F.lit(1).alias("__kind"), F.struct(*events.columns).alias("__event"))
+    rows = asked.unionByName(told, allowMissingColumns=True).withColumn(SLICE, slice_of(F.col(time)))
+    # Facts sort before events of the same time, so each event sees them.
+    here = Window.partitionBy(*keys, SLICE).orderBy(time, "__kind", "__fact").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    slices = rows.groupBy(*keys, SLICE).agg(F.max("__fact").alias("__last"))
+    earlier = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    slices = slices.select(*keys, SLICE, F.last("__last", ignorenulls=True).over(earlier).alias("__carried"))
+    found = rows.withColumn("__here", F.last("__fact", ignorenulls=True).over(here)).where("__kind = 1").join(slices, [*keys, SLICE], "left")
+    return found.select("__event.*", F.coalesce("__here", "__carried").alias(alias))
+
+
+def equal_runs(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, columns: Sequence[str], measures: dict[str, Column], slice_expr: Column) -> DataFrame:
+    """Longest runs of rows with the same ``value`` in ``order``: one row for each, numbered from 1 per key (``run_no``).
+
+    ``first`` and ``last`` are structs of ``order`` and ``columns`` in the run's end rows, and each of ``measures`` is
+    summed over its rows, null if all are null. Rows that tie in ``order`` and ``columns`` must have the same value.
+    """
+    keys = list(keys)
+    ends = F.struct(*dict.fromkeys([*order, *columns]))
+    d = df.select(*keys, value, slice_expr.alias(SLICE), ends.alias("__row"), *[m.alias(name) for name, m in measures.items()])
+
+    def numbered(rows: DataFrame, within: list[str], by: list[str], number: str) -> DataFrame:
+        w = Window.partitionBy(*within).orderBy(*by)
+        # The first row of a group has no predecessor and starts a run, also when its value is null.
+        starts = F.when(F.row_number().over(w) == 1, 1).when(F.lag(value).over(w).eqNullSafe(F.col(value)), 0).otherwise(1)
+        return rows.withColumn("__starts", starts).withColumn(number, F.sum("__starts").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+
+    sums = [F.sum(name).alias(name) for name in measures]
+    local = numbered(d, [*keys, SLICE], ["__row"], "__part").groupBy(*keys, SLICE, "__part", value)
+    local = local.agg(F.min("__row").alias("first"), F.max("__row").alias("last"), *sums)
+    whole = numbered(local, keys, [SLICE, "__part"], "run_no").groupBy(*keys, "run_no", value)
+    return whole.agg(F.min("first").alias("first"), F.max("last").alias("last"), *sums)
+
+
+def gap_summary(df: DataFrame, keys: Sequence[str], time: str, slice_expr: Column) -> DataFrame:
+    """Per key: ``rows``, ``first_time``, ``last_time``, and the ``longest_gap`` between neighbouring times with its ``gap_start``.
+
+    ``time`` is a number. Of equal gaps the earliest counts; a key with one row has null gap columns. Slices are summed up
+    by their first and last time, so only these meet across slices.
+    """
+    keys = list(keys)
+
+    def gap(later: Column, earlier: Column) -> Column:
+        return F.when(earlier.isNotNull(), F.struct((later - earlier).alias("length"), (-earlier).alias("start")))
+
+    d = df.select(*keys, F.col(time).alias("__t"), slice_expr.alias(SLICE))
+    d = d.withColumn("__gap", gap(F.col("__t"), F.lag("__t").over(Window.partitionBy(*keys, SLICE).orderBy("__t"))))
+    slices = d.groupBy(*keys, SLICE).agg(F.count(F.lit(1)).alias("rows"), F.min("__t").alias("first_time"), F.max("__t").alias("last_time"), F.max("__gap").alias("__gap"))
+    slices = slices.withColumn("__between", gap(F.col("first_time"), F.lag("last_time").over(Window.partitionBy(*keys).orderBy(SLICE))))
+    longest = F.greatest(F.max("__gap"), F.max("__between"))
+    whole = slices.groupBy(*keys).agg(F.sum("rows").alias("rows"), F.min("first_time").alias("first_time"), F.max("last_time").alias("last_time"), longest.alias("__gap"))
+    return whole.select(*keys, "rows", "first_time", "last_time", F.col("__gap.length").alias("longest_gap"), (-F.col("__gap.start")).alias("gap_start"))
+
+
 def sessions(df: DataFrame, keys: Sequence[str], time: str, gap_seconds: int, value: str, slice_expr: Column) -> DataFrame:
     """Gap sessions per key: a session ends when the next event is more than the gap later.
 

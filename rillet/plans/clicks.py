@@ -27,7 +27,7 @@ from rillet.operators.windows import assign_window, current_window_value, expire
 from rillet.sources.tables import read_table, stream_table
 from rillet.sources.topics import keyed_json_records, write_record_folder
 from rillet.streaming import runner
-from rillet.streaming.state import explode_ranked, running_totals_stream, topk_stream
+from rillet.streaming.partials import PartialTable
 
 CLICK_TOPIC = "web.clicks"
 PURCHASE_TOPIC = "shop.purchases"
@@ -301,16 +301,46 @@ FROM c
 """
 
 
+RUNNING_TOTAL_SCHEMA = T.StructType(
+    [T.StructField("uri", T.StringType()), T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()), T.StructField("record_time", T.TimestampType()), T.StructField("running_total", T.LongType())]
+)
+
+
+def _add_openings(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("uri").agg(F.sum("opening").alias("opening"))
+
+
 def running_click_totals_stream(spark: SparkSession, data_dir: str, target: runner.StreamTarget | None = None) -> DataFrame:
-    """Running totals emitted by a stream, one updated total per click.
+    """The new total of a page's numbers after every single click, emitted by a stream.
 
-    Within a micro-batch a uri's clicks are ordered by (record_time,
-    partition, offset) and summed onto the total kept in state; clicks of a
-    later batch are added after those already emitted.
+    Clicks arrive in the order of (record_time, partition, offset). Each micro-batch sums its own clicks in slices of time,
+    starting from the pages' totals over all earlier batches, so a hot page is spread over tasks; a redelivered click is
+    dropped in streaming state. Returns the rows of all batches so far; with the same ``target`` the job goes on.
     """
-    clicks_stream = distinct_records(stream_table(spark, data_dir, "web_clicks"))
-    totals = running_totals_stream(clicks_stream, "uri", ["record_time", "partition", "offset"], "number", ["partition", "offset"])
-    return runner.materialize(spark, totals, "running-click-totals", "append", target=target)
+    target = target or runner.StreamTarget.fresh(spark, "running-click-totals")
+    arrived, emitted = f"{target.output}/arrived", f"{target.output}/emitted"
+    openings = PartialTable(f"{target.output}/openings", T.StructType([T.StructField("uri", T.StringType()), T.StructField("opening", T.LongType())]), _add_openings)
+    clicks = distinct_records(stream_table(spark, data_dir, "web_clicks")).select("uri", "partition", "offset", "record_time", "number")
+
+    def write_epoch(batch: DataFrame, epoch: int) -> None:
+        session = batch.sparkSession
+        runner.write_once(batch, arrived, runner.EPOCH, epoch)
+        new = session.read.schema(batch.schema).parquet(*runner.finished_writes(session, arrived, number=epoch).values())
+        order = [F.col("record_time"), F.col("partition"), F.col("offset")]
+        totals = running_sum(new, ["uri"], order, "number", time_slice("record_time", URI_SLICE_SECONDS), opening=openings.read(session, before=epoch))
+        runner.write_once(totals.select(*RUNNING_TOTAL_SCHEMA.fieldNames()), emitted, runner.EPOCH, epoch)
+        openings.add(new.groupBy("uri").agg(F.coalesce(F.sum(F.col("number").cast("bigint")), F.lit(0)).alias("opening")), epoch)
+
+    runner.finish(runner.start_epochs(clicks, target.checkpoint, write_epoch))
+    return runner.read_epochs(spark, emitted, RUNNING_TOTAL_SCHEMA)
+
+
+TIMED_RUNNING_TOTALS_SQL = """
+WITH c AS (SELECT DISTINCT ON (partition, "offset") * FROM web_clicks)
+SELECT uri, partition, "offset", record_time, (sum(coalesce(number, 0)) OVER (
+  PARTITION BY uri ORDER BY record_time, partition, "offset" ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))::BIGINT AS running_total
+FROM c
+"""
 
 
 def click_count_so_far(spark: SparkSession, data_dir: str, target: runner.StreamTarget | None = None) -> DataFrame:
@@ -466,15 +496,20 @@ def top_numbers(clicks: DataFrame, k: int = 5, size_seconds: int = 30) -> DataFr
 def top_numbers_per_uri(spark: SparkSession, data_dir: str, k: int = 5, size_seconds: int = 30, target: runner.StreamTarget | None = None) -> DataFrame:
     """Five largest click numbers per uri in each 30-second window, kept by a stream.
 
-    Each (uri, window) keeps at most k numbers in streaming state; every
-    trigger writes the groups whose top-k changed, and the table is read as
-    the newest top-k per group, one row per rank.
+    Each micro-batch keeps the k largest of its own numbers per uri and window, and the largest of these are the answer.
     """
-    clicks_stream = distinct_records(stream_table(spark, data_dir, "web_clicks"))
-    windowed = assign_window(clicks_stream.select("partition", "offset", "uri", "record_time", "number"), "record_time", size_seconds)
-    tops = topk_stream(windowed, "uri", "window_start", "number", k, size_seconds)
-    table = runner.materialize(spark, tops, "top-numbers", "update", keys=["uri", "window_start"], target=target)
-    return explode_ranked(table, ["uri", "window_start"])
+    target = target or runner.StreamTarget.fresh(spark, "top-numbers")
+    schema = T.StructType([T.StructField("uri", T.StringType()), T.StructField("window_start", T.TimestampType()), T.StructField("rank", T.IntegerType()), T.StructField("number", T.IntegerType())])
+
+    def largest(rows: DataFrame) -> DataFrame:
+        top = topk_values(rows.drop("rank"), ["uri", "window_start"], "number", k)
+        return top.select("uri", "window_start", F.col("rank").cast("int").alias("rank"), "number")
+
+    table = PartialTable(target.output, schema, largest)
+    clicks = distinct_records(stream_table(spark, data_dir, "web_clicks"))
+    windowed = assign_window(clicks.select("partition", "offset", "uri", "record_time", "number"), "record_time", size_seconds)
+    runner.finish(runner.start_epochs(windowed.select("uri", "window_start", "number"), target.checkpoint, lambda batch, epoch: table.add(largest(batch), epoch)))
+    return table.read(spark)
 
 
 def top_numbers_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -494,10 +529,17 @@ SELECT uri, window_start, rank::INTEGER AS rank, number FROM (
 # --- click topic: payloads, drift and joins -----------------------------------
 
 
-def click_topic_records(log: DataFrame) -> DataFrame:
-    """Distinct click records of the log with the payload as text."""
-    rows = log.where(F.col("topic") == CLICK_TOPIC).select("partition", "offset", "timestamp", utf8_text("value").alias("payload"))
-    return distinct_records(rows)
+def _payload_records(log: DataFrame, topic: str, lateness: str | None) -> DataFrame:
+    rows = log.where(F.col("topic") == topic).select("partition", "offset", "timestamp", utf8_text("value").alias("payload"))
+    if lateness is None:
+        return distinct_records(rows)
+    # Copies of a record have its time, so an identity can be forgotten once the watermark has passed it.
+    return distinct_records(rows.withWatermark("timestamp", lateness), ["partition", "offset", "timestamp"])
+
+
+def click_topic_records(log: DataFrame, lateness: str | None = None) -> DataFrame:
+    """Distinct click records of the log with the payload as text; on a stream, ``lateness`` sets a watermark."""
+    return _payload_records(log, CLICK_TOPIC, lateness)
 
 
 def quarantine_click_status(records: DataFrame) -> DataFrame:
@@ -579,19 +621,21 @@ FROM r WHERE v IS NOT NULL AND json_valid(v) AND json_type(v) = 'OBJECT'
 """
 
 
-def click_users(log: DataFrame) -> DataFrame:
+def email_user(payload: Column) -> Column:
+    """User of a decoded click: the part of ``email``, or of ``user_email`` without it, before '@', trimmed, lower case."""
+    return F.lower(F.trim(F.substring_index(F.coalesce(payload["email"], payload["user_email"]), "@", 1)))
+
+
+def click_users(log: DataFrame, lateness: str | None = None) -> DataFrame:
     """Click records with their user: the part of the email before '@', trimmed, lower case."""
-    records = click_topic_records(log).where(is_json_object("payload"))
+    records = click_topic_records(log, lateness).where(is_json_object("payload"))
     r = decode_object(F.col("payload"), CLICK_PAYLOAD_SCHEMA)
-    email = F.coalesce(r["email"], r["user_email"])
-    user = F.lower(F.trim(F.substring_index(email, "@", 1)))
-    return records.select(F.col("partition").alias("click_partition"), F.col("offset").alias("click_offset"), F.col("timestamp").alias("click_time"), user.alias("user"))
+    return records.select(F.col("partition").alias("click_partition"), F.col("offset").alias("click_offset"), F.col("timestamp").alias("click_time"), email_user(r).alias("user"))
 
 
-def purchase_users(log: DataFrame) -> DataFrame:
+def purchase_users(log: DataFrame, lateness: str | None = None) -> DataFrame:
     """Purchase records with their user: the username, trimmed, lower case."""
-    rows = log.where(F.col("topic") == PURCHASE_TOPIC).select("partition", "offset", "timestamp", utf8_text("value").alias("payload"))
-    records = distinct_records(rows).where(is_json_object("payload"))
+    records = _payload_records(log, PURCHASE_TOPIC, lateness).where(is_json_object("payload"))
     r = decode_object(F.col("payload"), PURCHASE_PAYLOAD_SCHEMA)
     return records.select(F.col("partition").alias("purchase_partition"), F.col("offset").alias("purchase_offset"), F.col("timestamp").alias("purchase_time"), F.lower(F.trim(r["username"])).alias("user"))
 
@@ -627,13 +671,24 @@ def click_purchase_stream_join(clicks: DataFrame, purchases: DataFrame, within_s
     the state is dropped, and a click without a match is emitted (with null
     purchase fields) once its hour has passed the watermark.
     """
-    c = clicks.withWatermark("click_time", f"{lateness_seconds} seconds")
-    p = purchases.withWatermark("purchase_time", f"{lateness_seconds} seconds").withColumnRenamed("user", "__puser")
-    cond = (c["user"] == p["__puser"]) & interval_condition(c["click_time"], p["purchase_time"], within_seconds)
-    return c.join(p, cond, "leftOuter").select("click_partition", "click_offset", "purchase_partition", "purchase_offset")
+    late = f"{lateness_seconds} seconds"
+    joined = join_within(clicks.withWatermark("click_time", late), purchases.withWatermark("purchase_time", late), within_seconds)
+    return joined.select("click_partition", "click_offset", "purchase_partition", "purchase_offset")
+
+
+def click_purchase_within_hour_stream(spark: SparkSession, data_dir: str, target: runner.StreamTarget | None = None) -> DataFrame:
+    """The one-hour click and purchase join kept running as a stream, clicks without a purchase included.
+
+    Clicks may be ten and purchases twenty seconds late. A click without a purchase is reported once its hour has passed on
+    both topics. On a quiet topic time stands still; a record without a value moves it on and is nothing else.
+    """
+    log = stream_table(spark, data_dir, "topic_log")
+    joined = join_within(click_users(log, "10 seconds"), purchase_users(log, "20 seconds"))
+    joined = joined.select("click_partition", "click_offset", "click_time", "purchase_partition", "purchase_offset", "purchase_time")
+    return runner.materialize(spark, joined, "click-purchase-hour", "append", target=target)
 
 
-CLICK_PURCHASE_HOUR_SQL = """
+_CLICK_PURCHASE_HOUR = """
 WITH c AS (SELECT DISTINCT ON (partition, "offset") partition, "offset", "timestamp", decode(value) AS v FROM topic_log WHERE topic = 'web.clicks'),
 cu AS (SELECT partition AS click_partition, "offset" AS click_offset, "timestamp" AS click_time,
    lower(trim(split_part(coalesce(json_extract_string(v, '$.email'), json_extract_string(v, '$.user_email')), '@', 1))) AS usr
@@ -641,10 +696,13 @@ cu AS (SELECT partition AS click_partition, "offset" AS click_offset, "timestamp
 p AS (SELECT DISTINCT ON (partition, "offset") partition, "offset", "timestamp", decode(value) AS v FROM topic_log WHERE topic = 'shop.purchases'),
 pu AS (SELECT partition AS purchase_partition, "offset" AS purchase_offset, "timestamp" AS purchase_time,
    lower(trim(json_extract_string(v, '$.username'))) AS usr FROM p WHERE v IS NOT NULL AND json_valid(v) AND json_type(v) = 'OBJECT')
-SELECT cu.click_partition, cu.click_offset, pu.purchase_partition, pu.purchase_offset
+SELECT {columns}
 FROM cu LEFT JOIN pu ON cu.usr = pu.usr AND pu.purchase_time >= cu.click_time AND pu.purchase_time <= cu.click_time + INTERVAL 1 HOUR
 """
 
+CLICK_PURCHASE_HOUR_SQL = _CLICK_PURCHASE_HOUR.format(columns="click_partition, click_offset, purchase_partition, purchase_offset")
+TIMED_CLICK_PURCHASE_HOUR_SQL = _CLICK_PURCHASE_HOUR.format(columns="click_partition, click_offset, click_time, purchase_partition, purchase_offset, purchase_time")
+
 
 def click_purchase_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every (click, purchase) pair of the same user, at any times.

@@ -248,7 +248,7 @@ FROM a GROUP BY 1, 2, 3
 # --- platform occupancy ------------------------------------------------------------
 
 
-def _platform_direction(d: Column) -> Column:
+def platform_direction(d: Column) -> Column:
     """Any direction other than 'a' counts as 'b'."""
     return F.when(d == "a", F.lit("a")).otherwise(F.lit("b"))
 
@@ -259,7 +259,7 @@ def platform_steps(arrivals: DataFrame) -> DataFrame:
         F.col("prev_station_id").isNotNull() & F.col("prev_direction").isNotNull(),
         F.struct(
             F.col("prev_station_id").alias("station_id"),
-            _platform_direction(F.col("prev_direction")).alias("direction"),
+            platform_direction(F.col("prev_direction")).alias("direction"),
             F.lit(0).alias("step"),
             F.lit(None).cast("string").alias("train_id"),
             F.lit(None).cast("string").alias("train_status"),
@@ -267,7 +267,7 @@ def platform_steps(arrivals: DataFrame) -> DataFrame:
     )
     fill = F.struct(
         F.col("station_id").alias("station_id"),
-        _platform_direction(F.col("direction")).alias("direction"),
+        platform_direction(F.col("direction")).alias("direction"),
         F.lit(1).alias("step"),
         F.col("train_id").alias("train_id"),
         F.col("train_status").alias("train_status"),
@@ -364,11 +364,11 @@ FROM t, LATERAL (SELECT unnest(range(1, coalesce(entries, 1) + 1)) AS r) WHERE c
 # --- weather -----------------------------------------------------------------------
 
 
-def weather_readings(log: DataFrame) -> DataFrame:
-    """Distinct weather records whose value is a JSON object, decoded."""
+def weather_readings(log: DataFrame, payload: T.StructType = WEATHER_PAYLOAD_SCHEMA) -> DataFrame:
+    """Distinct weather records whose value is a JSON object, decoded with the ``payload`` schema."""
     rows = log.where(F.col("topic") == WEATHER_TOPIC).select("partition", "offset", "timestamp", utf8_text("value").alias("payload"))
     readings = distinct_records(rows).where(is_json_object("payload"))
-    r = decode_object(F.col("payload"), WEATHER_PAYLOAD_SCHEMA)
+    r = decode_object(F.col("payload"), payload)
     return readings.select("partition", "offset", "timestamp", r["temperature"].alias("temperature"), r["status"].alias("status"))
 
 

@@ -1 +1 @@
-"""Structured Streaming: materializing streams into tables, and custom per-group state."""
+"""Structured Streaming: materializing streams into tables, and tables of partial results."""

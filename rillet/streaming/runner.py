@@ -13,7 +13,8 @@ Three ways to materialize, by output mode:
 
 Epochs are written once: every attempt gets a folder of its own, readers see only
 finished attempts, and a retry of a finished epoch writes nothing. So no file is
-ever overwritten, and a reader never meets half an epoch.
+ever overwritten, and a reader never meets half an epoch. A table in update mode is written whole as a snapshot every
+hundred epochs, so readers merge a bounded number of them however long the stream runs.
 
 ``trigger='available_now'`` processes what is there (in several batches when
 the source caps batch size) and stops; ``processing_time`` runs on an interval.
@@ -22,7 +23,7 @@ the source caps batch size) and stops; ``processing_time`` runs on an interval.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -38,6 +39,8 @@ EPOCH = "epoch"
 SNAPSHOTS = "snapshots"
 SNAPSHOT = "snapshot"
 ATTEMPT = "attempt"
+#: Epochs from one snapshot of an update-mode table to the next.
+SNAPSHOT_EVERY = 100
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -100,22 +103,15 @@ def start(
     query_name: str | None = None,
     partition_by: Sequence[str] = (),
     partitions: int | None = -1,
+    keys: Sequence[str] = (),
 ) -> StreamingQuery:
     """Start the stream towards ``target``; returns the running query.
 
     ``partitions`` sets the state partitions of a new stream: -1 (default)
-    means one per core of the cluster, None keeps the session's setting.
+    means one per core of the cluster, None keeps the session's setting. With
+    the ``keys`` of an update-mode table, snapshots are written regularly.
     """
-    spark = stream.sparkSession
-    if partitions == -1:
-        partitions = cluster_cores(spark)
-    # State lives on disk, whatever session the caller has built.
-    with state_partitions(spark, partitions), session_setting(spark, STATE_STORE, ROCKSDB):
-        return _start(stream, target, mode, trigger, interval, query_name, partition_by)
-
-
-def _start(stream, target, mode, trigger, interval, query_name, partition_by) -> StreamingQuery:
-    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", target.checkpoint)
+    writer = stream.writeStream.outputMode(mode)
     if query_name:
         writer = writer.queryName(query_name)
     if mode == "append":
@@ -123,24 +119,48 @@ def _start(stream, target, mode, trigger, interval, query_name, partition_by) ->
         if partition_by:
             writer = writer.partitionBy(*partition_by)
     else:
-        output = target.output
+        schema = stream.schema
 
         def write_epoch(batch: DataFrame, epoch_id: int) -> None:
-            write_once(batch, output, EPOCH, epoch_id)
+            write_once(batch, target.output, EPOCH, epoch_id)
+            if mode == "update" and keys and (epoch_id + 1) % SNAPSHOT_EVERY == 0:
+                snapshot_result(batch.sparkSession, target, schema, keys)
 
         writer = writer.foreachBatch(write_epoch)
+    return _start(stream.sparkSession, writer, target.checkpoint, trigger, interval, partitions)
+
+
+def start_epochs(stream: DataFrame, checkpoint: str, write_epoch: Callable[[DataFrame, int], None], trigger: str = "available_now", interval: str = "10 seconds") -> StreamingQuery:
+    """Start the stream and give each micro-batch to ``write_epoch``, with its number.
+
+    A batch may come again after a failure, so what it writes should go through ``write_once``. Its rows must be read by one
+    action only, or be persisted, as streaming state is updated while they are computed.
+    """
+    return _start(stream.sparkSession, stream.writeStream.foreachBatch(write_epoch), checkpoint, trigger, interval, -1)
+
+
+def _start(spark, writer, checkpoint, trigger, interval, partitions) -> StreamingQuery:
+    if partitions == -1:
+        partitions = cluster_cores(spark)
+    writer = writer.option("checkpointLocation", checkpoint)
     if trigger == "available_now":
         writer = writer.trigger(availableNow=True)
     elif trigger == "once":
         writer = writer.trigger(once=True)
     else:
         writer = writer.trigger(processingTime=interval)
-    return writer.start()
+    # State lives on disk, whatever session the caller has built.
+    with state_partitions(spark, partitions), session_setting(spark, STATE_STORE, ROCKSDB):
+        return writer.start()
 
 
 def run_available(stream: DataFrame, target: StreamTarget, mode: str, **kwargs) -> StreamingQuery:
     """Process everything available now, then stop; raises if the query failed."""
-    query = start(stream, target, mode, trigger="available_now", **kwargs)
+    return finish(start(stream, target, mode, trigger="available_now", **kwargs))
+
+
+def finish(query: StreamingQuery) -> StreamingQuery:
+    """Wait until the query has stopped; raises if it failed."""
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(f"streaming query failed: {query.exception()}")
@@ -153,12 +173,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
-def finished_writes(spark: SparkSession, output: str, prefix: str = EPOCH) -> dict[int, str]:
-    """Number and folder of every finished ``prefix=N`` below ``output``, in order of number.
+def finished_writes(spark: SparkSession, output: str, prefix: str = EPOCH, number: int | None = None) -> dict[int, str]:
+    """Number and folder of every finished ``prefix=N`` below ``output``, or only of ``number``, in order of number.
 
     Spark marks a finished write with a ``_SUCCESS`` file, so one listing finds them all.
     """
-    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{output}/{prefix}=*/{ATTEMPT}=*/_SUCCESS")
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{output}/{prefix}={'*' if number is None else number}/{ATTEMPT}=*/_SUCCESS")
     found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern) or []
     folders = {}
     for status in found:
@@ -169,10 +189,16 @@ def finished_writes(spark: SparkSession, output: str, prefix: str = EPOCH) -> di
 
 def write_once(df: DataFrame, output: str, prefix: str, number: int) -> None:
     """Write ``df`` as ``prefix=number`` below ``output``, unless an earlier attempt finished that."""
-    if number not in finished_writes(df.sparkSession, output, prefix):
+    if not finished_writes(df.sparkSession, output, prefix, number):
         df.write.parquet(f"{output}/{prefix}={number}/{ATTEMPT}={uuid.uuid4().hex}")
 
 
+def read_epochs(spark: SparkSession, output: str, schema: T.StructType) -> DataFrame:
+    """The rows of every finished epoch below ``output``."""
+    epochs = finished_writes(spark, output)
+    return spark.read.schema(schema).parquet(*epochs.values()) if epochs else spark.createDataFrame([], schema)
+
+
 def read_result(spark: SparkSession, target: StreamTarget, mode: str, schema, keys: Sequence[str] = ()) -> DataFrame:
     """Read a materialized stream result as a batch DataFrame with ``schema``."""
     if mode == "append":
@@ -207,7 +233,8 @@ def snapshot_result(spark: SparkSession, target: StreamTarget, schema, keys: Seq
 
     Readers then merge the newest snapshot with the epochs after it instead of
     every epoch since the start, so reading cost stays proportional to the
-    table plus recent changes. Returns the epoch the snapshot covers. Older
+    table plus recent changes. ``start`` does this regularly when it knows the
+    keys. Returns the epoch the snapshot covers. Older
     folders are left in place; removing them is a storage housekeeping step.
     """
     newest = max(finished_writes(spark, target.output), default=None)
@@ -222,5 +249,5 @@ def materialize(spark: SparkSession, stream: DataFrame, label: str, mode: str, k
     With a ``target`` that an earlier call used, only what is new since then is processed; without one, all of it is.
     """
     target = target or StreamTarget.fresh(spark, label)
-    run_available(stream, target, mode, **kwargs)
+    run_available(stream, target, mode, keys=keys, **kwargs)
     return read_result(spark, target, mode, stream.schema, keys)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 import random
 
 import pytest
@@ -17,7 +18,7 @@ from rillet.functions.timefmt import parse_iso_utc, utc_hour_of_millis, utc_week
 from rillet.operators.aggregates import count_by, distinct_count_by, rows_at_max, top_by_count
 from rillet.operators.joins import not_in
 from rillet.operators.records import distinct_records
-from rillet.operators.sequences import count_at_or_after, millis_slice, previous_in_order, running_sum, sessions, time_slice
+from rillet.operators.sequences import count_at_or_after, equal_runs, gap_summary, millis_slice, previous_in_order, running_sum, sessions, time_slice, with_latest
 from rillet.operators.tables import compact_log, filter_table, latest_by_key
 from rillet.operators.windows import assign_window, topk_values, windowed_agg
 from rillet.plans import clicks, transit
@@ -193,6 +194,50 @@ def test_sliced_lag_equals_window(spark, slice_seconds, seed):
     assert sorted(got.collect()) == sorted(want.collect())
 
 
+@pytest.mark.parametrize("keys", [["k"], []])
+@pytest.mark.parametrize("slice_seconds,seed", [(600, 7), (1, 11), (100_000, 13)])
+def test_latest_fact_equals_search(spark, slice_seconds, seed, keys):
+    events, facts = _random_events(spark, seed=seed), _random_events(spark, n=60, seed=seed + 1).select("k", "ms", "o", "v")
+    facts = facts.unionByName(events.limit(20).select("k", "ms", (F.col("o") + 1000).alias("o"), "v")).unionByName(facts.limit(1).withColumn("k", F.lit(None).cast("string")))
+    events = events.unionByName(events.limit(1).withColumns({"k": F.lit(None).cast("string"), "o": F.lit(9999).cast("bigint")}))
+    got = with_latest(events, facts if keys else facts.drop("k"), keys, "ms", ["v"], lambda ms: millis_slice(ms, slice_seconds), order=["o"])
+    told = facts.collect()
+
+    def search(e):
+        known = [(f.ms, f.o, f.v) for f in told if f.ms <= e.ms and (not keys or (f.k == e.k and e.k is not None))]
+        return max(known, key=lambda f: f[:2], default=None)
+
+    rows = got.collect()
+    assert len(rows) == events.count() and got.columns == [*events.columns, "latest"]
+    assert all((tuple(r.latest) if r.latest else None) == search(r) for r in rows)
+
+
+@pytest.mark.parametrize("slice_seconds,seed", [(600, 7), (1, 11), (100_000, 13)])
+def test_runs_equal_grouping_in_order(spark, slice_seconds, seed):
+    df = _random_events(spark, seed=seed)
+    got = equal_runs(df, ["k"], ["ms", "p", "o"], "v", [], {"n": F.lit(1), "flags": F.when(F.col("flag"), 1)}, millis_slice("ms", slice_seconds))
+    want = []
+    for key, rows in itertools.groupby(sorted(df.collect(), key=lambda r: (r.k, r.ms, r.p, r.o)), key=lambda r: r.k):
+        for number, (value, run) in enumerate(itertools.groupby(rows, key=lambda r: r.v), 1):
+            run = list(run)
+            want.append((key, number, value, run[0].o, run[-1].o, len(run), sum(r.flag for r in run) or None))
+    assert sorted(((r.k, r.run_no, r.v, r.first.o, r.last.o, r.n, r.flags) for r in got.collect()), key=repr) == sorted(want, key=repr)
+
+
+@pytest.mark.parametrize("slice_seconds,seed", [(600, 7), (1, 11), (100_000, 13)])
+def test_gaps_equal_differences_in_order(spark, slice_seconds, seed):
+    single = spark.createDataFrame([("once", 5)], "k string, ms bigint")
+    df = _random_events(spark, seed=seed).select("k", (F.col("ms") - F.col("ms") % 60_000).alias("ms")).union(single)
+    want = {}
+    for key, rows in itertools.groupby(sorted(df.collect()), key=lambda r: r.k):
+        times = [r.ms for r in rows]
+        gaps = [(b - a, -a) for a, b in zip(times, times[1:])]
+        longest = max(gaps, default=(None, None))
+        want[key] = (len(times), times[0], times[-1], longest[0], None if longest[1] is None else -longest[1])
+    got = gap_summary(df, ["k"], "ms", millis_slice("ms", slice_seconds)).collect()
+    assert {r.k: tuple(r)[1:] for r in got} == want
+
+
 @pytest.mark.parametrize("slice_seconds,seed", [(60, 7), (1, 11), (7200, 13)])
 def test_sliced_sessions_equal_unsliced(spark, slice_seconds, seed):
     df = _random_events(spark, seed=seed).withColumn("ts", F.timestamp_millis("ms"))
@@ -251,12 +296,12 @@ def test_ridership_seed_month_parsing_is_lenient(spark):
 
 def test_only_one_whole_json_object_counts(spark):
     # Made-up payloads: broken in ways that lenient parsers accept.
-    texts = ["{'a':1}", '{"a":1}x}', '{"a":1} {"b":2}', '{"a":1}xyz', '{"a":{"b":[1]}} ', '{"a":1,"a":2}', "{}", "[1]", '{"a":1']
+    texts = ["{'a':1}", '{"a":1}x}', '{"a":1} {"b":2}', '{"a":1}xyz', '{"a":{"b":[1]}} ', '{"a":1,"a":2}', "{}", "[1]", '{"a":1', '{"a":1,}', '{"a":1},"b":2', '{"crime_id":"1"},"z":"q"']
     rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string").orderBy("i")
-    assert [r[0] for r in rows.select(payloads.is_json_object("t")).collect()] == [False, False, False, False, True, True, True, False, False]
+    assert [r[0] for r in rows.select(payloads.is_json_object("t")).collect()] == [False, False, False, False, True, True, True, False, False, False, False, False]
     assert rows.select(payloads.payload_keys("t")).collect()[5][0] == ["a"]
-    ids = spark.createDataFrame([('{"crime_id":"7"}',), ('{"crime_id":7}',), ('{"crime_id":null}',), ("{}",)], "t string")
-    assert [r[0] for r in ids.select(payloads.is_json_string_field("t", "crime_id")).collect()] == [True, False, False, False]
+    ids = spark.createDataFrame([('{"crime_id":"7"}',), ('{"crime_id":7}',), ('{"crime_id":null}',), ("{}",), ('{"crime_id":"1","a":1,"a":2}',)], "t string")
+    assert [r[0] for r in ids.select(payloads.is_json_string_field("t", "crime_id")).collect()] == [True, False, False, False, True]
 
 
 def test_only_full_iso_dates_are_times(spark):

@@ -6,7 +6,10 @@ import datetime as dt
 import json
 import math
 import os
+import random
+from collections import Counter, defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from compare import data_root, spark_rows
@@ -14,8 +17,7 @@ from rillet.operators.records import distinct_records
 from rillet.plans import archive, clicks, incidents, transit
 from rillet.sources.tables import read_table
 from rillet.sources.topics import keyed_json_records, write_record_folder
-from rillet.streaming import runner
-from rillet.streaming.state import explode_ranked, topk_stream
+from rillet.streaming import partials, runner
 
 UTC = dt.timezone.utc
 
@@ -157,25 +159,85 @@ def test_click_purchase_stream_join_emits_unmatched_after_hour(spark, scratch):
     assert not any(c == 1 and p is None for c, p in got)
 
 
-def test_topk_stream_evicts_closed_windows(spark, scratch):
-    folder = os.path.join(scratch, "nums")
-    schema = "uri string, window_start timestamp, number int"
-    at = lambda m: dt.datetime(2026, 3, 2, 10, m, tzinfo=UTC)
+CLICK = "partition int, offset bigint, record_time timestamp, email string, timestamp string, uri string, number int"
+
+
+def _click_waves() -> list[list[tuple]]:
+    """Made-up clicks in order of time, in three deliveries: one page has most of them, some tie, some come twice."""
+    pick = random.Random(11)
+    rows, second = [], 0
+    for i in range(400):
+        second += pick.choice((0, 0, 1, 45))
+        uri = "hot" if pick.random() < 0.7 else pick.choice("ab")
+        rows.append((i % 3, i, dt.datetime(2026, 3, 2, tzinfo=UTC) + dt.timedelta(seconds=second), None, None, uri, pick.choice((None, 1, 7, 7, 900))))
+    return [rows[:150] + rows[100:120], rows[140:260], rows[260:]]
+
+
+@pytest.fixture()
+def click_deliveries(spark, scratch):
+    """Each step delivers the next wave of clicks and gives all clicks so far, without copies."""
+
+    def deliver():
+        seen = {}
+        for wave in _click_waves():
+            spark.createDataFrame(wave, CLICK).repartition(3).write.mode("append").parquet(f"{scratch}/web_clicks.parquet")
+            seen |= {(r[0], r[1]): r for r in wave}
+            yield list(seen.values())
+
+    return deliver
+
+
+def test_running_totals_go_on_over_batches_and_restarts(spark, scratch, click_deliveries, monkeypatch):
+    monkeypatch.setattr(partials, "SNAPSHOT_EVERY", 2)
+    target = runner.StreamTarget(f"{scratch}/out", f"{scratch}/ckpt")
+    for seen in click_deliveries():
+        got = clicks.running_click_totals_stream(spark, scratch, target).collect()
+        totals, want = Counter(), {}
+        for partition, offset, time, _, _, uri, number in sorted(seen, key=lambda r: (r[2], r[0], r[1])):
+            totals[uri] += number or 0
+            want[partition, offset] = (uri, totals[uri])
+        assert len(got) == len(want)
+        assert {(r.partition, r.offset): (r.uri, r.running_total) for r in got} == want
+
+
+def test_top_numbers_merge_over_batches_and_restarts(spark, scratch, click_deliveries, monkeypatch):
+    monkeypatch.setattr(partials, "SNAPSHOT_EVERY", 2)
+    target = runner.StreamTarget(f"{scratch}/out", f"{scratch}/ckpt")
+    for seen in click_deliveries():
+        got = clicks.top_numbers_per_uri(spark, scratch, k=3, target=target)
+        groups = defaultdict(list)
+        for _, _, time, _, _, uri, number in seen:
+            if number is not None:
+                groups[uri, int(time.timestamp()) // 30 * 30].append(number)
+        want = {(uri, start, rank): n for (uri, start), numbers in groups.items() for rank, n in enumerate(sorted(numbers, reverse=True)[:3], 1)}
+        assert {(r.uri, r.s, r.rank): r.number for r in got.selectExpr("uri", "unix_seconds(window_start) AS s", "rank", "number").collect()} == want
+    kept = spark.read.option("recursiveFileLookup", "true").parquet(target.output).groupBy(F.input_file_name(), "uri", "window_start").count()
+    assert kept.where("count > 3").count() == 0
+    assert "Python" not in got._jdf.queryExecution().executedPlan().toString()
+
+
+def test_hourly_join_reports_every_click_once_across_restarts(spark, scratch):
+    # Made-up records of a busy user u, a user without purchases and a click without a user; times in minutes.
+    def click(offset: int, minute: int, user: str | None) -> tuple:
+        return ("web.clicks", 0, offset, minute, json.dumps({"email": user and f"{user}@example.org", "uri": "x"}))
+
+    def purchase(offset: int, minute: int, user: str) -> tuple:
+        return ("shop.purchases", 0, offset, minute, json.dumps({"username": user.upper() + " "}))
+
     waves = [
-        [("a", at(0), 5), ("a", at(0), 5), ("a", at(0), 3), ("a", at(0), 1), ("a", at(1), None)],
-        [("a", at(30), 7)],
-        [("a", at(40), 2)],
-        [("a", at(0), 9), ("a", at(40), 8)],
+        [click(1, 0, "u"), click(1, 0, "u"), click(2, 5, "w"), purchase(1, 0, "u"), purchase(2, 60, "u"), click(3, 61, None), ("web.clicks", 0, 9, 61, "cut {")],
+        [click(4, 90, "u"), purchase(3, 90, "u"), purchase(4, 150, "u"), purchase(5, 151, "u")],
+        [("web.clicks", 0, 10, 400, None), ("shop.purchases", 0, 10, 400, None)],
     ]
-    target = runner.StreamTarget(os.path.join(scratch, "out"), os.path.join(scratch, "ckpt"))
-    for rows in waves:
-        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(folder)
-        s = spark.readStream.schema(schema).parquet(folder).withWatermark("window_start", "5 minutes")
-        tops = topk_stream(s, "uri", "window_start", "number", 3, 60, salt_buckets=2, watermarked=True)
-        runner.run_available(tops, target, "update")
-    table = runner.read_result(spark, target, "update", tops.schema, keys=["uri", "window_start"])
-    got = {(r.window_start.minute, r.rank): r.number for r in explode_ranked(table, ["uri", "window_start"]).collect()}
-    assert got == {(0, 1): 5, (0, 2): 5, (0, 3): 3, (30, 1): 7, (40, 1): 8, (40, 2): 2}
+    target = runner.StreamTarget(f"{scratch}/out", f"{scratch}/ckpt")
+    for wave in waves:
+        rows = [(None, value and value.encode(), topic, p, o, dt.datetime(2026, 3, 2, tzinfo=UTC) + dt.timedelta(minutes=m), 0) for topic, p, o, m, value in wave]
+        log = spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int")
+        log.write.mode("append").parquet(f"{scratch}/topic_log.parquet")
+        got = clicks.click_purchase_within_hour_stream(spark, scratch, target).collect()
+    pairs = sorted(((r.click_offset, r.purchase_offset) for r in got), key=repr)
+    assert pairs == [(1, 1), (1, 2), (2, None), (3, None), (4, 3), (4, 4)]
+    assert all((r.purchase_time is None) == (r.purchase_offset is None) for r in got)
 
 
 def test_call_ingest_restart_lands_each_record_once(spark, scratch):
@@ -188,7 +250,7 @@ def test_call_ingest_restart_lands_each_record_once(spark, scratch):
         stream = spark.readStream.schema(log.schema).option("maxFilesPerTrigger", 1).parquet(folder)
         incidents.ingest_calls_stream(stream, accepted, quarantine, ckpt).awaitTermination()
         _split_into_files(log.where(F.col("partition") != 0), folder, 2) if _ == 0 else None
-    landed = incidents.read_landed(spark, accepted, incidents.ACCEPTED_CALL_SCHEMA)
+    landed = runner.read_epochs(spark, accepted, incidents.ACCEPTED_CALL_SCHEMA)
     rejected = spark.read.parquet(quarantine)
     records = distinct_records(incidents.call_log_rows(log))
     assert landed.count() + rejected.count() == records.count()
