@@ -13,6 +13,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +26,7 @@ BACKOFF = 0.4
 #: Bytes of text in a block, on average; a block is held in a task's memory.
 BLOCK_BYTES = 8 << 20
 COUNTS = "bucket bigint, block bigint, grams binary, counts binary"
+TOTALS = "bucket bigint, block bigint, totals binary"
 
 
 def _grams(texts: Texts, order: int) -> tuple[list[np.ndarray], np.ndarray]:
@@ -61,10 +63,39 @@ def _unpack(data: bytes) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
 
 
-def _count_block(order: int, buckets: int):
-    def count(block: pa.Table) -> pa.Table:
+def _candidates(by_order: list[np.ndarray], others: list[np.ndarray]) -> np.ndarray:
+    """The n-grams to count next: at first words and word pairs, then those one longer that may occur elsewhere (0: none here)."""
+    if not others:
+        return np.concatenate(by_order[:2])
+    n = len(others)
+    shorter = (by_order[n - 1] != 0) & (others[n - 1] > 0)
+    return np.where(shorter & np.concatenate(([False], shorter[:-1]))[: len(shorter)], by_order[n], np.uint64(0))
+
+
+def _others(by_order: list[np.ndarray], counts: pa.Table) -> list[np.ndarray]:
+    """How often the n-gram that ends at each word occurs elsewhere, for every n counted so far."""
+    others: list[np.ndarray] = []
+    for level in range(max(len(by_order) - 1, 1)):
+        rows = counts.filter(pc.equal(counts["level"], level)).sort_by("bucket")
+        if not len(rows):
+            break
+        grams = _candidates(by_order, others)
+        _, place = np.unique(grams, return_inverse=True)
+        # Every occurrence is scored by the others: it is left out of its own counts.
+        found = np.concatenate([_unpack(x).astype(np.int64) for x in rows["totals"].to_pylist()])[place] - 1
+        others += list(found.reshape(min(len(by_order), 2), -1)) if level == 0 else [np.where(grams != 0, found, 0)]
+    return others
+
+
+def _count_block(order: int, buckets: int, first: bool):
+    """For each block, its n-grams with their numbers in the block; all but the ``first`` call get the counts known so far."""
+
+    def count(block: pa.Table, counts: pa.Table | None) -> pa.Table:
+        if not len(block):
+            return pa.table({"bucket": pa.array([], pa.int64()), "block": pa.array([], pa.int64()), "grams": pa.array([], pa.binary()), "counts": pa.array([], pa.binary())})
         texts = Texts(block.combine_chunks().to_batches()[0])
-        grams, counts = np.unique(np.concatenate(_grams(texts, order)[0]), return_counts=True)
+        by_order, _ = _grams(texts, order)
+        grams, counts = np.unique(_candidates(by_order, [] if counts is None else _others(by_order, counts)), return_counts=True)
         bucket = _bucket(grams, buckets)
         cuts = np.flatnonzero(np.concatenate(([True], bucket[1:] != bucket[:-1]))) if len(bucket) else np.zeros(0, np.int64)
         stops = np.append(cuts[1:], len(grams))
@@ -77,7 +108,7 @@ def _count_block(order: int, buckets: int):
             }
         )
 
-    return count
+    return (lambda block: count(block, None)) if first else (lambda block, counts: count(block, counts))
 
 
 def _sum_counts(part: pa.Table) -> pa.Table:
@@ -94,10 +125,7 @@ def _score_block(order: int, words_in_corpus: int):
     def score(block: pa.Table, counts: pa.Table) -> pa.Table:
         texts = Texts(block.combine_chunks().to_batches()[0])
         by_order, first = _grams(texts, order)
-        _, place = np.unique(np.concatenate(by_order), return_inverse=True)
-        totals = counts.sort_by("bucket")["totals"].to_pylist()
-        # Every occurrence is scored by the others: it is left out of its own counts.
-        others = (np.concatenate([np.zeros(0, np.int64), *(_unpack(x).astype(np.int64) for x in totals)]) - 1)[place].reshape(order, -1).astype(float)
+        others = [x.astype(float) for x in _others(by_order, counts)] or [np.zeros(0)] * order
         score = np.log10(np.maximum(others[0], BACKOFF) / max(words_in_corpus - 1, 1))
         for n in range(1, order):
             context = np.concatenate(([0.0], others[n - 1][:-1]))
@@ -121,8 +149,11 @@ def backoff_scores(docs: DataFrame, order: int = ORDER) -> DataFrame:
     size = docs.select("text").mapInArrow(_measure, "bytes bigint, words bigint").agg(F.sum("bytes"), F.sum("words")).first()
     blocks, words = (size[0] or 0) // BLOCK_BYTES + 1, size[1] or 0
     dealt = docs.select("doc_id", "text", F.pmod(F.xxhash64(F.col("doc_id").cast("string"), "text"), F.lit(blocks)).alias("block"))
-    parts = dealt.groupBy("block").applyInArrow(_count_block(order, blocks), COUNTS)
-    counts = parts.groupBy("bucket").applyInArrow(_sum_counts, "bucket bigint, block bigint, totals binary")
+    parts = dealt.groupBy("block").applyInArrow(_count_block(min(order, 2), blocks, True), COUNTS)
+    counts = parts.groupBy("bucket").applyInArrow(_sum_counts, TOTALS).withColumn("level", F.lit(0))
+    for longer in range(3, order + 1):
+        parts = dealt.groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(_count_block(longer, blocks, False), COUNTS)
+        counts = counts.unionByName(parts.groupBy("bucket").applyInArrow(_sum_counts, TOTALS).withColumn("level", F.lit(longer - 2)))
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_words bigint, log10_score double"
     return dealt.groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(_score_block(order, words), schema)
 
