@@ -11,7 +11,7 @@ from collections.abc import Iterable, Iterator
 
 import ahocorasick
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.llm.buffers import CHUNK_BYTES
@@ -21,6 +21,8 @@ from rillet.sources.tables import read_table
 ERROR_SHARE = 0.05
 #: Letters of items that one pass over the documents looks for; more items take more passes.
 BLOCK_LETTERS = 4_000_000
+#: Items with fewer letters are too common to tell a leak: "the" stands in most texts.
+MIN_LETTERS = 20
 MATCHES = "item_id bigint, distance int, start int, stop int"
 
 
@@ -104,14 +106,24 @@ def closest_end(masks: dict[str, int], length: int, text: str) -> tuple[int, int
     return best, end
 
 
+def _letters(text: str) -> Column:
+    """Length of a text once its white space is normalised."""
+    return F.length(F.regexp_replace(F.trim(F.regexp_replace(text, r"(?U)\s+", " ")), " +", " "))
+
+
+def items_too_short(items: DataFrame) -> DataFrame:
+    """The items that ``benchmark_matches`` does not look for, as they have fewer than ``MIN_LETTERS`` letters."""
+    return items.filter(F.coalesce(_letters("text"), F.lit(0)) < MIN_LETTERS)
+
+
 def benchmark_matches(docs: DataFrame, items: DataFrame, error_share: float = ERROR_SHARE) -> DataFrame:
     """One row for each document and item found in it: ``doc_id``, ``item_id``, ``distance``, ``start`` and ``stop`` (letters of the normalised text).
 
-    Items are taken in blocks of bounded size, each of which passes over all documents. Null and empty items match
-    nothing, and so do null and empty texts. Items that are equal are all reported; repeated documents give repeated
+    Items are taken in blocks of bounded size, each of which passes over all documents. Items of fewer
+    than ``MIN_LETTERS`` letters are not judged (``items_too_short`` lists them); null and empty texts match nothing. Items that are equal are all reported; repeated documents give repeated
     rows. Other columns are left out.
     """
-    items = items.filter(F.length(F.trim("text")) > 0).select("item_id", "text").distinct()
+    items = items.filter(_letters("text") >= MIN_LETTERS).select("item_id", "text").distinct()
     letters = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = letters // BLOCK_LETTERS + 1
     found = None

@@ -25,6 +25,8 @@ from rillet.sources.tables import read_table
 TRAINING_ROWS = 8000
 #: Probabilities are kept this far from 0 and 1, so that no single piece of evidence is final.
 MARGIN = 0.01
+#: Most documents that a parent's rate may be worth.
+MOST_WORTH = 1000.0
 
 
 def text_features(texts: Texts) -> np.ndarray:
@@ -86,15 +88,24 @@ def fit_classifier(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS
     return LogisticModel(features, sample["label"].to_numpy())
 
 
-def _shrinkage(sites: DataFrame) -> float:
-    """How many documents the parent's rate is worth: few where the sites' rates differ much."""
-    rate = F.sum("good") / F.sum("n")
-    row = sites.agg(rate.alias("rate"), F.sum("n").alias("n"), F.count("*").alias("sites"), (F.sum(F.col("good") ** 2 / F.col("n")) / F.sum("n") - rate**2).alias("spread")).first()
-    if not row["n"]:
-        return 1.0
-    single = max(row["rate"] * (1 - row["rate"]), 1e-6)
-    between = max(row["spread"] - single * row["sites"] / row["n"], single / 1000)
-    return max(single / between - 1, 1.0)
+def parent_worth(sites: DataFrame, parent: list[str]) -> float:
+    """How many documents a parent's rate is worth to its sites: few where they differ much from it, many where they agree.
+
+    ``sites`` has ``n`` documents and a sum of scores ``good`` for each site; the sites of one ``parent`` (or of all, if it
+    is empty) are measured against its rate. Their spread is compared with that of documents drawn at random, and with that
+    of sites whose documents are all alike. A parent with one site says nothing.
+    """
+    groups = sites.groupBy(*parent).agg(F.sum("good").alias("good"), F.sum("n").alias("n"), F.sum(F.col("n") ** 2).alias("squares"), F.sum(F.col("good") ** 2 / F.col("n")).alias("spread"), F.count("*").alias("sites"))
+    single = F.col("good") / F.col("n") * (1 - F.col("good") / F.col("n"))
+    row = groups.agg(
+        F.sum(F.col("spread") - F.col("good") ** 2 / F.col("n")).alias("found"),
+        F.sum(single * (F.col("sites") - 1)).alias("random"),
+        F.sum(single * (F.col("n") - F.col("squares") / F.col("n"))).alias("alike"),
+    ).first()
+    if not row["alike"] or row["alike"] <= row["random"]:
+        return MOST_WORTH
+    share = (row["found"] - row["random"]) / (row["alike"] - row["random"])
+    return min(max(1 / max(share, 1e-9) - 1, 1.0), MOST_WORTH)
 
 
 def _log_odds(p: Column) -> Column:
@@ -122,16 +133,20 @@ def quality_posteriors(docs: DataFrame, labels: DataFrame, host: Column, path: C
 
     paths = judged.groupBy("host", "path").agg(F.count("*").alias("n"), F.sum("text_score").alias("good"))
     hosts = paths.groupBy("host").agg(F.sum("n").alias("n"), F.sum("good").alias("good"))
-    overall = hosts.agg(F.sum("good") / F.sum("n")).first()[0] or 0.5
-    host_worth, path_worth = _shrinkage(hosts), _shrinkage(paths)
-    host_rates = hosts.select("host", ((F.col("good") + host_worth * overall) / (F.col("n") + host_worth)).alias("host_rate"))
-    rates = paths.join(host_rates, "host").select("host", "path", ((F.col("good") + path_worth * F.col("host_rate")) / (F.col("n") + path_worth)).alias("site_rate"))
+    total = hosts.agg(F.sum("n").alias("n"), F.sum("good").alias("good")).first()
+    host_worth, path_worth = parent_worth(hosts, []), parent_worth(paths, ["host"])
     # Written first, so that Spark knows its size and broadcasts it if it is small.
-    rates = stored(rates, "site-rates")
+    sites = stored(paths.join(hosts.select("host", F.col("n").alias("host_n"), F.col("good").alias("host_good")), "host"), "sites")
+
+    # A document is judged by the others of its site, so its own score is left out of every level.
+    own = F.col("text_score")
+    everywhere = (F.lit(total["good"]) - own) / (total["n"] - 1) if (total["n"] or 0) > 1 else F.lit(0.5)
+    host_rate = (F.col("host_good") - own + host_worth * everywhere) / (F.col("host_n") - 1 + host_worth)
+    judged = judged.join(sites, ["host", "path"]).withColumn("site_rate", (F.col("good") - own + path_worth * host_rate) / (F.col("n") - 1 + path_worth))
 
     # The classifier's odds hold the rate of its sample; the site's rate takes that prior's place.
     odds = _log_odds(F.col("text_score")) - _log_odds(F.lit(model.base_rate)) + _log_odds(F.col("site_rate"))
-    scored = judged.join(rates, ["host", "path"]).withColumn("score", 1 / (1 + F.exp(-odds)))
+    scored = judged.withColumn("score", 1 / (1 + F.exp(-odds)))
     return scored.select("doc_id", "text_score", "site_rate", "score", (F.col("score") >= 0.5).alias("kept"))
 
 

@@ -204,7 +204,9 @@ def find_repeats(docs: DataFrame, length: int = LENGTH, whole_letters: bool = Fa
     ``row`` and ``marks`` of the input are replaced or dropped.
     """
     docs = docs.drop("repeats", "kept", "row", "marks")
-    row = F.unhex(F.md5(F.concat_ws("|", F.col("doc_id").cast("string"), F.col("text"))))
+    # With the id's length in front, no two different rows spell the same text.
+    doc_id = F.col("doc_id").cast("string")
+    row = F.unhex(F.md5(F.concat_ws("|", F.coalesce(F.length(doc_id), F.lit(-1)).cast("string"), doc_id, "text")))
     texts = docs.select(row.alias("row"), "text")
     passages = stored(texts.mapInArrow(_passages(length), PASSAGES), "passages")
 
