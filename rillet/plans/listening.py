@@ -1,4 +1,4 @@
-"""Listening reports from the music-service event log (``user_activity``): subscription periods and songs playing at once.
+"""Listening reports from the music-service event log (``user_activity``): subscription periods, songs playing at once, related artists.
 
 Rows of one user, or of one hour, are solved in slices of time that only exchange sums and end rows, so neither a very
 active user nor a busy day is ever one task.
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rillet.functions.timefmt import MS_PER_HOUR
+from rillet.operators.overlaps import closest_by_overlap
 from rillet.operators.sequences import equal_runs, millis_slice
 from rillet.plans.activity import SONG_PAGE
 from rillet.sources.tables import read_table
@@ -92,3 +93,20 @@ s AS (SELECT h.h, sum(least(p.e, h.h + 3600000) - greatest(p.b, h.h)) / 1000 AS
 SELECT make_timestamptz(h * 1000) AS hour_start, any_value(started)::BIGINT AS plays_started, max(n)::BIGINT AS peak, make_timestamptz(arg_max(t, (n, -t)) * 1000) AS peak_time, any_value(played)::DOUBLE AS played_seconds
 FROM r JOIN s USING (h) GROUP BY h
 """
+
+
+def related_artists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each artist the five others with the most similar listeners, for a list of what fans also play."""
+    plays = read_table(spark, data_dir, "user_activity").where(F.col("userId") != "")
+    related = closest_by_overlap(plays.select(F.col("artist").alias("item"), F.col("userId").alias("member")))
+    return related.select(F.col("item").alias("artist"), "rank", F.col("other").alias("related_artist"), F.col("shared").alias("shared_listeners"), "similarity")
+
+
+RELATED_ARTISTS_SQL = """
+WITH l AS (SELECT DISTINCT artist, userId FROM user_activity WHERE artist IS NOT NULL AND userId <> ''),
+n AS (SELECT artist, count(*) AS listeners FROM l GROUP BY 1),
+p AS (SELECT a.artist, b.artist AS related_artist, count(*)::BIGINT AS shared_listeners FROM l a JOIN l b USING (userId) WHERE a.artist <> b.artist GROUP BY 1, 2),
+s AS (SELECT p.*, shared_listeners / (a.listeners + b.listeners - shared_listeners) AS similarity FROM p JOIN n a USING (artist) JOIN n b ON b.artist = related_artist),
+r AS (SELECT *, row_number() OVER (PARTITION BY artist ORDER BY similarity DESC, shared_listeners DESC, related_artist)::INTEGER AS rank FROM s)
+SELECT artist, rank, related_artist, shared_listeners, similarity FROM r WHERE rank <= 5
+"""
