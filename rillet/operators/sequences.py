@@ -190,25 +190,35 @@ def sessions(df: DataFrame, keys: Sequence[str], time: str, gap_seconds: int, va
     d = d.withColumn("__new", F.when(prev.isNull() | ((F.col("__t") - prev) > gap_us), 1).otherwise(0))
     d = d.withColumn("__local_id", F.sum("__new").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
     local = d.groupBy(*keys, SLICE, "__local_id").agg(
-        F.min("__t").alias("__start"),
-        F.max("__t").alias("__end"),
-        F.count(F.lit(1)).alias("__n"),
-        F.coalesce(F.sum(F.col(value).cast("bigint")), F.lit(0).cast("bigint")).alias("__total"),
+        F.timestamp_micros(F.min("__t")).alias("session_start"),
+        F.timestamp_micros(F.max("__t")).alias("session_end"),
+        F.count(F.lit(1)).alias("click_count"),
+        F.coalesce(F.sum(F.col(value).cast("bigint")), F.lit(0).cast("bigint")).alias("number_total"),
     )
-    w2 = Window.partitionBy(*keys).orderBy("__start", "__end")
-    prev_end = F.lag("__end").over(w2)
-    local = local.withColumn("__new", F.when(prev_end.isNull() | ((F.col("__start") - prev_end) > gap_us), 1).otherwise(0))
-    local = local.withColumn("__sid", F.sum("__new").over(w2.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    merged = local.groupBy(*keys, "__sid").agg(
-        F.min("__start").alias("__start"),
-        F.max("__end").alias("__end"),
-        F.sum("__n").alias("click_count"),
-        F.sum("__total").alias("number_total"),
-    )
-    return merged.select(
-        *keys,
-        F.timestamp_micros("__start").alias("session_start"),
-        F.timestamp_micros("__end").alias("session_end"),
-        F.col("click_count").cast("bigint").alias("click_count"),
-        F.col("number_total").cast("bigint").alias("number_total"),
+    return merge_sessions(local, keys, gap_seconds)
+
+
+def merge_sessions(parts: DataFrame, keys: Sequence[str], gap_seconds: int) -> DataFrame:
+    """Sessions from parts of sessions, in the columns of ``sessions``: parts that overlap or lie within the gap become one."""
+    keys = list(keys)
+    start, end = F.unix_micros("session_start"), F.unix_micros("session_end")
+    w = Window.partitionBy(*keys).orderBy("session_start", "session_end")
+    reached = F.max(end).over(w.rowsBetween(Window.unboundedPreceding, -1))
+    parts = parts.withColumn("__new", F.when(reached.isNull() | ((start - reached) > int(gap_seconds) * 1_000_000), 1).otherwise(0))
+    parts = parts.withColumn("__sid", F.sum("__new").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    merged = parts.groupBy(*keys, "__sid").agg(
+        F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"), F.sum("click_count").alias("click_count"), F.sum("number_total").alias("number_total")
     )
+    return merged.drop("__sid")
+
+
+def running_max(df: DataFrame, order: Sequence[str], column: str, slice_expr: Column, alias: str) -> DataFrame:
+    """Add the largest value of ``column`` up to and including each row, in ``order`` over all rows.
+
+    ``slice_expr`` must rise with ``order``. Only one value per slice is carried on, so the rows are never sorted in one task.
+    """
+    d = df.withColumn(SLICE, slice_expr)
+    here = F.max(column).over(Window.partitionBy(SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    earlier = F.max("__largest").over(Window.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1))
+    slices = d.groupBy(SLICE).agg(F.max(column).alias("__largest")).select(SLICE, earlier.alias("__earlier"))
+    return d.withColumn("__here", here).join(slices, SLICE).withColumn(alias, F.greatest("__here", "__earlier")).drop(SLICE, "__here", "__earlier")

@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rillet.operators.records import TOPIC_IDENTITY, distinct_records
+
 
 def latest_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str]) -> DataFrame:
     """Per key, the ``values`` of the row with the largest ``order`` (compared as a tuple)."""
@@ -39,11 +41,12 @@ def filter_table(table: DataFrame, predicate: Column) -> DataFrame:
 def compact_log(log: DataFrame) -> DataFrame:
     """Log compaction: the last record per (topic, partition, key), null values deleting the key.
 
-    Records with a null key cannot be compacted and are all kept.
+    Records with a null key cannot be compacted and are all kept. Redelivered copies count once; only records without a key
+    need a step of their own for that, so every payload is shuffled once.
     """
     keyed = log.where(F.col("key").isNotNull())
     cols = ["offset", "key", "value", "timestamp"]
     last = keyed.groupBy("topic", "partition", "key").agg(F.max_by(F.struct(*cols), F.col("offset")).alias("__last"))
     last = last.select("topic", "partition", *[F.col("__last")[c].alias(c) for c in cols]).where(F.col("value").isNotNull())
-    unkeyed = log.where(F.col("key").isNull()).select("topic", "partition", *cols)
+    unkeyed = distinct_records(log.where(F.col("key").isNull()), TOPIC_IDENTITY).select("topic", "partition", *cols)
     return last.unionByName(unkeyed)

@@ -21,9 +21,11 @@ from rillet.functions.timefmt import utc_date_of_timestamp
 from rillet.operators.records import TOPIC_IDENTITY, distinct_records
 from rillet.operators.tables import compact_log
 from rillet.session import scratch_path
-from rillet.sources.tables import read_table, stream_table
+from rillet.sources.tables import BYTES_PER_TRIGGER, read_table, stream_table
 from rillet.streaming import runner
 
+#: Consecutive offsets of one topic partition that an archive file may hold.
+OFFSETS_PER_FILE = 1_000_000
 RECORD_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp"]
 
 
@@ -51,8 +53,7 @@ SELECT topic, partition, "offset", (epoch_us("timestamp") // 1000)::BIGINT AS ro
 
 def compact_topic_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last record per (topic, partition, key); keys whose last value is null are deleted."""
-    records = distinct_records(_log(spark, data_dir), TOPIC_IDENTITY)
-    return compact_log(records).select("topic", "partition", "offset", "key", "value", "timestamp")
+    return compact_log(_log(spark, data_dir)).select("topic", "partition", "offset", "key", "value", "timestamp")
 
 
 COMPACTED_LOG_SQL = """
@@ -69,10 +70,15 @@ SELECT topic, partition, "offset", key, value, "timestamp" FROM r WHERE key IS N
 
 
 def archive_stream(log_stream: DataFrame, pattern: str = ".*") -> DataFrame:
-    """Records of every topic matching ``pattern``, copies dropped, with their UTC day."""
+    """Records of every topic matching ``pattern``, copies dropped, with their UTC day.
+
+    Records of one day and range of offsets come together, so that the number of files follows the size of the log, not
+    the number of tasks.
+    """
     matched = log_stream.where(F.col("topic").rlike(f"^(?:{pattern})$"))
     records = distinct_records(matched, TOPIC_IDENTITY)
-    return records.select(*RECORD_COLUMNS, utc_date_of_timestamp("timestamp").alias("day"))
+    dated = records.select(*RECORD_COLUMNS, utc_date_of_timestamp("timestamp").alias("day"))
+    return dated.repartition("topic", "day", "partition", F.floor(F.col("offset") / OFFSETS_PER_FILE))
 
 
 ARCHIVE_SCHEMA = T.StructType(
@@ -98,10 +104,10 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(ARCHIVE_SCHEMA).parquet(path).select(*ARCHIVE_SCHEMA.fieldNames())
 
 
-def archive_topics(spark: SparkSession, data_dir: str, files_per_trigger: int = 1, target: runner.StreamTarget | None = None) -> DataFrame:
+def archive_topics(spark: SparkSession, data_dir: str, bytes_per_trigger: int = BYTES_PER_TRIGGER, target: runner.StreamTarget | None = None) -> DataFrame:
     """Archive all topics from their first record into day- and topic-partitioned Parquet."""
     target = target or runner.StreamTarget.fresh(spark, "topic-archive")
-    run_archive(spark, stream_table(spark, data_dir, "topic_log", max_files_per_trigger=files_per_trigger), target)
+    run_archive(spark, stream_table(spark, data_dir, "topic_log", bytes_per_trigger), target)
     return read_archive(spark, target.output)
 
 
@@ -204,10 +210,10 @@ SELECT *, record_count / avg(record_count) OVER (PARTITION BY topic) AS skew FRO
 """
 
 
-def merge_web_topics(spark: SparkSession, data_dir: str, pattern: str = r"^web\.") -> DataFrame:
-    """All rows of topics matching the pattern as one stream of records, duplicates kept."""
+def merge_web_topics(spark: SparkSession, data_dir: str, prefix: str = "web.") -> DataFrame:
+    """All rows of topics whose name starts with the prefix as one stream of records, duplicates kept."""
     log = _log(spark, data_dir)
-    return log.where(F.col("topic").rlike(pattern)).select("topic", "partition", "offset", "key", "value")
+    return log.where(F.col("topic").startswith(prefix)).select("topic", "partition", "offset", "key", "value")
 
 
 MERGED_WEB_SQL = """

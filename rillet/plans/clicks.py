@@ -22,7 +22,7 @@ from rillet.functions.text import label_from_position
 from rillet.operators.aggregates import histogram_by
 from rillet.operators.joins import interval_condition, join_streams, skew_salted_join
 from rillet.operators.records import distinct_records
-from rillet.operators.sequences import running_sum, sessions, time_slice
+from rillet.operators.sequences import merge_sessions, running_sum, sessions, time_slice
 from rillet.operators.windows import assign_window, current_window_value, expire_windows, topk_values, windowed_agg
 from rillet.sources.tables import read_table, stream_table
 from rillet.sources.topics import keyed_json_records, write_record_folder
@@ -416,30 +416,26 @@ FROM s GROUP BY uri, sid
 """
 
 
-def session_totals(clicks: DataFrame, gap_seconds: int = 300) -> DataFrame:
-    """Gap sessions per uri with Spark's session windows; batch or stream (complete mode).
-
-    A session window closes one gap after its last event, so clicks exactly
-    one gap apart share a session; the reported bounds are the first and last
-    click time.
-    """
-    sw = F.session_window("record_time", f"{int(gap_seconds)} seconds")
-    out = clicks.groupBy("uri", sw.alias("__sw")).agg(
-        F.min("record_time").alias("session_start"),
-        F.max("record_time").alias("session_end"),
-        *count_and_total("number"),
-    )
-    return out.select("uri", "session_start", "session_end", "click_count", "number_total")
+SESSION_SCHEMA = T.StructType(
+    [T.StructField("uri", T.StringType()), T.StructField("session_start", T.TimestampType()), T.StructField("session_end", T.TimestampType()), T.StructField("click_count", T.LongType()), T.StructField("number_total", T.LongType())]
+)
 
 
 def uri_sessions_stream(spark: SparkSession, data_dir: str, gap_seconds: int = 300, target: runner.StreamTarget | None = None) -> DataFrame:
-    """Sessions per uri maintained by a stream with session windows (complete mode).
+    """Sessions per uri kept by a stream.
 
-    Spark merges a uri's sessions inside the micro-batch's task for that uri;
-    the batch form ``uri_sessions`` splits a hot uri into time slices instead.
+    Each micro-batch finds the sessions among its own clicks, in slices of time, so a hot uri is spread over tasks. Where
+    sessions of different batches meet, also through late clicks, they become one when the table is read.
     """
+    target = target or runner.StreamTarget.fresh(spark, "uri-sessions")
+    table = PartialTable(target.output, SESSION_SCHEMA, lambda parts: merge_sessions(parts, ["uri"], gap_seconds))
     clicks = distinct_records(stream_table(spark, data_dir, "web_clicks")).select("uri", "record_time", "number")
-    return runner.materialize(spark, session_totals(clicks, gap_seconds), "uri-sessions", "complete", target=target)
+
+    def write_epoch(batch: DataFrame, epoch: int) -> None:
+        table.add(sessions(batch, ["uri"], "record_time", gap_seconds, "number", time_slice("record_time", URI_SLICE_SECONDS)), epoch)
+
+    runner.finish(runner.start_epochs(clicks, target.checkpoint, write_epoch))
+    return table.read(spark)
 
 
 def current_window_total(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,8 @@ the file and without any per-key sequential state.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -185,8 +187,8 @@ def route_arrivals(arrivals: DataFrame) -> DataFrame:
 
 
 def write_routed(routed: DataFrame, path: str) -> None:
-    """Write routed rows into one folder per destination topic."""
-    routed.write.mode("errorifexists").partitionBy("topic").parquet(path)
+    """Write routed rows into one folder per destination topic, in as many files as their size needs."""
+    routed.hint("rebalance", "topic").write.mode("errorifexists").partitionBy("topic").parquet(path)
 
 
 def arrivals_by_station_topic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -484,18 +486,14 @@ def status_board_from_tables(stations: DataFrame, platforms: DataFrame, riders:
     return board.select("line", "station_id", "station_name", "order", "train_a", "train_b", F.coalesce(F.col("riders"), F.lit(0).cast("bigint")).alias("riders"))
 
 
-def status_board(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The status board, served from the three materialized tables rather than the raw feeds.
+def status_board(spark: SparkSession, data_dir: str, tables: Sequence[runner.StreamTarget] | None = None) -> DataFrame:
+    """The status board, served from three kept tables rather than the raw feeds.
 
-    The station table, the platform table and the rider table are each kept
-    by their own job; serving reads and joins those small tables.
+    ``tables`` says where the streams of ``station_dimension``, ``platform_occupancy`` and ``station_entries`` keep them. Each stream
+    first takes in what has arrived since its last run; without ``tables`` all three start anew.
     """
-    base = runner.StreamTarget.fresh(spark, "status-board").output
-    stops = _stops(spark, data_dir)
-    station_rows(stops).write.parquet(f"{base}/stations")
-    occupancy(_arrivals(spark, data_dir), stops).write.parquet(f"{base}/platforms")
-    rider_counts(distinct_records(read_table(spark, data_dir, "turnstile_entries"))).write.parquet(f"{base}/riders")
-    return status_board_from_tables(spark.read.parquet(f"{base}/stations"), spark.read.parquet(f"{base}/platforms"), spark.read.parquet(f"{base}/riders"))
+    stations, platforms, riders = tables or [runner.StreamTarget.fresh(spark, "status-board") for _ in range(3)]
+    return status_board_from_tables(station_dimension(spark, data_dir, stations), platform_occupancy(spark, data_dir, platforms), station_entries(spark, data_dir, riders))
 
 
 STATUS_BOARD_SQL = f"""

@@ -11,9 +11,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Files taken per micro-batch when the caller sets no cap, so that a first run
-# over a large folder proceeds in bounded batches instead of one huge one.
-DEFAULT_FILES_PER_TRIGGER = 1000
+#: Bytes of files taken per micro-batch, so that a first run over a large folder proceeds in batches of bounded size.
+BYTES_PER_TRIGGER = 64 << 30
+
+#: Columns of the tables that are read as streams, which need a schema before the first file arrives.
+STREAM_SCHEMAS = {
+    "topic_log": "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int",
+    "police_calls": """crime_id string, original_crime_type_name string, report_date timestamp, call_date timestamp, offense_date timestamp,
+        call_time string, call_date_time timestamp, disposition string, address string, city string, state string, agency_id string,
+        address_type string, common_location string""",
+    "web_clicks": """partition int, offset bigint, record_time timestamp, email string, timestamp string, uri string, number int,
+        attributes array<struct<name: string, element: string, content: string>>""",
+    "page_changes": "change_seq bigint, uri string, description string, created string, changed_at timestamp",
+    "station_stops": """stop_id int, direction_id string, stop_name string, station_name string, station_descriptive_name string, station_id int,
+        `order` int, red boolean, blue boolean, green boolean""",
+    "train_arrivals": """timestamp bigint, partition int, offset bigint, station_id int, train_id string, direction string, line string,
+        train_status string, prev_station_id int, prev_direction string""",
+    "turnstile_entries": "timestamp bigint, partition int, offset bigint, station_id int, station_name string, line string, entries int",
+}
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -32,16 +47,16 @@ def _is_directory(spark: SparkSession, path: str) -> bool:
     return fs.getFileStatus(hpath).isDirectory()
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
-    """Streaming read of one named table with its declared (batch) schema.
+def stream_table(spark: SparkSession, data_dir: str, name: str, bytes_per_trigger: int = BYTES_PER_TRIGGER, files_per_trigger: int | None = None) -> DataFrame:
+    """Streaming read of one of the ``STREAM_SCHEMAS``, in batches of so many bytes, or of so many files if that is given.
 
     A folder table is streamed as a folder. A single-file table is streamed
     from its parent folder with a file-name filter, as the file source only
     accepts folders.
     """
     path = table_path(data_dir, name)
-    schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(STREAM_SCHEMAS[name])
+    reader = reader.option("maxFilesPerTrigger", files_per_trigger) if files_per_trigger else reader.option("maxBytesPerTrigger", bytes_per_trigger)
     if _is_directory(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir.rstrip("/"))

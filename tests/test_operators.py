@@ -18,6 +18,7 @@ from rillet.functions.timefmt import parse_iso_utc, utc_hour_of_millis, utc_week
 from rillet.operators.aggregates import count_by, distinct_count_by, rows_at_max, top_by_count
 from rillet.operators.joins import not_in
 from rillet.operators.records import distinct_records
+from rillet.operators.schema import conform_schema
 from rillet.operators.sequences import count_at_or_after, equal_runs, gap_summary, millis_slice, previous_in_order, running_sum, sessions, time_slice, with_latest
 from rillet.operators.tables import compact_log, filter_table, latest_by_key
 from rillet.operators.windows import assign_window, topk_values, windowed_agg
@@ -322,3 +323,16 @@ def test_csv_round_trip_keeps_every_value(spark, scratch):
     spark.createDataFrame(list(enumerate(texts)), schema).write.json(f"{scratch}/json")
     got = json_lines_to_csv(spark, f"{scratch}/json", f"{scratch}/csv", schema)
     assert [r.t for r in got.orderBy("i").collect()] == texts
+
+
+def test_text_that_does_not_fit_its_declared_type_is_counted(spark):
+    schema = T.StructType([T.StructField("id", T.IntegerType()), T.StructField("place", T.IntegerType()), T.StructField("open", T.BooleanType()), T.StructField("name", T.StringType())])
+    rows = [("1", "", "TRUE", "a"), ("x", "2.5.1", "yes", ""), (None, None, None, None), (" 7 ", "99999999999", "false", "b")]
+    got = conform_schema(spark.createDataFrame(rows, "id string, place string, open string, name string"), schema, nullable=["place"])
+    assert [tuple(r) for r in got.collect()] == [(1, None, True, "a", 0), (None, None, None, None, 4), (None, None, None, None, 3), (7, None, False, "b", 1)]
+
+
+def test_compaction_ignores_copies(spark):
+    rows = [("t", 0, 1, None, b"x", t(0))] * 3 + [("t", 0, 2, b"k", b"y", t(0))] * 2
+    log = spark.createDataFrame(rows, "topic string, partition int, offset bigint, key binary, value binary, timestamp timestamp")
+    assert sorted(r.offset for r in compact_log(log).collect()) == [1, 2]

@@ -84,3 +84,14 @@ def test_answers_do_not_depend_on_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert results[0] == results[1]
+
+
+def test_topic_prefix_reaches_the_scan(spark):
+    plan = _plan(archive.merge_web_topics(spark, os.path.join(data_root(), "sf0.001")))
+    assert "StringStartsWith(topic,web.)" in plan
+
+
+def test_compaction_shuffles_each_payload_once(spark):
+    plan = _plan(archive.compact_topic_log(spark, os.path.join(data_root(), "sf0.001")))
+    # One for records with a key and one for those without.
+    assert plan.count("Exchange hashpartitioning") == 2

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from compare import data_root, spark_rows
 from rillet.operators.records import distinct_records
 from rillet.plans import archive, clicks, incidents, transit
-from rillet.sources.tables import read_table
+from rillet.sources.tables import STREAM_SCHEMAS, read_table, stream_table
 from rillet.sources.topics import keyed_json_records, write_record_folder
 from rillet.streaming import partials, runner
 
@@ -371,3 +371,32 @@ def test_epochs_are_written_once_and_read_when_finished(spark, scratch):
     spark.range(7).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{scratch}/epoch=1/attempt=a")
     written = runner.finished_writes(spark, scratch)
     assert list(written) == [0] and spark.read.parquet(written[0]).count() == 3
+
+
+def test_declared_stream_schemas_fit_the_tables(spark):
+    for name in STREAM_SCHEMAS:
+        src = read_table(spark, os.path.join(data_root(), "odd"), name)
+        assert stream_table(spark, os.path.join(data_root(), "odd"), name).schema.simpleString() == src.schema.simpleString()
+
+
+def test_status_board_takes_in_what_is_new(spark, scratch):
+    data = os.path.join(data_root(), "odd")
+    read_table(spark, data, "station_stops").write.parquet(f"{scratch}/station_stops.parquet")
+    feeds = ("train_arrivals", "turnstile_entries")
+    targets = [runner.StreamTarget(f"{scratch}/{name}-kept", f"{scratch}/{name}-checkpoint") for name in ("station_stops", *feeds)]
+    for part in (F.col("partition") == 0, F.col("partition") != 0):
+        for name in feeds:
+            _split_into_files(read_table(spark, data, name).where(part), f"{scratch}/{name}.parquet", 1)
+        board = transit.status_board(spark, scratch, targets)
+    assert spark_rows(board) == spark_rows(transit.status_board(spark, data))
+    assert not [path for path in board.inputFiles() for name in feeds if f"{name}.parquet" in path]
+
+
+def test_archive_files_follow_the_size_of_the_log(spark, scratch):
+    log = read_table(spark, os.path.join(data_root(), "sf0.001"), "topic_log")
+    days = archive.archive_stream(log).select("topic", "day", "partition").distinct().count()
+    _split_into_files(log, f"{scratch}/topic_log.parquet", 6)
+    target = runner.StreamTarget(f"{scratch}/archive", f"{scratch}/checkpoint")
+    archived = archive.archive_topics(spark, scratch, target=target)
+    assert len(archived.inputFiles()) <= days
+    assert archived.count() == distinct_records(log, ("topic", "partition", "offset")).count()
