@@ -23,7 +23,7 @@ ERROR_SHARE = 0.05
 BLOCK_LETTERS = 4_000_000
 #: Items with fewer letters are too common to tell a leak: "the" stands in most texts.
 MIN_LETTERS = 20
-MATCHES = "item_id bigint, distance int, start int, stop int"
+MATCHES = "item string, distance int, start int, stop int"
 
 
 def normalise(text: str | None) -> str:
@@ -120,16 +120,18 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, error_share: float = ER
     """One row for each document and item found in it: ``doc_id``, ``item_id``, ``distance``, ``start`` and ``stop`` (letters of the normalised text).
 
     Items are taken in blocks of bounded size, each of which passes over all documents. Items of fewer
-    than ``MIN_LETTERS`` letters are not judged (``items_too_short`` lists them); null and empty texts match nothing. Items that are equal are all reported; repeated documents give repeated
-    rows. Other columns are left out.
+    than ``MIN_LETTERS`` letters are not judged (``items_too_short`` lists them); null and empty texts match nothing. Equal
+    items are looked for once and all reported; repeated documents give repeated rows. Texts of any length are searched
+    whole, one at a time. Other columns are left out.
     """
-    items = items.filter(_letters("text") >= MIN_LETTERS).select("item_id", "text").distinct()
-    letters = items.agg(F.sum(F.length("text"))).first()[0] or 0
+    items = items.filter(_letters("text") >= MIN_LETTERS).select("item_id", F.md5("text").alias("item"), "text").distinct()
+    texts = items.select("item", "text").distinct()
+    letters = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = letters // BLOCK_LETTERS + 1
     found = None
     for block in range(blocks):
-        part = items.filter(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).toArrow().to_pylist()
-        wanted = [(row["item_id"], normalise(row["text"])) for row in part]
+        part = texts.filter(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).toArrow().to_pylist()
+        wanted = [(row["item"], normalise(row["text"])) for row in part]
 
         def search(batches: Iterable[pa.RecordBatch], wanted=wanted) -> Iterator[pa.RecordBatch]:
             finder, rows = ItemFinder(wanted, error_share), []
@@ -143,13 +145,13 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, error_share: float = ER
 
         matches = docs.select("doc_id", "text").mapInArrow(search, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, {MATCHES}")
         found = matches if found is None else found.unionByName(matches)
-    return found
+    return found.join(items.select("item_id", "item"), "item").select("doc_id", "item_id", "distance", "start", "stop")
 
 
 def _match_rows(rows: list[tuple]) -> pa.RecordBatch:
     columns = list(zip(*rows)) or [[]] * 5
-    types = [None if rows else pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32()]
-    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=["doc_id", "item_id", "distance", "start", "stop"])
+    types = [None if rows else pa.int64(), pa.string(), pa.int32(), pa.int32(), pa.int32()]
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=["doc_id", "item", "distance", "start", "stop"])
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -143,7 +143,7 @@ def backoff_scores(docs: DataFrame, order: int = ORDER) -> DataFrame:
 
     A word's score is the share of its n-gram among the occurrences of the n-gram's context elsewhere in the corpus; an n-gram
     found nowhere else backs off to the shorter one at a factor of ``BACKOFF``. Null and empty texts have no words and a
-    score of 0. Repeated rows are scored as copies, which support each other. An empty table gives an empty result. Other
+    score of 0, and texts of any length are scored whole. Repeated rows are scored as copies, which support each other. An empty table gives an empty result. Other
     columns are left out.
     """
     size = docs.select("text").mapInArrow(_measure, "bytes bigint, words bigint").agg(F.sum("bytes"), F.sum("words")).first()

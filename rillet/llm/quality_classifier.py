@@ -116,7 +116,7 @@ def _log_odds(p: Column) -> Column:
 def quality_posteriors(docs: DataFrame, labels: DataFrame, host: Column, path: Column, key: Column | None = None) -> DataFrame:
     """``doc_id``, ``text_score``, ``site_rate``, ``score`` (0 to 1) and ``kept`` (score of one half or more) of every row.
 
-    Null hosts and paths are sites of their own. Null texts count as empty. Repeated rows are judged alike and an
+    Null hosts and paths are sites of their own. Null texts count as empty, and texts of any length are read whole. Repeated rows are judged alike and an
     empty table gives an empty result. ``labels`` has ``doc_id`` and ``quality`` (1: good); rows without a label count nowhere
     but in the rates. Other columns are left out. ``key`` names the rows of the result in place of ``doc_id``, for tables
     whose ids are not unique.

@@ -101,7 +101,7 @@ def jensen_shannon(p: np.ndarray, q: np.ndarray) -> np.ndarray:
 def quality_verdicts(docs: DataFrame) -> DataFrame:
     """The base counts, both distances and the verdict for every document.
 
-    Null texts have no words. A null language is compared with all languages together. Where the reference has under
+    Null texts have no words, and texts of any length are counted whole. A null language is compared with all languages together. Where the reference has under
     ``MIN_REFERENCE_WORDS`` words, both distances are null and the base rules alone decide. Equal rows get equal verdicts;
     an empty table gives an empty result; other columns are left out.
     """

@@ -199,8 +199,8 @@ def find_repeats(docs: DataFrame, length: int = LENGTH, whole_letters: bool = Fa
 
     A byte is removed if a string of ``length`` bytes that covers it also starts anywhere else in the texts, the same
     text included. Adds ``repeats`` (array of start and stop byte, maximal and in order) and ``kept`` (binary; it may
-    split a letter of several bytes, unless ``whole_letters`` removes such letters whole). Null texts count as empty; repeated rows are copies of each other, so all their
-    bytes go if they have ``length`` or more; an empty table gives an empty result. Columns ``repeats``, ``kept``,
+    split a letter of several bytes, unless ``whole_letters`` removes such letters whole). Null texts count as empty, and texts of any length are searched whole;
+    repeated rows are copies of each other, so all their bytes go if they have ``length`` or more; an empty table gives an empty result. Columns ``repeats``, ``kept``,
     ``row`` and ``marks`` of the input are replaced or dropped.
     """
     docs = docs.drop("repeats", "kept", "row", "marks")

@@ -243,7 +243,7 @@ def _extended(df: DataFrame, name: str, kind: str) -> str:
 def encode_texts(docs: DataFrame, model: bytes) -> DataFrame:
     """The documents with ``token_ids``: ids with begin and end id, packed as little-endian unsigned 32-bit integers.
 
-    Null texts count as empty and have just the two ids. Repeated rows are encoded alike, an empty table gives an empty
+    Null texts count as empty and have just the two ids. Texts of any length are encoded whole. Repeated rows are encoded alike, an empty table gives an empty
     result, and a column ``token_ids`` of the input is replaced.
     """
     docs = docs.drop("token_ids")

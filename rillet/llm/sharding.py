@@ -91,7 +91,7 @@ def group_shards(groups: DataFrame, shards: int = SHARDS) -> DataFrame:
 def balanced_shards(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     """``doc_id``, ``size`` (bytes of the text plus one), ``text_crc32``, ``shard`` and ``slot`` of every row.
 
-    Slots count from 0 without gaps in each shard. Null texts count as empty and share a group with them. Repeated rows
+    Slots count from 0 without gaps in each shard. Texts of any length stay whole. Null ones count as empty and share a group with them. Repeated rows
     each get a slot of their own. If copies of one text outweigh a shard's part, they fill a shard alone. An empty table
     gives an empty result; other columns are left out.
     """

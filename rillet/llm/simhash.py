@@ -179,7 +179,7 @@ def near_links(prints: DataFrame, radius: int = RADIUS) -> DataFrame:
 def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
     """``doc_id``, ``fingerprint`` (bigint) and ``component_id`` of every row: the smallest ``doc_id`` reachable by links.
 
-    Texts link if their fingerprints differ in at most ``radius`` bits. Null and empty texts have fingerprint zero and
+    Texts link if their fingerprints differ in at most ``radius`` bits. Texts of any length are read whole. Null and empty ones have fingerprint zero and
     link like any other; rows with equal texts are always in one component; a null ``doc_id`` never names a component
     unless all its ids are null. An empty table gives an empty result.
     """

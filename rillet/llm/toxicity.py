@@ -11,15 +11,18 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rillet.llm.buffers import SpanHasher, Texts, text_chunks, word_spans
+from rillet.llm.stored import stored
 from rillet.llm.training import labelled_sample
 from rillet.sources.tables import read_table
 
 #: Most labelled documents that the classifier is trained on; half of them toxic, if there are enough.
 TRAINING_ROWS = 8000
+#: Most words in these documents together.
+TRAINING_WORDS = 16_000_000
 BUCKETS = 1 << 20
 #: A word has an embedding of its own if this many training texts hold it; all others share a zero vector.
 MIN_TEXTS = 3
@@ -201,15 +204,22 @@ class ConvolutionalClassifier:
         return 1 / (1 + np.exp(-np.clip(self.log_odds(buckets, first) - self.thresholds[language], -30, 30))), language
 
 
-def train_classifier(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> ConvolutionalClassifier:
-    """Train on a bounded sample of labelled documents; whole texts, as hash buckets. With one class only, all texts score alike."""
+def train_classifier(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS, words: int = TRAINING_WORDS) -> ConvolutionalClassifier:
+    """Train on a sample of labelled documents, of at most so many ``rows`` and ``words`` together; whole texts, as hash buckets.
+
+    With one class only, all texts score alike.
+    """
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts in text_chunks(batches):
             buckets, first = word_buckets(texts)
-            yield pa.RecordBatch.from_arrays([texts.rows.column("doc_id").cast(pa.string()), texts.rows.column("label"), pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(buckets))], names=["doc_id", "label", "buckets"])
+            yield pa.RecordBatch.from_arrays([texts.rows.column("doc_id").cast(pa.string()), texts.rows.column("label"), pa.array(np.diff(first)), pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(buckets))], names=["doc_id", "label", "words", "buckets"])
 
-    sample = labelled_sample(docs, labels, "toxic", rows).mapInArrow(encode, "doc_id string, label int, buckets array<int>").toArrow().sort_by("doc_id")
+    sample = stored(labelled_sample(docs, labels, "toxic", rows).mapInArrow(encode, "doc_id string, label int, words bigint, buckets array<int>"), "toxicity-sample")
+    so_far = F.sum("words").over(Window.orderBy(F.xxhash64("doc_id"), "doc_id"))
+    # At most ``rows`` ids.
+    chosen = F.broadcast(sample.select("doc_id", so_far.alias("so_far")).filter(F.col("so_far") <= words).select("doc_id"))
+    sample = sample.join(chosen, "doc_id").toArrow().sort_by("doc_id")
     texts = [x.values.to_numpy() for x in sample["buckets"]]
     return ConvolutionalClassifier(texts, sample["label"].to_numpy())
 
@@ -217,7 +227,7 @@ def train_classifier(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_RO
 def toxicity_scores(docs: DataFrame, model: ConvolutionalClassifier) -> DataFrame:
     """``doc_id``, ``score`` and the guessed ``language`` (null: none known) of every row.
 
-    Null and empty texts get the score of a text without words. Repeated rows score alike, an empty table gives an
+    Null and empty texts get the score of a text without words, and texts of any length are read whole. Repeated rows score alike, an empty table gives an
     empty result, and other columns are left out.
     """
     names = pa.array([None, *FUNCTION_WORDS])
