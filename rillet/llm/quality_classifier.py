@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.llm.buffers import Texts, text_chunks
+from rillet.llm.buffers import SMALL_CHUNK_BYTES, Texts, text_chunks
 from rillet.llm.shape import Shape
 from rillet.llm.stored import stored
 from rillet.llm.training import labelled_sample
@@ -80,7 +80,7 @@ def fit_classifier(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS
     """Fit on a bounded sample; without any labelled row, every text gets the probability one half."""
 
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for texts in text_chunks(batches):
+        for texts in text_chunks(batches, max_bytes=SMALL_CHUNK_BYTES):
             yield pa.RecordBatch.from_arrays([texts.rows.column("label"), pa.array(list(text_features(texts)))], names=["label", "features"])
 
     sample = labelled_sample(docs, labels, "quality", rows).mapInArrow(describe, "label int, features array<double>").toArrow()
@@ -124,7 +124,7 @@ def quality_posteriors(docs: DataFrame, labels: DataFrame, host: Column, path: C
     model = fit_classifier(docs, labels)
 
     def judge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for texts in text_chunks(batches):
+        for texts in text_chunks(batches, max_bytes=SMALL_CHUNK_BYTES):
             rows = texts.rows
             yield pa.RecordBatch.from_arrays([*(rows.column(x) for x in ("doc_id", "host", "path")), pa.array(model.predict(text_features(texts)))], names=["doc_id", "host", "path", "text_score"])
 

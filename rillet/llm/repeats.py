@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.llm.buffers import SpanHasher, Texts, text_chunks
+from rillet.llm.buffers import SMALL_CHUNK_BYTES, SpanHasher, Texts, text_chunks
 from rillet.llm.run_index import MAX_SYMBOLS, repeated_reach
 from rillet.llm.stored import stored
 from rillet.sources.tables import read_table
@@ -87,7 +87,7 @@ def _cut_passages(texts: Texts, length: int) -> pa.RecordBatch | None:
 
 def _passages(length: int):
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for texts in text_chunks(batches):
+        for texts in text_chunks(batches, max_bytes=SMALL_CHUNK_BYTES):
             found = _cut_passages(texts, length)
             if found is not None:
                 yield found
@@ -97,7 +97,7 @@ def _passages(length: int):
 
 def _read_passages(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The bytes of the passages listed beside each text."""
-    for texts in text_chunks(batches):
+    for texts in text_chunks(batches, max_bytes=SMALL_CHUNK_BYTES):
         lists = texts.rows.column("wanted")
         wanted = lists.flatten()
         base = np.repeat(texts.offsets[:-1], lists.value_lengths().to_numpy(zero_copy_only=False))
@@ -142,7 +142,7 @@ def _strings_of_crowded(length: int):
     """Every string of the passages whose anchor has too many for one index, as hashes."""
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for texts in text_chunks(batches, "content"):
+        for texts in text_chunks(batches, "content", SMALL_CHUNK_BYTES):
             sizes = np.diff(texts.offsets) - length + 1
             owner = np.repeat(np.arange(len(texts)), sizes)
             begin = np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
@@ -167,7 +167,7 @@ def _join_marks(whole_letters: bool):
     """Overlapping marks of a text become maximal spans; the bytes outside them are kept."""
 
     def join(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for texts in text_chunks(batches):
+        for texts in text_chunks(batches, max_bytes=SMALL_CHUNK_BYTES):
             lists = texts.rows.column("marks")
             counts = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
             flat = lists.flatten()

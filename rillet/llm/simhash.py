@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.llm.buffers import IS_SPACE, Texts, text_chunks, word_spans
+from rillet.llm.buffers import IS_SPACE, SMALL_CHUNK_BYTES, Texts, text_chunks, word_spans
 from rillet.llm.components import connected_components
 from rillet.llm.stored import stored
 from rillet.sources.tables import read_table
@@ -71,7 +71,7 @@ def with_fingerprints(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
     """``doc_id`` and ``fingerprint`` (bigint) of every row."""
 
     def compute(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for texts in text_chunks(batches):
+        for texts in text_chunks(batches, max_bytes=SMALL_CHUNK_BYTES):
             yield pa.RecordBatch.from_arrays([texts.rows.column("doc_id"), pa.array(fingerprints(texts, words).view(np.int64))], names=["doc_id", "fingerprint"])
 
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, fingerprint bigint"
