@@ -171,10 +171,11 @@ def replay_from(log: DataFrame, start_offsets: DataFrame) -> DataFrame:
     """Records at or after the start offset of their (topic, partition).
 
     ``start_offsets`` has one row per partition (topic, partition,
-    start_offset), which Spark broadcasts, so the offset filter runs next to the scan and only
-    replayed records are shuffled to drop copies.
+    start_offset). It is small whatever the log holds and always broadcast, so the offset filter runs next to the scan and
+    only replayed records are shuffled, by offset too, to drop copies. Spark does not know its size where it is computed from
+    the log, and would otherwise send each topic partition to one task.
     """
-    starts = start_offsets.select("topic", "partition", "start_offset")
+    starts = F.broadcast(start_offsets.select("topic", "partition", "start_offset"))
     replayed = log.join(starts, ["topic", "partition"], "inner").where(F.col("offset") >= F.col("start_offset"))
     return distinct_records(replayed, TOPIC_IDENTITY).select("topic", "partition", "offset", "key", "value")
 

@@ -5,10 +5,12 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from compare import spark_rows
 from compare import data_root
 from rillet.plans import activity, archive, clicks, incidents, pages, transit
+from rillet.streaming.runner import session_setting
 
 BATCH_QUERIES = [
     incidents.incident_summary_batch,
@@ -95,3 +97,14 @@ def test_compaction_shuffles_each_payload_once(spark):
     plan = _plan(archive.compact_topic_log(spark, os.path.join(data_root(), "sf0.001")))
     # One for records with a key and one for those without.
     assert plan.count("Exchange hashpartitioning") == 2
+
+
+def test_replay_deals_one_busy_topic_partition_to_many_tasks(spark, scratch):
+    rows = spark.range(2000).selectExpr("'t' AS topic", "0 AS partition", "id AS offset", "encode(string(id), 'UTF-8') AS key", "encode(string(id), 'UTF-8') AS value")
+    rows.union(rows.limit(50)).write.parquet(f"{scratch}/log")
+    log = spark.read.parquet(f"{scratch}/log")
+    starts = log.groupBy("topic", "partition").agg((F.min("offset") + 1000).alias("start_offset"))
+    with session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"), session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        replayed = archive.replay_from(log, starts).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(r.offset for r in replayed) == list(range(1000, 2000))
+    assert len({r.task for r in replayed}) > 1
