@@ -34,3 +34,25 @@ def test_nearest_items_equal_plain_sets_however_lists_are_split(spark, long_list
 
 def test_no_links_give_no_neighbours(spark):
     assert closest_by_overlap(spark.createDataFrame([], "item string, member int")).count() == 0
+
+
+def test_sparse_links_in_wide_blocks_equal_plain_sets(spark):
+    rng = random.Random(7)
+    links = {(f"i{rng.randrange(900):03d}", rng.randrange(700)) for _ in range(1500)}
+    got = closest_by_overlap(spark.createDataFrame([*links], "item string, member int"))
+    assert {tuple(r) for r in got.collect()} == plain_closest(links, 5)
+
+
+def shuffled_rows(node) -> int:
+    """Rows that the shuffles of a finished plan wrote."""
+    kind, metric = node.getClass().getSimpleName(), node.metrics().get("shuffleRecordsWritten")
+    inner = [node.executedPlan()] if kind == "AdaptiveSparkPlanExec" else [node.plan()] if kind.endswith("QueryStageExec") else [node.children().apply(i) for i in range(node.children().size())]
+    return (metric.get().value() if metric.isDefined() else 0) + sum(map(shuffled_rows, inner))
+
+
+def test_pairs_of_items_are_not_shuffled(spark):
+    items = 400
+    links = spark.range(items * 3).selectExpr(f"id % {items} AS item", f"id div {items} AS member")
+    related = closest_by_overlap(links)
+    assert len(related.collect()) == items * 5
+    assert shuffled_rows(related._jdf.queryExecution().executedPlan()) < items * items / 4
