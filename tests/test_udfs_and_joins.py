@@ -47,6 +47,21 @@ def test_unbounded_stream_join_matches_batch(spark, scratch):
     assert got == [(1, "a", "z"), (2, "b", "x"), (2, "c", "x")]
 
 
+def test_stream_join_spreads_the_pairs_of_one_busy_key(spark, scratch):
+    sides = []
+    for side, n in (("l", 300), ("r", 200)):
+        rows = spark.range(n, numPartitions=4).selectExpr("if(id = 0, null, if(id < 5, id, 99)) AS user", f"id AS {side}")
+        rows.write.parquet(f"{scratch}/{side}")
+        sides.append(spark.readStream.schema(rows.schema).parquet(f"{scratch}/{side}"))
+    target = runner.StreamTarget(f"{scratch}/out", f"{scratch}/ckpt")
+    joined = join_streams(*sides, "user").withColumn("task", F.spark_partition_id())
+    runner.run_available(joined, target, "append")
+    got = runner.read_result(spark, target, "append", joined.schema).collect()
+    want = [(i, i, i) for i in range(1, 5)] + [(99, i, j) for i in range(5, 300) for j in range(5, 200)]
+    assert sorted((r.user, r.l, r.r) for r in got) == want
+    assert len({r.task for r in got if r.user == 99}) > 1
+
+
 def test_skew_salted_join_equals_plain_join(spark):
     # Made-up users: "hot" holds most left rows and several right rows.
     left = spark.createDataFrame([("hot", i) for i in range(60)] + [("a", 100), ("b", 101), (None, 102)], "user string, lid int")
