@@ -78,3 +78,21 @@ def test_salted_join_copies_rows_only_across_the_other_side(spark):
         right = spark.range(rights).selectExpr("'hot' AS user", "id AS rid")
         joined = skew_salted_join(left, right, "user", pairs_per_task=100)
         assert joined.count() == joined.distinct().count() == lefts * rights
+
+
+def test_salted_join_spreads_the_pairs_of_one_busy_key(spark):
+    left = spark.range(300, numPartitions=1).selectExpr("if(id = 0, null, if(id < 5, id, 99)) AS user", "id AS l")
+    right = spark.range(200, numPartitions=1).selectExpr("if(id = 0, null, if(id < 5, id, 99)) AS user", "id AS r")
+    got = skew_salted_join(left, right, "user", pairs_per_task=1000).withColumn("task", F.spark_partition_id()).collect()
+    want = [(i, i, i) for i in range(1, 5)] + [(99, i, j) for i in range(5, 300) for j in range(5, 200)]
+    assert sorted((r.user, r.l, r.r) for r in got) == want
+    assert len({r.task for r in got if r.user == 99}) > 1
+
+
+def test_salted_join_cuts_lists_of_equal_rows(spark):
+    left = spark.range(300, numPartitions=1).selectExpr("'hot' AS user", "1 AS l")
+    right = spark.range(200, numPartitions=1).selectExpr("'hot' AS user", "2 AS r")
+    got = skew_salted_join(left, right, "user", pairs_per_task=100).groupBy("user", "l", "r", F.spark_partition_id().alias("task")).count().collect()
+    assert {(r.user, r.l, r.r) for r in got} == {("hot", 1, 2)}
+    assert sum(r["count"] for r in got) == 300 * 200
+    assert len(got) > 1
